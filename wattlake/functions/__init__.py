@@ -7,6 +7,7 @@ from wattlake.functions.columns import (
     INTEGER_TEXT,
     MONTH_TEXT,
     first_row,
+    join_on,
     last_row,
     long_from_text,
     measure,
@@ -18,6 +19,6 @@ from wattlake.functions.columns import (
 
 __all__ = [
     "CAPACITY", "COORDINATE", "GENERATION", "INTEGER_TEXT", "MONTH_TEXT",
-    "first_row", "last_row", "long_from_text", "measure", "month_start",
+    "first_row", "join_on", "last_row", "long_from_text", "measure", "month_start",
     "name_key", "unpack", "year_range",
 ]

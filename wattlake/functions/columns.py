@@ -84,3 +84,25 @@ def last_row(order: Sequence[str], payload: Sequence[str], name: str = "_row") -
 def unpack(name: str, fields: Sequence[str]) -> list[Column]:
     """Columns of a struct built by :func:`first_row` / :func:`last_row`."""
     return [F.col(f"{name}.{f}").alias(f) for f in fields]
+
+
+def join_on(left, right, keys: Sequence[str], how: str = "inner"):
+    """Join on ``keys`` treating NULL as an ordinary key value.
+
+    Grouping keeps NULL keys (a NULL state or generator id is its own group),
+    so joins back to grouped results must match them too.  Null-safe
+    equality still plans as an equi-join (hash or sort-merge), not a nested
+    loop.  Only the left side's key columns are kept.
+    """
+    renamed = {k: f"_rk_{k}" for k in keys}
+    r = right
+    for k, v in renamed.items():
+        r = r.withColumnRenamed(k, v)
+    cond = None
+    for k, v in renamed.items():
+        term = left[k].eqNullSafe(r[v])
+        cond = term if cond is None else cond & term
+    out = left.join(r, cond, how)
+    if how not in ("left_semi", "semi", "left_anti", "anti"):
+        out = out.drop(*renamed.values())
+    return out

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import first_row, name_key, unpack
+from wattlake.functions.columns import first_row, join_on, name_key, unpack
 from wattlake.operators.keys import two_key_first_wins
 from wattlake.operators.lookups import codes, dimension
 
@@ -34,15 +34,24 @@ def generator_first_rows(gen_rows: DataFrame) -> DataFrame:
             .select(*GEN_KEY, *unpack("_row", [*ORDER, *FROZEN])))
 
 
-def owner_entities(first_rows: DataFrame, lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def owner_entities(first_rows: DataFrame, lookups: DataFrame,
+                   existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Owner entities accepted from generators' first rows, and the refused ones.
 
     Returns ``(entities, refused)``: entities are (entity_id, entity_name,
     sector_code); refused candidates are (plant_id, generator_id, entity_id,
-    entity_name, reason) with reason ``id_taken`` or ``name_taken``.
+    entity_name, reason) with reason ``id_taken`` or ``name_taken``.  With
+    ``existing`` entities (an earlier load), candidates clashing with them are
+    refused and only newly accepted entities are returned.
     """
     candidates = first_rows.filter(F.col("entity_id").isNotNull()).select(
         *GEN_KEY, "entity_id", "entity_name", "sector", *ORDER)
+    if existing is not None:
+        taken_names = existing.filter(F.col("entity_name").isNotNull()).select(
+            name_key("entity_name").alias("_k")).distinct()
+        candidates = (candidates.join(existing.select("entity_id"), "entity_id", "left_anti")
+                      .withColumn("_k", name_key("entity_name"))
+                      .join(taken_names, "_k", "left_anti").drop("_k"))
     accepted, refused = two_key_first_wins(candidates, "entity_id", name_key("entity_name"), ORDER)
     sectors = codes(lookups, "sector", "_known")
     entities = (accepted.join(sectors, accepted["sector"] == sectors["code"], "left")
@@ -137,7 +146,7 @@ def generator_status_intervals(gen_rows: DataFrame, lookups: DataFrame,
     runs = status_runs(monthly_status(gen_rows))
     statuses = dimension(lookups, "status").select(F.col("code").alias("status"))
     return (runs.join(statuses, "status", "left_semi")
-            .join(inventory.select(*GEN_KEY), list(GEN_KEY), "left_semi")
+            .transform(lambda df: join_on(df, inventory.select(*GEN_KEY), GEN_KEY, "left_semi"))
             .select(*GEN_KEY, "status", "start_month", "end_month"))
 
 
@@ -147,5 +156,5 @@ def active_generators(intervals: DataFrame, inventory: DataFrame, as_of,
     month = F.trunc(F.lit(as_of).cast("date"), "month")
     live = intervals.filter((F.col("start_month") <= month) & (F.col("end_month") >= month)
                             & F.col("status").isin(list(statuses)))
-    return (live.join(inventory.select(*GEN_KEY, "nameplate_mw"), list(GEN_KEY))
+    return (join_on(live, inventory.select(*GEN_KEY, "nameplate_mw"), GEN_KEY)
             .select(*GEN_KEY, "status", "nameplate_mw"))

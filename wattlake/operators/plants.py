@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import first_row, name_key, unpack
+from wattlake.functions.columns import first_row, join_on, name_key, unpack
 from wattlake.operators.keys import assign_dense_ids
 from wattlake.operators.production import TOTAL_FUEL
 from wattlake.operators.lookups import codes
@@ -70,7 +70,7 @@ def county_dimension(candidates: DataFrame, existing: DataFrame | None = None) -
     if existing is None:
         return assign_dense_ids(spellings, ["state", *ORDER, "county"]).select("state", "county", "id")
     old = existing.select("state", "county", "id").withColumn("county_key", name_key("county"))
-    new = spellings.join(old.select("state", "county_key"), ["state", "county_key"], "left_anti")
+    new = join_on(spellings, old.select("state", "county_key"), ["state", "county_key"], "left_anti")
     top = old.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     numbered = assign_dense_ids(new, ["state", *ORDER, "county"], start=int(top) + 1)
     return old.drop("county_key").unionByName(numbered.select("state", "county", "id"))
@@ -84,8 +84,7 @@ def plant_dimension(plant_firsts: DataFrame, production_only: DataFrame,
              .unionByName(production_only.select("plant_id", "name")))
     spelled = counties.select("state", name_key("county").alias("_k"),
                               F.col("county").alias("_spelling"))
-    return (chosen.withColumn("_k", name_key("county"))
-            .join(spelled, ["state", "_k"], "left")
+    return (join_on(chosen.withColumn("_k", name_key("county")), spelled, ["state", "_k"], "left")
             .join(names, "plant_id")
             .select("plant_id", "name", "state",
                     F.coalesce("_spelling", "county").alias("county")))

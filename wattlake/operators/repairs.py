@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import first_row, last_row, name_key, unpack
+from wattlake.functions.columns import first_row, join_on, last_row, name_key, unpack
 from wattlake.operators.plants import UNKNOWN_COUNTY
 
 GROSS_CEILING = "999999.99"
@@ -58,8 +58,7 @@ def _respell(updates: DataFrame, counties: DataFrame) -> tuple[DataFrame, DataFr
     """
     stored = counties.select("state", name_key("county").alias("_k"),
                              F.col("county").alias("_stored"))
-    spelled = (updates.withColumn("_k", name_key("new_county"))
-               .join(stored, ["state", "_k"], "left")
+    spelled = (join_on(updates.withColumn("_k", name_key("new_county")), stored, ["state", "_k"], "left")
                .withColumn("county", F.coalesce("_stored", "new_county")))
     new_counties = (spelled.filter(F.col("_stored").isNull())
                     .groupBy("state", "_k").agg(F.min(F.struct("plant_id", "new_county")).alias("_c"))

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.operators import audits, graph, repairs, spatial
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
-from wattlake.operators import repairs
-from wattlake.plans import reports
+from wattlake.plans import analytics, build, reports, restarts
 from wattlake.plans.warehouse import Warehouse
 from wattlake.sources import feeds, lists, responses
+from wattlake.sources.feeds import generator_rows
+from wattlake.streaming import health, loads
 
 DEFAULT_AS_OF = reports.DEFAULT_AS_OF
 
@@ -235,3 +237,146 @@ def refetch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_hierarchy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     wh = Warehouse(spark, data_dir)
     return lk.fuel_hierarchy(wh.taxonomy, wh.lookups)
+
+
+# audits -----------------------------------------------------------------
+def county_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.county_name_variants(Warehouse(spark, data_dir).gen_rows)
+
+
+def entity_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.entity_name_conflicts(Warehouse(spark, data_dir).gen_rows)
+
+
+def frozen_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.frozen_attribute_drift(Warehouse(spark, data_dir).gen_rows)
+
+
+def generator_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.generator_history_gaps(Warehouse(spark, data_dir).gen_rows)
+
+
+def production_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.production_month_gaps(Warehouse(spark, data_dir).facts())
+
+
+def atlas_coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.atlas_coordinate_conflicts(Warehouse(spark, data_dir).raw("plant_atlas"))
+
+
+def all_rows_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.all_rows_reconciliation(wh.prod_rows(), wh.facts())
+
+
+# history and capacity ---------------------------------------------------
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.status_transition_counts(Warehouse(spark, data_dir).intervals)
+
+
+def generator_status_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.generator_status_months(Warehouse(spark, data_dir).intervals)
+
+
+def retired_generators(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.retired_generators(wh.intervals, wh.inventory)
+
+
+def new_capacity_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.new_capacity_by_state_year(wh.inventory, wh.plants)
+
+
+def monthly_active_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.monthly_active_capacity(wh.intervals, wh.inventory, wh.plants)
+
+
+def plant_capacity_factor(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.plant_capacity_factor(wh.facts(year), wh.active(f"{year}-12-01"), year)
+
+
+def owner_plant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.owner_plant_clusters(Warehouse(spark, data_dir).inventory)
+
+
+# generation trends ------------------------------------------------------
+def storage_net_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.storage_net_by_state_year(wh.facts(), wh.plants, wh.fuel_labels)
+
+
+def state_generation_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.state_generation_yoy(wh.facts(), wh.plants)
+
+
+def state_generation_rollup(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.state_generation_rollup(wh.facts(year), wh.plants, wh.fuel_labels, year)
+
+
+def top_plants_per_state(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR,
+                         k: int = 5) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.top_plants_per_state(wh.facts(year), wh.plants, year, k)
+
+
+def plant_primary_fuel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.plant_primary_fuel_changes(Warehouse(spark, data_dir).facts())
+
+
+def approx_generators_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.approx_generators_by_state(generator_rows(wh.raw("gen_reports"), wh.responses))
+
+
+def approx_plant_generation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return analytics.approx_plant_generation_quantiles(wh.facts(), wh.fuel_labels)
+
+
+def county_from_nearest_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    plants = wh.plants.checkpoint(eager=True)
+    coords = repairs.attach_coordinates(plants, wh.atlas)
+    return spatial.county_from_nearest_plant(repairs.plants_missing_county(plants), plants, coords)
+
+
+# warehouse, restarts, streams ---------------------------------------------
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build.build_warehouse(spark, data_dir)
+
+
+def warehouse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build.warehouse_roundtrip(spark, data_dir)
+
+
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build.constraint_audit_job(spark, data_dir)
+
+
+def restart_generator_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restarts.restart_generator_load(spark, data_dir)
+
+
+def restart_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restarts.restart_production_load(spark, data_dir)
+
+
+def stream_production_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.stream_production_facts(spark, data_dir)
+
+
+def stream_state_month_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.stream_state_month_generation(spark, data_dir)
+
+
+def stream_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.stream_status_intervals(spark, data_dir)
+
+
+def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.stream_response_health(spark, data_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from wattlake.functions.columns import year_range
+from wattlake.functions.columns import join_on, year_range
 
 NET = DecimalType(24, 2)
 CAP = DecimalType(16, 2)
@@ -155,8 +155,8 @@ def entity_capacity(active: DataFrame, inventory: DataFrame, entities: DataFrame
     sectors = F.broadcast(lookups.filter(F.col("dimension") == "sector")
                           .select(F.col("code").alias("sector_code"),
                                   F.col("name").alias("sector_name")))
-    per_entity = (active.join(inventory.select("plant_id", "generator_id", "entity_id"),
-                              ["plant_id", "generator_id"])
+    per_entity = (join_on(active, inventory.select("plant_id", "generator_id", "entity_id"),
+                          ["plant_id", "generator_id"])
                   .groupBy("entity_id").agg(F.sum("nameplate_mw").alias("capacity")))
     return (per_entity.join(entities, "entity_id")
             .join(sectors, "sector_code", "left")
@@ -168,8 +168,8 @@ def entity_capacity(active: DataFrame, inventory: DataFrame, entities: DataFrame
 def top_plants_by_capacity(active: DataFrame, inventory: DataFrame, entities: DataFrame,
                            plants: DataFrame, labels: DataFrame, n: int = 10) -> DataFrame:
     """Active capacity per (plant, subcategory) with owner and plant total; first ``n`` rows."""
-    gens = (active.join(inventory.select("plant_id", "generator_id", "entity_id", "fuel"),
-                        ["plant_id", "generator_id"])
+    gens = (join_on(active, inventory.select("plant_id", "generator_id", "entity_id", "fuel"),
+                    ["plant_id", "generator_id"])
             .join(labels.filter(F.col("subcategory").isNotNull()).select("fuel", "subcategory"),
                   "fuel")
             .join(entities.select("entity_id", "entity_name"), "entity_id", "left"))
@@ -188,8 +188,8 @@ def capacity_by_subcategory(active_op: DataFrame, inventory: DataFrame, labels:
                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Operating capacity per subcategory; every labelled subcategory appears, 0 if idle."""
     subcats = labels.filter(F.col("subcategory").isNotNull()).select("subcategory").distinct()
-    per = (active_op.join(inventory.select("plant_id", "generator_id", "fuel"),
-                          ["plant_id", "generator_id"])
+    per = (join_on(active_op, inventory.select("plant_id", "generator_id", "fuel"),
+                   ["plant_id", "generator_id"])
            .join(labels.select("fuel", "subcategory"), "fuel")
            .groupBy("subcategory")
            .agg(F.sum(F.coalesce("nameplate_mw", F.lit(0))).alias("capacity")))

@@ -36,7 +36,11 @@ PRODUCTION_FEED_COLUMNS = (
 def generator_rows(gen_reports: DataFrame, responses: DataFrame) -> DataFrame:
     """Generator rows of usable pages, typed, plus a flag for unreadable capacities."""
     pages = usable_pages(responses, GENERATOR_FEED).select("response_id")
-    rows = gen_reports.join(pages, "response_id", "left_semi")
+    return typed_generator_rows(gen_reports.join(pages, "response_id", "left_semi"))
+
+
+def typed_generator_rows(rows: DataFrame) -> DataFrame:
+    """Cast raw generator rows (any page) to typed columns."""
     capacity_texts = ("nameplate_capacity_mw", "net_summer_capacity_mw", "net_winter_capacity_mw")
     bad_capacity = F.lit(False)
     for c in capacity_texts:
@@ -59,6 +63,7 @@ def generator_rows(gen_reports: DataFrame, responses: DataFrame) -> DataFrame:
         "status",
         bad_capacity.alias("bad_capacity"),
         F.col("nameplate_capacity_mw").alias("nameplate_text"),
+        F.col("entityid").alias("entity_text"),
     )
 
 
@@ -84,7 +89,11 @@ def production_rows(prod_reports: DataFrame, responses: DataFrame,
     rows = prod_reports
     if period_prefix is not None:
         rows = rows.filter(F.col("period").startswith(period_prefix))
-    rows = rows.join(pages, "response_id", "left_semi")
+    return typed_production_rows(rows.join(pages, "response_id", "left_semi"))
+
+
+def typed_production_rows(rows: DataFrame) -> DataFrame:
+    """Cast raw production rows (any page) to typed columns."""
     return rows.select(
         "response_id", "pos", "plant_id",
         month_start("period").alias("month"),
