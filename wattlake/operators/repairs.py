@@ -54,16 +54,20 @@ def _atlas_decisions(plants: DataFrame, atlas: DataFrame, lookups: DataFrame) ->
 def _respell(updates: DataFrame, counties: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Use the stored spelling of a county when it matches ignoring case and accents.
 
-    Returns the updates with their final spelling and the counties to add.
+    A county that is not stored yet is created once per state, spelled as the
+    plant with the smallest id gives it; every plant naming it uses that
+    spelling, as repairing plants one by one in id order would.  Returns the
+    updates with their final spelling and the counties to add.
     """
     stored = counties.select("state", name_key("county").alias("_k"),
                              F.col("county").alias("_stored"))
-    spelled = (join_on(updates.withColumn("_k", name_key("new_county")), stored, ["state", "_k"], "left")
-               .withColumn("county", F.coalesce("_stored", "new_county")))
-    new_counties = (spelled.filter(F.col("_stored").isNull())
-                    .groupBy("state", "_k").agg(F.min(F.struct("plant_id", "new_county")).alias("_c"))
-                    .select("state", F.col("_c.new_county").alias("county")))
-    return spelled.select("plant_id", "state", "county"), new_counties
+    spelled = join_on(updates.withColumn("_k", name_key("new_county")), stored, ["state", "_k"], "left")
+    fresh = (spelled.filter(F.col("_stored").isNull())
+             .groupBy("state", "_k").agg(F.min(F.struct("plant_id", "new_county")).alias("_c"))
+             .select("state", "_k", F.col("_c.new_county").alias("_fresh")))
+    final = (join_on(spelled, fresh, ["state", "_k"], "left")
+             .withColumn("county", F.coalesce("_stored", "_fresh")))
+    return final.select("plant_id", "state", "county"), fresh.select("state", F.col("_fresh").alias("county"))
 
 
 def _apply(plants: DataFrame, updates: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def status_transition_counts(intervals: DataFrame) -> DataFrame:
              .select(*key, "from_status", F.col("status").alias("to_status")))
     return (moves.groupBy("from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("transitions"),
-                 F.countDistinct("plant_id", "generator_id").alias("generators")))
+                 F.countDistinct(F.struct("plant_id", "generator_id")).alias("generators")))
 
 
 def generator_status_months(intervals: DataFrame) -> DataFrame:

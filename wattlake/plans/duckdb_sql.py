@@ -428,11 +428,19 @@ LEFT JOIN decided d ON d.reason = r.reason GROUP BY r.reason
 """
 
 BACKFILL_COUNTIES_FROM_ATLAS_SQL = _with(*WAREHOUSE, ATLAS_CTE) + _ATLAS_DECISIONS + """,
+named AS (
+    SELECT d.plant_id, d.new_state AS state, trim(d.new_county) AS new_county,
+           strip_accents(lower(trim(d.new_county))) AS k
+    FROM decided d WHERE d.reason IS NULL
+),
+first_spelling AS (
+    SELECT state, k, new_county AS spelling FROM named
+    QUALIFY row_number() OVER (PARTITION BY state, k ORDER BY plant_id) = 1
+),
 fixed AS (
-    SELECT d.plant_id, d.new_state AS state, coalesce(c.county, trim(d.new_county)) AS county
-    FROM decided d LEFT JOIN county_dim c
-      ON c.state = d.new_state AND c.ckey = strip_accents(lower(trim(d.new_county)))
-    WHERE d.reason IS NULL
+    SELECT n.plant_id, n.state, coalesce(c.county, s.spelling) AS county
+    FROM named n LEFT JOIN county_dim c ON c.state = n.state AND c.ckey = n.k
+    JOIN first_spelling s ON s.state = n.state AND s.k = n.k
 )
 SELECT p.plant_id, coalesce(f.state, p.state) AS state,
        CASE WHEN f.plant_id IS NOT NULL THEN f.county ELSE p.county END AS county
@@ -441,15 +449,21 @@ FROM plants p LEFT JOIN fixed f ON f.plant_id = p.plant_id
 
 BACKFILL_COUNTIES_FROM_FEED_SQL = _with(*WAREHOUSE) + """,
 latest AS (
-    SELECT plant_id, trim(county) AS new_county FROM valid_gen
-    WHERE county IS NOT NULL AND trim(county) <> '' AND plant_id IN (SELECT plant_id FROM plants WHERE county = 'NA')
-    QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY period DESC, response_id DESC, pos DESC) = 1
+    SELECT v.plant_id, p.state, trim(v.county) AS new_county, strip_accents(lower(trim(v.county))) AS k
+    FROM valid_gen v JOIN plants p ON p.plant_id = v.plant_id AND p.county = 'NA'
+    WHERE v.county IS NOT NULL AND trim(v.county) <> ''
+    QUALIFY row_number() OVER (PARTITION BY v.plant_id ORDER BY v.period DESC, v.response_id DESC, v.pos DESC) = 1
+),
+first_spelling AS (
+    SELECT state, k, new_county AS spelling FROM latest
+    QUALIFY row_number() OVER (PARTITION BY state, k ORDER BY plant_id) = 1
 )
 SELECT p.plant_id, p.state,
-       CASE WHEN l.plant_id IS NULL THEN p.county ELSE coalesce(c.county, l.new_county) END AS county
+       CASE WHEN l.plant_id IS NULL THEN p.county ELSE coalesce(c.county, s.spelling) END AS county
 FROM plants p
-LEFT JOIN latest l ON l.plant_id = p.plant_id AND p.county = 'NA'
-LEFT JOIN county_dim c ON c.state IS NOT DISTINCT FROM p.state AND c.ckey = strip_accents(lower(l.new_county))
+LEFT JOIN latest l ON l.plant_id = p.plant_id
+LEFT JOIN first_spelling s ON s.state IS NOT DISTINCT FROM l.state AND s.k = l.k
+LEFT JOIN county_dim c ON c.state IS NOT DISTINCT FROM p.state AND c.ckey = l.k
 """
 
 # Reports -------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.operators import audits, graph, repairs, spatial
+from wattlake.operators import audits, graph, imputation, repairs, spatial
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
@@ -345,6 +345,10 @@ def county_from_nearest_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.county_from_nearest_plant(repairs.plants_missing_county(plants), plants, coords)
 
 
+def gross_generation_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return imputation.gross_generation_imputation(Warehouse(spark, data_dir).facts())
+
+
 # warehouse, restarts, streams ---------------------------------------------
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_warehouse(spark, data_dir)

@@ -58,10 +58,12 @@ def restart_generator_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CU
     again = rows.join(todo, "plant_id", "left_semi")
     _, _, int2 = generator_load(again, wh.lookups, ent1.checkpoint(eager=True))
 
-    def per_plant(intervals, run):
-        return (intervals.groupBy("plant_id").agg(F.max("end_month").alias("last_month"))
+    def per_plant(run_rows, intervals, run):
+        with_history = intervals.select("plant_id").distinct()
+        return (run_rows.join(with_history, "plant_id", "left_semi")
+                .groupBy("plant_id").agg(F.max("period").alias("last_month"))
                 .select("plant_id", F.lit(run).alias("run"), "last_month"))
-    return per_plant(int1, "first").unionByName(per_plant(int2, "restart"))
+    return per_plant(first_rows, int1, "first").unionByName(per_plant(again, int2, "restart"))
 
 
 def restart_production_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
