@@ -187,8 +187,14 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
 
+    def present(cols):
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(c).isNotNull()
+        return cond
+
     def dup_rows(table, cols, rule):
-        df = tables[table].filter(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False))
+        df = tables[table].filter(present(cols))
         dups = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
                 .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")))
         return dups.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
@@ -200,7 +206,7 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         for cols in keys:
             parts.append(dup_rows(table, cols, "unique:" + ",".join(cols)))
     for table, cols, parent, pcols in FOREIGN_KEYS:
-        child = tables[table].filter(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False))
+        child = tables[table].filter(present(cols))
         keys = tables[parent].select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)]).distinct()
         orphans = child.join(keys, cols, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
         parts.append(orphans.select(F.lit(table).alias("table_name"),
