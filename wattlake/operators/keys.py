@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.session import checkpoint_root
+from wattlake.session import materialize
 
 
 def _as_col(c) -> Column:
@@ -23,20 +23,21 @@ def two_key_first_wins(candidates: DataFrame, key_a, key_b, order: Sequence[str]
     clashes.  A single window pass gets it wrong, so it runs in rounds: a row
     that comes first among the undecided rows for both of its keys must be
     accepted, and every undecided row sharing a key with it must be refused.
-    Each round accepts at least the earliest undecided row; lineage is cut
-    with a reliable checkpoint after each round.
+    Each round accepts at least the earliest undecided row.  The undecided
+    rows are written to the shared checkpoint folder after every round, which
+    bounds the lineage; each round's accepted rows are a query over that
+    stored input.
 
     ``key_a`` and ``key_b`` are column names or expressions (for example a
     collated name).  ``order`` must be unique per row.  Returns
     ``(accepted, refused)``; refused rows carry ``reason`` ``key_a_taken`` or
     ``key_b_taken``.
     """
-    checkpoint_root(candidates.sparkSession)
-    base = (candidates
-            .withColumn("_ka", _as_col(key_a))
-            .withColumn("_kb", _as_col(key_b))
-            .withColumn("_ord", F.struct(*[F.col(c) for c in order])))
-    remaining = base.checkpoint(eager=True)
+    base = materialize(candidates
+                       .withColumn("_ka", _as_col(key_a))
+                       .withColumn("_kb", _as_col(key_b))
+                       .withColumn("_ord", F.struct(*[F.col(c) for c in order])), "two-key-input")
+    remaining = base
     accepted_parts: list[DataFrame] = []
     while not remaining.isEmpty():
         first_a = remaining.groupBy("_ka").agg(F.min("_ord").alias("_ord"))
@@ -45,14 +46,12 @@ def two_key_first_wins(candidates: DataFrame, key_a, key_b, order: Sequence[str]
         leaders = remaining.join(first_a, ["_ka", "_ord"], "left_semi")
         accepted = (leaders.filter(F.col("_kb").isNull())
                     .unionByName(leaders.filter(F.col("_kb").isNotNull())
-                                 .join(first_b, ["_kb", "_ord"], "left_semi"))
-                    .checkpoint(eager=True))
+                                 .join(first_b, ["_kb", "_ord"], "left_semi")))
         accepted_parts.append(accepted)
-        remaining = (remaining
-                     .join(accepted.select("_ka").distinct(), "_ka", "left_anti")
-                     .join(accepted.filter(F.col("_kb").isNotNull()).select("_kb").distinct(),
-                           "_kb", "left_anti")
-                     .checkpoint(eager=True))
+        remaining = materialize(remaining
+                                .join(accepted.select("_ka").distinct(), "_ka", "left_anti")
+                                .join(accepted.filter(F.col("_kb").isNotNull()).select("_kb").distinct(),
+                                      "_kb", "left_anti"), "two-key-undecided")
     if accepted_parts:
         accepted_all = accepted_parts[0]
         for part in accepted_parts[1:]:
@@ -75,15 +74,13 @@ def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str = "id",
 
     A global sort range-partitions the rows; each partition numbers its own
     rows, and the per-partition row counts (one row per partition, so tiny)
-    give each partition its offset.  The sorted rows are checkpointed first so
-    that a recomputation after a lost executor numbers them identically.
+    give each partition its offset.  The sorted rows are stored first so that
+    a recomputation after a lost executor numbers them identically.
     ``order`` should be a total order.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = (df.orderBy(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(df.orderBy(*order)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()), "dense-ids")
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

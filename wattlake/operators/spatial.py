@@ -15,6 +15,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.session import materialize
+
 EARTH_RADIUS_KM = 6371.0
 # Cell sides in chord units (the unit sphere's diameter is 2): about 13 km at
 # the finest level, coarsening by four up to a level that covers the sphere.
@@ -78,9 +80,10 @@ def nearest_in_state(targets: DataFrame, candidates: DataFrame) -> DataFrame:
         done = best.filter(F.col("_b._chord") <= F.lit(side)).select(
             "plant_id", "state", F.col("_b.n_county").alias("suggested_county"),
             F.col("_b.neighbor_id").alias("neighbor_id"), F.col("_b.distance_km").alias("distance_km"))
-        done = done.checkpoint(eager=True)
+        done = materialize(done, "nearest-settled")
         settled_parts.append(done)
-        pending = pending.join(done.select("plant_id"), "plant_id", "left_anti").checkpoint(eager=True)
+        pending = materialize(pending.join(done.select("plant_id"), "plant_id", "left_anti"),
+                              "nearest-pending")
         if pending.isEmpty():
             break
     result = settled_parts[0]

@@ -17,6 +17,7 @@ from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
 from wattlake.plans import analytics, build, reports, restarts
 from wattlake.plans.warehouse import Warehouse
+from wattlake.session import materialize
 from wattlake.sources import feeds, lists, responses
 from wattlake.sources.feeds import generator_rows
 from wattlake.streaming import health, loads
@@ -340,7 +341,7 @@ def approx_plant_generation_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def county_from_nearest_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    plants = wh.plants.checkpoint(eager=True)
+    plants = materialize(wh.plants, "plants")
     coords = repairs.attach_coordinates(plants, wh.atlas)
     return spatial.county_from_nearest_plant(repairs.plants_missing_county(plants), plants, coords)
 

@@ -16,6 +16,7 @@ from wattlake.functions.columns import long_from_text
 from wattlake.operators import generators as gens
 from wattlake.operators import production as prod
 from wattlake.plans.warehouse import Warehouse
+from wattlake.session import materialize
 from wattlake.sources.responses import GENERATOR_FEED, PRODUCTION_FEED, usable_pages
 
 # The stand-in stop: pages fetched before this instant (UTC) belong to the first run.
@@ -53,10 +54,10 @@ def restart_generator_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CU
     rows = wh.gen_rows
     first_rows = _cut(rows, wh.responses, GENERATOR_FEED, cutoff)
     ent1, _, int1 = generator_load(first_rows, wh.lookups)
-    int1 = int1.checkpoint(eager=True)
+    int1 = materialize(int1, "restart-first-intervals")
     todo = pending_plants(wh.raw("plant_facets").filter(F.col("facet") == "plantid"), int1)
     again = rows.join(todo, "plant_id", "left_semi")
-    _, _, int2 = generator_load(again, wh.lookups, ent1.checkpoint(eager=True))
+    _, _, int2 = generator_load(again, wh.lookups, materialize(ent1, "restart-first-entities"))
 
     def per_plant(run_rows, intervals, run):
         with_history = intervals.select("plant_id").distinct()
@@ -70,8 +71,8 @@ def restart_production_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_C
     """(plant_id, run, facts) after a first run stopped at ``cutoff`` and one restart."""
     wh = Warehouse(spark, data_dir)
     rows = wh.prod_rows()
-    first = prod.load_monthly_production(_cut(rows, wh.responses, PRODUCTION_FEED, cutoff),
-                                         wh.lookups).checkpoint(eager=True)
+    first = materialize(prod.load_monthly_production(_cut(rows, wh.responses, PRODUCTION_FEED, cutoff),
+                                                     wh.lookups), "restart-first-facts")
     todo = pending_plants(wh.raw("plant_facets").filter(F.col("facet") == "plantCode"), first)
     second = prod.load_monthly_production(rows.join(todo, "plant_id", "left_semi"), wh.lookups)
 

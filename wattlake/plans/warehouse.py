@@ -20,7 +20,7 @@ from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import plants as pl
 from wattlake.operators import production as prod
-from wattlake.session import checkpoint_root
+from wattlake.session import checkpoint_root, materialize
 from wattlake.sources.feeds import plant_list_names, production_rows, valid_generator_rows
 from wattlake.sources.lists import read_fuel_taxonomy, read_plant_atlas
 from wattlake.sources.raw import read_table
@@ -69,7 +69,7 @@ class Warehouse:
     # lookups ----------------------------------------------------------
     @cached_property
     def lookups(self) -> DataFrame:
-        return lk.load_lookup_lists(self.raw("facets")).checkpoint(eager=True)
+        return materialize(lk.load_lookup_lists(self.raw("facets")), "lookups")
 
     @cached_property
     def fuel_labels(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from wattlake.session import scratch_path
+from wattlake.session import materialize, scratch_path
 from wattlake.sources.raw import table_path
 from wattlake.sources.responses import classify_pages, page_row_counts
 from wattlake.streaming.state import CommitLog, SnapshotTable, file_stream, run_to_end
@@ -32,7 +32,8 @@ def run_health_stream(spark: SparkSession, data_dir: str, root: str, pages_path:
     pages_path = pages_path or table_path(data_dir, "responses")
     page_schema = spark.read.parquet(table_path(data_dir, "responses")).schema
     counts = page_row_counts(spark.read.parquet(table_path(data_dir, "gen_reports")),
-                             spark.read.parquet(table_path(data_dir, "prod_reports"))).checkpoint(eager=True)
+                             spark.read.parquet(table_path(data_dir, "prod_reports")))
+    counts = materialize(counts, "page-row-counts")
     commits = CommitLog(spark, root)
     seen = SnapshotTable(spark, root, "pages", page_schema)
     health = SnapshotTable(spark, root, "health", HEALTH)

@@ -25,7 +25,7 @@ from wattlake.functions.columns import GENERATION, first_row, join_on, unpack
 from wattlake.operators import generators as gens
 from wattlake.operators import production as prod
 from wattlake.plans.warehouse import Warehouse
-from wattlake.session import scratch_path
+from wattlake.session import materialize, scratch_path
 from wattlake.sources.feeds import typed_generator_rows, typed_production_rows
 from wattlake.sources.raw import table_path
 from wattlake.sources.responses import GENERATOR_FEED, PRODUCTION_FEED, usable_condition
@@ -158,7 +158,7 @@ def stream_state_month_generation(spark: SparkSession, data_dir: str, root: str
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Net generation per (state, month), maintained as production pages stream in."""
     root = root or scratch_path(spark, "stream-state-months")
-    plants = Warehouse(spark, data_dir).plants.select("plant_id", "state").checkpoint(eager=True)
+    plants = materialize(Warehouse(spark, data_dir).plants.select("plant_id", "state"), "plant-states")
     run_production_stream(spark, data_dir, root, max_files_per_trigger=max_files_per_trigger,
                           plants=plants)
     return state_months_state(spark, root)
