@@ -40,6 +40,21 @@ def lookup_entries(facets: DataFrame) -> DataFrame:
                     name.alias("name"), F.col("_dim.r").alias("list_rank"), "entry_id"))
 
 
+def code_lookups(facets: DataFrame) -> DataFrame:
+    """The lookup dimensions other than states, as (dimension, code, name, id).
+
+    These need no ordered loop: each keeps the first entry per code.  Steps
+    that only test codes (fuels, technologies, sectors, statuses, balancing
+    authorities) use this instead of :func:`load_lookup_lists`.
+    """
+    plain = lookup_entries(facets).filter(F.col("dimension") != "state")
+    firsts = (plain.groupBy("dimension", "code")
+              .agg(first_row(["list_rank", "entry_id"], ["name"]))
+              .select("dimension", "code", *unpack("_row", ["name", "list_rank", "entry_id"])))
+    w = Window.partitionBy("dimension").orderBy("list_rank", "entry_id")
+    return firsts.select("dimension", "code", "name", F.row_number().over(w).cast("bigint").alias("id"))
+
+
 def load_lookup_lists(facets: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """All lookup dimensions as one long table (dimension, code, name, id).
 

@@ -49,10 +49,14 @@ def production_only_plants(gen_rows: DataFrame, prod_rows: DataFrame, lookups: D
 
 
 def county_candidates(plant_firsts: DataFrame, production_only: DataFrame) -> DataFrame:
-    """(plant_id, state, county, period, response_id, pos) choosing each plant's county."""
-    gen = plant_firsts.select("plant_id", "state",
+    """(plant_id, name, state, county, period, response_id, pos): the row choosing each plant.
+
+    One row per plant: its earliest generator row, or for a production-only
+    plant its earliest production row with the ``NA`` county.
+    """
+    gen = plant_firsts.select("plant_id", "name", "state",
                               F.coalesce("county", F.lit(UNKNOWN_COUNTY)).alias("county"), *ORDER)
-    return gen.unionByName(production_only.select("plant_id", "state", "county", *ORDER))
+    return gen.unionByName(production_only.select("plant_id", "name", "state", "county", *ORDER))
 
 
 def county_spellings(candidates: DataFrame) -> DataFrame:
@@ -76,16 +80,15 @@ def county_dimension(candidates: DataFrame, existing: DataFrame | None = None) -
     return old.drop("county_key").unionByName(numbered.select("state", "county", "id"))
 
 
-def plant_dimension(plant_firsts: DataFrame, production_only: DataFrame,
-                    counties: DataFrame) -> DataFrame:
-    """Plants (plant_id, name, state, county) with county spelled as in ``counties``."""
-    chosen = county_candidates(plant_firsts, production_only).select("plant_id", "state", "county")
-    names = (plant_firsts.select("plant_id", "name")
-             .unionByName(production_only.select("plant_id", "name")))
+def plant_dimension(candidates: DataFrame, counties: DataFrame) -> DataFrame:
+    """Plants (plant_id, name, state, county) with county spelled as in ``counties``.
+
+    ``candidates`` comes from :func:`county_candidates`.
+    """
+    chosen = candidates.select("plant_id", "name", "state", "county")
     spelled = counties.select("state", name_key("county").alias("_k"),
                               F.col("county").alias("_spelling"))
     return (join_on(chosen.withColumn("_k", name_key("county")), spelled, ["state", "_k"], "left")
-            .join(names, "plant_id")
             .select("plant_id", "name", "state",
                     F.coalesce("_spelling", "county").alias("county")))
 

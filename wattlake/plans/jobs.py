@@ -110,7 +110,7 @@ def load_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return prod.production_rejects(wh.prod_rows(), wh.lookups)
+    return prod.production_rejects(wh.prod_rows(), wh.codes)
 
 
 # repairs ----------------------------------------------------------------
@@ -125,13 +125,13 @@ def county_backfill_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_counties_from_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    fixed, _, _ = repairs.backfill_counties_from_atlas(wh.plants, wh.counties, wh.atlas, wh.lookups)
+    fixed, _, _ = repairs.backfill_counties_from_atlas(wh.plants, wh.county_spellings, wh.atlas, wh.lookups)
     return fixed.select("plant_id", "state", "county")
 
 
 def backfill_counties_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    fixed, _ = repairs.backfill_counties_from_feed(wh.plants, wh.counties, wh.gen_rows)
+    fixed, _ = repairs.backfill_counties_from_feed(wh.plants, wh.county_spellings, wh.gen_rows)
     return fixed.select("plant_id", "state", "county")
 
 
@@ -210,7 +210,7 @@ def generators_started_per_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 def entity_capacity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    return reports.entity_capacity(wh.active(as_of), wh.inventory, wh.entities, wh.lookups)
+    return reports.entity_capacity(wh.active(as_of), wh.inventory, wh.entities, wh.codes)
 
 
 def top_plants_by_capacity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -237,7 +237,7 @@ def refetch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_hierarchy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     wh = Warehouse(spark, data_dir)
-    return lk.fuel_hierarchy(wh.taxonomy, wh.lookups)
+    return lk.fuel_hierarchy(wh.taxonomy, wh.codes)
 
 
 # audits -----------------------------------------------------------------

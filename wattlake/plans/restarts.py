@@ -53,11 +53,11 @@ def restart_generator_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CU
     wh = Warehouse(spark, data_dir)
     rows = wh.gen_rows
     first_rows = _cut(rows, wh.responses, GENERATOR_FEED, cutoff)
-    ent1, _, int1 = generator_load(first_rows, wh.lookups)
+    ent1, _, int1 = generator_load(first_rows, wh.codes)
     int1 = materialize(int1, "restart-first-intervals")
     todo = pending_plants(wh.raw("plant_facets").filter(F.col("facet") == "plantid"), int1)
     again = rows.join(todo, "plant_id", "left_semi")
-    _, _, int2 = generator_load(again, wh.lookups, materialize(ent1, "restart-first-entities"))
+    _, _, int2 = generator_load(again, wh.codes, materialize(ent1, "restart-first-entities"))
 
     def per_plant(run_rows, intervals, run):
         with_history = intervals.select("plant_id").distinct()
@@ -72,9 +72,9 @@ def restart_production_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_C
     wh = Warehouse(spark, data_dir)
     rows = wh.prod_rows()
     first = materialize(prod.load_monthly_production(_cut(rows, wh.responses, PRODUCTION_FEED, cutoff),
-                                                     wh.lookups), "restart-first-facts")
+                                                     wh.codes), "restart-first-facts")
     todo = pending_plants(wh.raw("plant_facets").filter(F.col("facet") == "plantCode"), first)
-    second = prod.load_monthly_production(rows.join(todo, "plant_id", "left_semi"), wh.lookups)
+    second = prod.load_monthly_production(rows.join(todo, "plant_id", "left_semi"), wh.codes)
 
     def per_plant(facts, run):
         return (facts.groupBy("plant_id").agg(F.count(F.lit(1)).alias("facts"))

@@ -71,10 +71,15 @@ class Warehouse:
     def lookups(self) -> DataFrame:
         return materialize(lk.load_lookup_lists(self.raw("facets")), "lookups")
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        """Lookups without states: all that code checks need, with no ordered loop."""
+        return lk.code_lookups(self.raw("facets"))
+
     @cached_property
     def fuel_labels(self) -> DataFrame:
         """(fuel, subcategory, category) per fuel code; bounded by the fuel list."""
-        return F.broadcast(lk.categorize_fuels(self.taxonomy, self.lookups))
+        return F.broadcast(lk.categorize_fuels(self.taxonomy, self.codes))
 
     # plants and counties ----------------------------------------------
     @property
@@ -83,25 +88,39 @@ class Warehouse:
 
     @property
     def production_only(self) -> DataFrame:
-        return pl.production_only_plants(self.gen_rows, self.prod_rows(), self.lookups,
+        return pl.production_only_plants(self.gen_rows, self.prod_rows(), self.codes,
                                          self.plant_names)
 
+    @cached_property
+    def county_candidates(self) -> DataFrame:
+        """The row choosing each plant's name, state and county (one per plant, stored)."""
+        return materialize(pl.county_candidates(self.plant_firsts, self.production_only),
+                           "plant-candidates")
+
     @cached_property
     def counties(self) -> DataFrame:
-        return pl.county_dimension(pl.county_candidates(self.plant_firsts, self.production_only))
+        """Counties with dense ids (stored once, so ids are stable)."""
+        return pl.county_dimension(self.county_candidates)
+
+    @property
+    def county_spellings(self) -> DataFrame:
+        """(state, county) of every county, without surrogate ids."""
+        return pl.county_spellings(self.county_candidates).select("state", "county")
 
     @property
     def plants(self) -> DataFrame:
-        return pl.plant_dimension(self.plant_firsts, self.production_only, self.counties)
+        """Plants; county spellings come straight from the candidates, no ids needed."""
+        return pl.plant_dimension(self.county_candidates, self.county_spellings)
 
     # generators -------------------------------------------------------
-    @property
+    @cached_property
     def gen_firsts(self) -> DataFrame:
-        return gens.generator_first_rows(self.gen_rows)
+        """Each generator's earliest row (one row per generator, stored)."""
+        return materialize(gens.generator_first_rows(self.gen_rows), "generator-first-rows")
 
     @cached_property
     def _owners(self) -> tuple[DataFrame, DataFrame]:
-        return gens.owner_entities(self.gen_firsts, self.lookups)
+        return gens.owner_entities(self.gen_firsts, self.codes)
 
     @property
     def entities(self) -> DataFrame:
@@ -111,10 +130,11 @@ class Warehouse:
     def refused_owners(self) -> DataFrame:
         return self._owners[1]
 
-    @property
+    @cached_property
     def judged_generators(self) -> DataFrame:
-        return gens.judge_generators(self.gen_firsts, self.lookups, self.entities,
-                                     self.default_ba_code)
+        """Generators with the load's verdict (one row per generator, stored)."""
+        return materialize(gens.judge_generators(self.gen_firsts, self.codes, self.entities,
+                                                 self.default_ba_code), "judged-generators")
 
     @property
     def inventory(self) -> DataFrame:
@@ -122,7 +142,7 @@ class Warehouse:
 
     @property
     def intervals(self) -> DataFrame:
-        return gens.generator_status_intervals(self.gen_rows, self.lookups, self.inventory)
+        return gens.generator_status_intervals(self.gen_rows, self.codes, self.inventory)
 
     def active(self, as_of="2021-12-01", statuses=gens.ACTIVE_STATUSES) -> DataFrame:
         return gens.active_generators(self.intervals, self.inventory, as_of, statuses)
@@ -130,10 +150,10 @@ class Warehouse:
     # production -------------------------------------------------------
     def facts(self, year: int | None = None) -> DataFrame:
         """Production facts; with ``year`` only that year's facts (pruned early)."""
-        facts = prod.load_monthly_production(self.prod_rows(year), self.lookups)
+        facts = prod.load_monthly_production(self.prod_rows(year), self.codes)
         if year is not None:
             facts = facts.filter(year_range("month", year))
         return facts
 
     def accepted_production(self) -> DataFrame:
-        return prod.accepted_rows(self.prod_rows(), self.lookups)
+        return prod.accepted_rows(self.prod_rows(), self.codes)

@@ -91,7 +91,7 @@ def run_production_stream(spark: SparkSession, data_dir: str, root: str,
     from the saved progress.  With ``plants`` (plant_id, state) the stream
     also maintains net generation per (state, month).
     """
-    lookups = Warehouse(spark, data_dir).lookups
+    lookups = Warehouse(spark, data_dir).codes
     pages_path = pages_path or table_path(data_dir, "responses")
     rows_path = rows_path or table_path(data_dir, "prod_reports")
     page_schema = spark.read.parquet(table_path(data_dir, "responses")).schema
@@ -229,7 +229,7 @@ def interval_state(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     last = CommitLog(spark, root).last()
     runs = SnapshotTable(spark, root, "runs", RUNS).read(last)
     firsts = SnapshotTable(spark, root, "first_rows", _first_row_schema(spark, data_dir)).read(last)
-    lookups = Warehouse(spark, data_dir).lookups
+    lookups = Warehouse(spark, data_dir).codes
     entities, _ = gens.owner_entities(firsts, lookups)
     inventory = gens.load_generator_inventory(gens.judge_generators(firsts, lookups, entities))
     statuses = lookups.filter(F.col("dimension") == "status").select(F.col("code").alias("status"))
