@@ -51,19 +51,27 @@ def nearest_in_state(targets: DataFrame, candidates: DataFrame) -> DataFrame:
     ``targets``: (plant_id, state, lat, lon); ``candidates``: (plant_id,
     state, lat, lon, county).  Ties in distance go to the smallest candidate
     id.  Returns (plant_id, state, suggested_county, neighbor_id, distance_km).
+
+    Candidates sharing a location are equally far from every target, so only
+    the smallest id per (state, location) can win; targets sharing a location
+    share their answer, so each location is searched once.  Both reductions
+    are exact and keep a crowded location from multiplying the pairs.
     """
-    cand = candidates.select(F.col("plant_id").alias("neighbor_id"), "state",
-                             F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
-                             F.col("county").alias("n_county"),
-                             *_unit_vector("lat", "lon"))
+    cand = (candidates.groupBy("state", "lat", "lon")
+            .agg(F.min(F.struct("plant_id", "county")).alias("_c"))
+            .select(F.col("_c.plant_id").alias("neighbor_id"), "state",
+                    F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
+                    F.col("_c.county").alias("n_county"), *_unit_vector("lat", "lon")))
+    spot = ["state", "lat", "lon"]
     pending = (targets.join(candidates.select("state").distinct(), "state", "left_semi")
-               .select("plant_id", "state", "lat", "lon", *_unit_vector("lat", "lon")))
+               .select(*spot).distinct()
+               .select(*spot, *_unit_vector("lat", "lon")))
     settled_parts = []
     for side in CELL_SIDES:
         cells = cand.select("neighbor_id", F.col("state").alias("_st"), "n_lat", "n_lon", "n_county",
                             *[F.floor(F.col(a) / side).alias(f"_n{a}") for a in ("_x", "_y", "_z")])
         probe = (pending.select("*", _block_offsets().alias("_o"))
-                 .select("plant_id", "state", "lat", "lon", "_x", "_y", "_z",
+                 .select(*spot, "_x", "_y", "_z",
                          *[(F.floor(F.col(a) / side) + F.col(f"_o.{d}")).alias(f"_t{a}")
                            for a, d in (("_x", "dx"), ("_y", "dy"), ("_z", "dz"))]))
         pairs = probe.join(cells, (F.col("state") == F.col("_st")) & (F.col("_t_x") == F.col("_n_x"))
@@ -71,25 +79,25 @@ def nearest_in_state(targets: DataFrame, candidates: DataFrame) -> DataFrame:
         chord = F.sqrt(F.pow(F.col("_x") - F.cos(F.radians("n_lat")) * F.cos(F.radians("n_lon")), 2)
                        + F.pow(F.col("_y") - F.cos(F.radians("n_lat")) * F.sin(F.radians("n_lon")), 2)
                        + F.pow(F.col("_z") - F.sin(F.radians("n_lat")), 2))
-        best = (pairs.select("plant_id", "state",
+        best = (pairs.select(*spot,
                              haversine_km(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon"))
                              .alias("distance_km"),
                              "neighbor_id", "n_county", chord.alias("_chord"))
-                .groupBy("plant_id", "state")
+                .groupBy(*spot)
                 .agg(F.min(F.struct("distance_km", "neighbor_id", "n_county", "_chord")).alias("_b")))
         done = best.filter(F.col("_b._chord") <= F.lit(side)).select(
-            "plant_id", "state", F.col("_b.n_county").alias("suggested_county"),
+            *spot, F.col("_b.n_county").alias("suggested_county"),
             F.col("_b.neighbor_id").alias("neighbor_id"), F.col("_b.distance_km").alias("distance_km"))
         done = materialize(done, "nearest-settled")
         settled_parts.append(done)
-        pending = materialize(pending.join(done.select("plant_id"), "plant_id", "left_anti"),
-                              "nearest-pending")
+        pending = materialize(pending.join(done.select(*spot), spot, "left_anti"), "nearest-pending")
         if pending.isEmpty():
             break
-    result = settled_parts[0]
+    found = settled_parts[0]
     for part in settled_parts[1:]:
-        result = result.unionByName(part)
-    return result
+        found = found.unionByName(part)
+    return (targets.join(found, spot)
+            .select("plant_id", "state", "suggested_county", "neighbor_id", "distance_km"))
 
 
 def county_from_nearest_plant(missing: DataFrame, plants: DataFrame, coordinates: DataFrame) -> DataFrame:
