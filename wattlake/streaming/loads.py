@@ -29,7 +29,11 @@ from wattlake.session import materialize, scratch_path
 from wattlake.sources.feeds import typed_generator_rows, typed_production_rows
 from wattlake.sources.raw import table_path
 from wattlake.sources.responses import GENERATOR_FEED, PRODUCTION_FEED, usable_condition
-from wattlake.streaming.state import CommitLog, SnapshotTable, file_stream, run_to_end
+from wattlake.streaming.state import CommitLog, PartitionedSnapshot, SnapshotTable, file_stream, run_to_end
+
+# Generator state is split into this many buckets of plants; a page holds one
+# plant, so a micro-batch rewrites only the buckets of the plants it carries.
+PLANT_BUCKETS = 64
 
 
 def _schema(*fields) -> StructType:
@@ -77,7 +81,7 @@ class _PagedStream:
 
 def _production_state(spark: SparkSession, root: str, row_schema: StructType):
     return (_PagedStream(spark, root, PRODUCTION_FEED, row_schema),
-            SnapshotTable(spark, root, "facts", FACTS),
+            PartitionedSnapshot(spark, root, "facts", FACTS, "month"),
             SnapshotTable(spark, root, "rejects", REJECTS))
 
 
@@ -107,11 +111,13 @@ def run_production_stream(spark: SparkSession, data_dir: str, root: str,
         rejects_tbl.write(batch_id, rejects_tbl.read(prev).unionByName(
             judged.filter(F.col("reason").isNotNull()).select("response_id", "pos", "reason")))
         accepted = judged.filter(F.col("reason").isNull()).select(*FACTS.fieldNames())
-        merged = (facts_tbl.read(prev).unionByName(accepted)
+        months = facts_tbl.touched(accepted)
+        merged = (facts_tbl.read(prev, months).unionByName(accepted)
                   .groupBy(*prod.FACT_KEY)
                   .agg(first_row(["response_id", "pos"], prod.FACT_VALUES))
                   .select(*prod.FACT_KEY, *unpack("_row", ["response_id", "pos", *prod.FACT_VALUES])))
-        facts = facts_tbl.write(batch_id, merged)
+        facts_tbl.write(batch_id, prev, merged, months)
+        facts = facts_tbl.read(batch_id, months)
         if plants_static is not None:
             touched = (accepted.select("plant_id", "month").distinct()
                        .join(plants_static, "plant_id").select("state", "month").distinct())
@@ -133,7 +139,7 @@ def run_production_stream(spark: SparkSession, data_dir: str, root: str,
 def production_facts_state(spark: SparkSession, root: str) -> DataFrame:
     """The current facts of a production stream state folder."""
     last = CommitLog(spark, root).last()
-    return SnapshotTable(spark, root, "facts", FACTS).read(last).select(*prod.FACT_COLUMNS)
+    return PartitionedSnapshot(spark, root, "facts", FACTS, "month").read(last).select(*prod.FACT_COLUMNS)
 
 
 def production_rejects_state(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +182,13 @@ def _first_row_schema(spark: SparkSession, data_dir: str) -> StructType:
     return gens.generator_first_rows(probe).schema
 
 
+def _interval_tables(spark: SparkSession, data_dir: str, root: str):
+    bucket = F.pmod(F.xxhash64("plant_id"), F.lit(PLANT_BUCKETS))
+    return (PartitionedSnapshot(spark, root, "monthly", MONTHLY, bucket),
+            PartitionedSnapshot(spark, root, "runs", RUNS, bucket),
+            PartitionedSnapshot(spark, root, "first_rows", _first_row_schema(spark, data_dir), bucket))
+
+
 def run_interval_stream(spark: SparkSession, data_dir: str, root: str,
                         pages_path: str | None = None, rows_path: str | None = None,
                         max_files_per_trigger: int | None = None) -> str:
@@ -185,9 +198,7 @@ def run_interval_stream(spark: SparkSession, data_dir: str, root: str,
     page_schema = spark.read.parquet(table_path(data_dir, "responses")).schema
     row_schema = spark.read.parquet(table_path(data_dir, "gen_reports")).schema
     paged = _PagedStream(spark, root, GENERATOR_FEED, row_schema)
-    monthly_tbl = SnapshotTable(spark, root, "monthly", MONTHLY)
-    runs_tbl = SnapshotTable(spark, root, "runs", RUNS)
-    firsts_tbl = SnapshotTable(spark, root, "first_rows", _first_row_schema(spark, data_dir))
+    monthly_tbl, runs_tbl, firsts_tbl = _interval_tables(spark, data_dir, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -195,22 +206,24 @@ def run_interval_stream(spark: SparkSession, data_dir: str, root: str,
         rows = typed_generator_rows(ready).filter(F.col("period").isNotNull())
         new_monthly = rows.select("plant_id", "generator_id", F.col("period").alias("month"),
                                   "response_id", "pos", "status")
-        monthly = monthly_tbl.write(batch_id, (
-            monthly_tbl.read(prev).unionByName(new_monthly)
+        buckets = monthly_tbl.touched(new_monthly)
+        monthly_tbl.write(batch_id, prev, (
+            monthly_tbl.read(prev, buckets).unionByName(new_monthly)
             .groupBy("plant_id", "generator_id", "month")
             .agg(F.min(F.struct("response_id", "pos", "status")).alias("_r"))
-            .select("plant_id", "generator_id", "month", "_r.response_id", "_r.pos", "_r.status")))
+            .select("plant_id", "generator_id", "month", "_r.response_id", "_r.pos", "_r.status")), buckets)
+        monthly = monthly_tbl.read(batch_id, buckets)
         touched = new_monthly.select("plant_id", "generator_id").distinct()
         redo = gens.status_runs(join_on(monthly, touched, gens.GEN_KEY, "left_semi")
                                 .select("plant_id", "generator_id", "month", "status"))
-        kept = join_on(runs_tbl.read(prev), touched, gens.GEN_KEY, "left_anti")
-        runs_tbl.write(batch_id, kept.unionByName(redo.select(*RUNS.fieldNames())))
+        kept = join_on(runs_tbl.read(prev, buckets), touched, gens.GEN_KEY, "left_anti")
+        runs_tbl.write(batch_id, prev, kept.unionByName(redo.select(*RUNS.fieldNames())), buckets)
         firsts = gens.generator_first_rows(rows)
-        merged = (firsts_tbl.read(prev).unionByName(firsts)
+        merged = (firsts_tbl.read(prev, buckets).unionByName(firsts)
                   .groupBy(*gens.GEN_KEY)
                   .agg(first_row(gens.ORDER, gens.FROZEN))
                   .select(*gens.GEN_KEY, *unpack("_row", [*gens.ORDER, *gens.FROZEN])))
-        firsts_tbl.write(batch_id, merged)
+        firsts_tbl.write(batch_id, prev, merged, buckets)
         paged.commits.commit(batch_id)
         batch.unpersist()
 
@@ -227,8 +240,8 @@ def interval_state(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     refuses (judged on the maintained first rows), are left out.
     """
     last = CommitLog(spark, root).last()
-    runs = SnapshotTable(spark, root, "runs", RUNS).read(last)
-    firsts = SnapshotTable(spark, root, "first_rows", _first_row_schema(spark, data_dir)).read(last)
+    _, runs_tbl, firsts_tbl = _interval_tables(spark, data_dir, root)
+    runs, firsts = runs_tbl.read(last), firsts_tbl.read(last)
     lookups = Warehouse(spark, data_dir).codes
     entities, _ = gens.owner_entities(firsts, lookups)
     inventory = gens.load_generator_inventory(gens.judge_generators(firsts, lookups, entities))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 class SnapshotTable:
@@ -75,3 +75,52 @@ def run_to_end(query_builder, checkpoint: str):
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+class PartitionedSnapshot:
+    """A state table split by a partition value; a batch rewrites only what it touches.
+
+    Every touched partition must still hold rows after the batch, which is the
+    case for merges that only add or replace rows.
+
+    Version ``v`` of the table is a manifest (partition value -> folder).  A
+    batch writes the partitions it changed to ``<root>/<name>/v=<batch>/`` and
+    a new manifest that points the untouched partitions at their earlier
+    folders, so the work per batch grows with the batch, not with the state.
+    The manifest has one row per partition value and is read on the driver.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType, part):
+        self.spark, self.root, self.name = spark, root.rstrip("/"), name
+        self.schema = schema
+        self.part = F.col(part) if isinstance(part, str) else part
+        self.manifest = SnapshotTable(spark, root, f"{name}_manifest",
+                                      StructType([StructField("part", StringType(), True),
+                                                  StructField("path", StringType(), True)]))
+
+    def _paths(self, batch_id: int | None) -> dict[str, str]:
+        if batch_id is None:
+            return {}
+        return {r["part"]: r["path"] for r in self.manifest.read(batch_id).collect()}
+
+    def read(self, batch_id: int | None, parts: list[str] | None = None) -> DataFrame:
+        paths = self._paths(batch_id)
+        chosen = [p for k, p in paths.items() if parts is None or k in parts]
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*chosen).select(*self.schema.fieldNames())
+
+    def write(self, batch_id: int, prev: int | None, df: DataFrame, touched: list[str]) -> None:
+        """Store ``df`` (all rows of the ``touched`` partitions) as version ``batch_id``."""
+        paths = self._paths(prev)
+        if touched:
+            out = f"{self.root}/{self.name}/v={batch_id}"
+            (df.select(*self.schema.fieldNames()).withColumn("_part", self.part.cast("string"))
+             .write.mode("overwrite").partitionBy("_part").parquet(out))
+            for part in touched:
+                paths[part] = f"{out}/_part={part}"
+        self.manifest.write(batch_id, self.spark.createDataFrame(sorted(paths.items()), self.manifest.schema))
+
+    def touched(self, df: DataFrame) -> list[str]:
+        """Partition values present in ``df`` (bounded by the number of partitions)."""
+        return sorted(r[0] for r in df.select(self.part.cast("string")).distinct().collect())
