@@ -27,16 +27,24 @@ from wattlake.sources.raw import read_table
 
 
 class Warehouse:
-    """Derived tables of the raw tables in ``data_dir``."""
+    """Derived tables of the raw tables in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, default_ba_code: str | None = None):
+    ``tables`` replaces raw tables by DataFrames, for example the pages read
+    from saved JSON files by :func:`wattlake.sources.api_json.saved_page_tables`.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, default_ba_code: str | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.default_ba_code = default_ba_code
+        self.tables = dict(tables or {})
         checkpoint_root(spark)
 
     # raw tables -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.data_dir, name)
 
     @property
