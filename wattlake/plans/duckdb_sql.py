@@ -579,6 +579,21 @@ LEFT JOIN (SELECT a.nameplate_mw, l.subcategory FROM active a
 GROUP BY s.subcategory
 """
 
+BALANCING_AUTHORITY_CAPACITY_SQL = _with(*FULL, _active()) + """
+SELECT v.ba_code, b.name AS ba_name, count(*) AS generators, CAST(sum(a.nameplate_mw) AS DECIMAL(16,2)) AS capacity
+FROM active a JOIN inventory v ON v.plant_id = a.plant_id AND v.generator_id IS NOT DISTINCT FROM a.generator_id
+LEFT JOIN (SELECT code, name FROM lookups WHERE dimension = 'balancing_authority') b ON b.code = v.ba_code
+GROUP BY v.ba_code, b.name
+"""
+
+STATE_CAPACITY_BY_SUBCATEGORY_SQL = _with(*FULL, _active()) + """
+SELECT p.state, l.subcategory, count(*) AS generators, CAST(sum(a.nameplate_mw) AS DECIMAL(16,2)) AS capacity
+FROM active a JOIN inventory v ON v.plant_id = a.plant_id AND v.generator_id IS NOT DISTINCT FROM a.generator_id
+JOIN labels l ON l.fuel = v.fuel JOIN plants p ON p.plant_id = a.plant_id
+WHERE l.subcategory IS NOT NULL
+GROUP BY p.state, l.subcategory
+"""
+
 # Audits and further analytics ----------------------------------------------------
 REFETCH_CONFLICTS_SQL = _with(*BASE, PROD_CTE) + """
 SELECT month, plant_id, fuel, count(*) AS copies,
@@ -847,6 +862,8 @@ STATEMENTS: dict[str, str] = {
     "entity_capacity": ENTITY_CAPACITY_SQL,
     "top_plants_by_capacity": TOP_PLANTS_BY_CAPACITY_SQL,
     "capacity_by_subcategory": CAPACITY_BY_SUBCATEGORY_SQL,
+    "balancing_authority_capacity": BALANCING_AUTHORITY_CAPACITY_SQL,
+    "state_capacity_by_subcategory": STATE_CAPACITY_BY_SUBCATEGORY_SQL,
     "refetch_conflicts": REFETCH_CONFLICTS_SQL,
     "all_rows_reconciliation": ALL_ROWS_RECONCILIATION_SQL,
     "production_month_gaps": PRODUCTION_MONTH_GAPS_SQL,

@@ -226,6 +226,16 @@ def capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: str = DEF
                                            as_of)
 
 
+def balancing_authority_capacity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return reports.balancing_authority_capacity(wh.active(as_of), wh.inventory, wh.codes)
+
+
+def state_capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return reports.state_capacity_by_subcategory(wh.active(as_of), wh.inventory, wh.plants, wh.fuel_labels)
+
+
 def request_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
     return responses.request_truncation(wh.responses, wh.raw("gen_reports"), wh.raw("prod_reports"))

@@ -198,3 +198,32 @@ def capacity_by_subcategory(active_op: DataFrame, inventory: DataFrame, labels:
             .select(year.cast("int").alias("year"), "subcategory",
                     F.coalesce("capacity", F.lit(0)).cast(CAP).alias("capacity"))
             .orderBy("subcategory"))
+
+
+def balancing_authority_capacity(active: DataFrame, inventory: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Active nameplate capacity and generator count per balancing authority.
+
+    Generators whose authority could not be resolved form the NULL group.
+    """
+    names = F.broadcast(lookups.filter(F.col("dimension") == "balancing_authority")
+                        .select(F.col("code").alias("ba_code"), F.col("name").alias("ba_name")))
+    per = (join_on(active, inventory.select("plant_id", "generator_id", "ba_code"),
+                   ["plant_id", "generator_id"])
+           .groupBy("ba_code")
+           .agg(F.count(F.lit(1)).alias("generators"), F.sum("nameplate_mw").cast(CAP).alias("capacity")))
+    return (per.join(names, "ba_code", "left")
+            .select("ba_code", "ba_name", "generators", "capacity")
+            .orderBy(F.col("capacity").desc_nulls_last(), "ba_code"))
+
+
+def state_capacity_by_subcategory(active: DataFrame, inventory: DataFrame, plants: DataFrame,
+                                  labels: DataFrame) -> DataFrame:
+    """Active nameplate capacity per (state, subcategory); fuels without a subcategory left out."""
+    per_plant = (join_on(active, inventory.select("plant_id", "generator_id", "fuel"),
+                         ["plant_id", "generator_id"])
+                 .join(labels.filter(F.col("subcategory").isNotNull()).select("fuel", "subcategory"), "fuel")
+                 .groupBy("plant_id", "subcategory")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("nameplate_mw").alias("cap")))
+    return (per_plant.join(plants.select("plant_id", "state"), "plant_id")
+            .groupBy("state", "subcategory")
+            .agg(F.sum("n").cast("bigint").alias("generators"), F.sum("cap").cast(CAP).alias("capacity")))
