@@ -27,68 +27,83 @@ DEFAULT_AS_OF = reports.DEFAULT_AS_OF
 
 # readers ----------------------------------------------------------------
 def read_lookup_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served lookup and plant lists as (facet, seq, id, name), filtered as the loader filters them."""
     wh = Warehouse(spark, data_dir)
     return lists.read_lookup_facets(wh.raw("facets"), wh.raw("plant_facets"))
 
 
 def read_generator_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generator rows of usable pages with typed months, capacities and owner ids."""
     wh = Warehouse(spark, data_dir)
     return feeds.read_generator_feed(wh.raw("gen_reports"), wh.responses)
 
 
 def read_production_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production rows of usable pages with typed months and measures and the listed plant name."""
     wh = Warehouse(spark, data_dir)
     return feeds.read_production_feed(wh.raw("prod_reports"), wh.responses, wh.raw("plant_facets"))
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved page labelled ok, error, empty, malformed or truncated, with its saved row count."""
     wh = Warehouse(spark, data_dir)
     return responses.classify_responses(wh.responses, wh.raw("gen_reports"), wh.raw("prod_reports"))
 
 
 def read_plant_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Atlas rows with file order, numeric plant code, missing-value text as NULL and cast coordinates."""
     return Warehouse(spark, data_dir).atlas
 
 
 def read_fuel_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel taxonomy rows with file order: fuel id, symbol, category and subcategory."""
     return Warehouse(spark, data_dir).taxonomy
 
 
 # loads ------------------------------------------------------------------
 def load_lookup_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six lookup dimensions (state, technology, sector, status, fuel, balancing authority) with ids."""
     return Warehouse(spark, data_dir).lookups
 
 
 def categorize_fuel_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fuel code with its subcategory and category from the taxonomy."""
     return Warehouse(spark, data_dir).fuel_labels
 
 
 def county_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties per state, unique ignoring case and accents, earliest spelling kept, with dense ids."""
     return Warehouse(spark, data_dir).counties
 
 
 def plant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants from each plant's earliest generator row, plus production-only plants under the NA county."""
     return Warehouse(spark, data_dir).plants
 
 
 def production_only_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants seen only in the production feed, added under their state's NA county."""
     return Warehouse(spark, data_dir).production_only.select("plant_id", "name", "state", "county")
 
 
 def owner_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner entities accepted in first-row order unless their id or name is already taken."""
     return Warehouse(spark, data_dir).entities
 
 
 def load_generator_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per plant and generator, frozen at its earliest month."""
     return Warehouse(spark, data_dir).inventory
 
 
 def generator_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generators the load refuses, with the first failing reason."""
     return gens.generator_rejects(Warehouse(spark, data_dir).judged_generators)
 
 
 def balancing_authority_fallbacks(spark: SparkSession, data_dir: str,
                                   default_code: str | None = None) -> DataFrame:
+    """How each loaded generator's balancing authority was resolved."""
     wh = Warehouse(spark, data_dir, default_ba_code=default_code)
     return (wh.judged_generators.filter(F.col("reason").isNull())
             .select("plant_id", "generator_id", F.col("ba_resolution").alias("resolution"),
@@ -96,56 +111,67 @@ def balancing_authority_fallbacks(spark: SparkSession, data_dir: str,
 
 
 def generator_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status runs per generator with inclusive first and last observed months."""
     return Warehouse(spark, data_dir).intervals
 
 
 def active_generators(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                       statuses=gens.ACTIVE_STATUSES) -> DataFrame:
+    """Generators whose status interval contains a month, in the given statuses."""
     return Warehouse(spark, data_dir).active(as_of, statuses)
 
 
 def load_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly production facts: ALL totals skipped, first copy of each key wins."""
     return Warehouse(spark, data_dir).facts()
 
 
 def production_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production rows the load refuses, with the first failing reason."""
     wh = Warehouse(spark, data_dir)
     return prod.production_rejects(wh.prod_rows(), wh.codes)
 
 
 # repairs ----------------------------------------------------------------
 def plants_missing_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants still at the NA county placeholder."""
     return repairs.plants_missing_county(Warehouse(spark, data_dir).plants)
 
 
 def county_backfill_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NA plants the atlas repair skips, counted per reason."""
     wh = Warehouse(spark, data_dir)
     return repairs.county_backfill_misses(wh.plants, wh.atlas, wh.lookups)
 
 
 def backfill_counties_from_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants after repointing NA counties to their first atlas row's county."""
     wh = Warehouse(spark, data_dir)
     fixed, _, _ = repairs.backfill_counties_from_atlas(wh.plants, wh.county_spellings, wh.atlas, wh.lookups)
     return fixed.select("plant_id", "state", "county")
 
 
 def backfill_counties_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants after repointing NA counties to the latest county in their generator rows."""
     wh = Warehouse(spark, data_dir)
     fixed, _ = repairs.backfill_counties_from_feed(wh.plants, wh.county_spellings, wh.gen_rows)
     return fixed.select("plant_id", "state", "county")
 
 
 def attach_plant_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant coordinates from the last atlas row of each plant."""
     wh = Warehouse(spark, data_dir)
     return repairs.attach_coordinates(wh.plants, wh.atlas).select("plant_id", "latitude", "longitude")
 
 
 def saturated_plants(spark: SparkSession, data_dir: str,
                      ceiling: str = repairs.GROSS_CEILING) -> DataFrame:
+    """Plants with facts whose gross value sits exactly at the old column ceiling."""
     return repairs.saturated_plants(Warehouse(spark, data_dir).facts(), ceiling)
 
 
 def repair_saturated_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts after overwriting saturated plants' gross values with the latest feed values."""
     wh = Warehouse(spark, data_dir)
     latest = prod.last_per_fact(wh.accepted_production())
     return (repairs.repair_saturated_gross(wh.facts(), latest)
@@ -154,25 +180,30 @@ def repair_saturated_gross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # reports ----------------------------------------------------------------
 def unit_audit(spark: SparkSession, data_dir: str, unit: str = "megawatthours") -> DataFrame:
+    """Number of facts whose net or gross unit is not the expected unit."""
     return reports.unit_audit(Warehouse(spark, data_dir).facts(), unit)
 
 
 def state_generation(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Net generation per state for a year, every fuel included, largest first."""
     wh = Warehouse(spark, data_dir)
     return reports.state_generation(wh.facts(year), wh.plants, year)
 
 
 def state_primary_fuel(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Each state's top fuel symbol for a year with its share of the state total."""
     wh = Warehouse(spark, data_dir)
     return reports.state_primary_fuel(wh.facts(year), wh.plants, wh.fuel_labels, year)
 
 
 def plants_using_fuel(spark: SparkSession, data_dir: str, symbol: str = "OOG") -> DataFrame:
+    """One row per monthly fact of a fuel, with plant name and place."""
     wh = Warehouse(spark, data_dir)
     return reports.plants_using_fuel(wh.facts(), wh.plants, symbol)
 
 
 def monthly_plant_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat monthly export of facts with place, coordinates and subcategory, storage left out."""
     wh = Warehouse(spark, data_dir)
     coords = repairs.attach_coordinates(wh.plants, wh.atlas)
     return reports.monthly_plant_production(wh.facts(), wh.plants, wh.fuel_labels, coords)
@@ -180,176 +211,212 @@ def monthly_plant_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_subcategory_generation(spark: SparkSession, data_dir: str,
                                  year: int | None = None) -> DataFrame:
+    """Net generation per state and subcategory, storage left out."""
     wh = Warehouse(spark, data_dir)
     return reports.state_subcategory_generation(wh.facts(year), wh.plants, wh.fuel_labels, year)
 
 
 def state_fuel_pivot(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """One row per state, one column per non-storage subcategory, for a year."""
     wh = Warehouse(spark, data_dir)
     return reports.state_fuel_pivot(wh.facts(year), wh.plants, wh.fuel_labels, year)
 
 
 def county_generation(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Net generation per state and county for a year."""
     wh = Warehouse(spark, data_dir)
     return reports.county_generation(wh.facts(year), wh.plants, year)
 
 
 def monthly_subcategory_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net generation per month and subcategory, storage left out."""
     wh = Warehouse(spark, data_dir)
     return reports.monthly_subcategory_generation(wh.facts(), wh.fuel_labels)
 
 
 def yearly_subcategory_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net generation per year and subcategory, storage left out."""
     wh = Warehouse(spark, data_dir)
     return reports.yearly_subcategory_generation(wh.facts(), wh.fuel_labels)
 
 
 def generators_started_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generators counted by the year of their first operating month."""
     return reports.generators_started_per_year(Warehouse(spark, data_dir).inventory)
 
 
 def entity_capacity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Active nameplate capacity per owner and sector at a point in time."""
     wh = Warehouse(spark, data_dir)
     return reports.entity_capacity(wh.active(as_of), wh.inventory, wh.entities, wh.codes)
 
 
 def top_plants_by_capacity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                            n: int = 10) -> DataFrame:
+    """The first n (plant, subcategory) rows by plant capacity at a point in time."""
     wh = Warehouse(spark, data_dir)
     return reports.top_plants_by_capacity(wh.active(as_of), wh.inventory, wh.entities, wh.plants,
                                           wh.fuel_labels, n)
 
 
 def capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Operating capacity per subcategory at a point in time, idle subcategories as 0."""
     wh = Warehouse(spark, data_dir)
     return reports.capacity_by_subcategory(wh.active(as_of, ("OP",)), wh.inventory, wh.fuel_labels,
                                            as_of)
 
 
 def balancing_authority_capacity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Active capacity and generator count per balancing authority at a point in time."""
     wh = Warehouse(spark, data_dir)
     return reports.balancing_authority_capacity(wh.active(as_of), wh.inventory, wh.codes)
 
 
 def state_capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Active capacity and generator count per state and subcategory at a point in time."""
     wh = Warehouse(spark, data_dir)
     return reports.state_capacity_by_subcategory(wh.active(as_of), wh.inventory, wh.plants, wh.fuel_labels)
 
 
 def request_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that saved fewer rows than the API announced."""
     wh = Warehouse(spark, data_dir)
     return responses.request_truncation(wh.responses, wh.raw("gen_reports"), wh.raw("prod_reports"))
 
 
 def refetch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production keys delivered more than once with differing values."""
     return prod.refetch_conflicts(Warehouse(spark, data_dir).accepted_production())
 
 
 def fuel_hierarchy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The category and subcategory tables of the fuel taxonomy, with ids."""
     wh = Warehouse(spark, data_dir)
     return lk.fuel_hierarchy(wh.taxonomy, wh.codes)
 
 
 # audits -----------------------------------------------------------------
 def county_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County spellings in the feed that are one county ignoring case and accents."""
     return audits.county_name_variants(Warehouse(spark, data_dir).gen_rows)
 
 
 def entity_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner ids with several names and names used by several ids."""
     return audits.entity_name_conflicts(Warehouse(spark, data_dir).gen_rows)
 
 
 def frozen_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generators whose later rows change capacity, fuel or owner after the frozen first row."""
     return audits.frozen_attribute_drift(Warehouse(spark, data_dir).gen_rows)
 
 
 def generator_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months missing inside each generator's history."""
     return audits.generator_history_gaps(Warehouse(spark, data_dir).gen_rows)
 
 
 def production_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months missing inside each plant and fuel production series."""
     return audits.production_month_gaps(Warehouse(spark, data_dir).facts())
 
 
 def atlas_coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants listed more than once in the atlas with disagreeing rows."""
     return audits.atlas_coordinate_conflicts(Warehouse(spark, data_dir).raw("plant_atlas"))
 
 
 def all_rows_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API's own ALL total per plant and month against the loaded fuel facts."""
     wh = Warehouse(spark, data_dir)
     return analytics.all_rows_reconciliation(wh.prod_rows(), wh.facts())
 
 
 # history and capacity ---------------------------------------------------
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often generators move from one status to the next."""
     return analytics.status_transition_counts(Warehouse(spark, data_dir).intervals)
 
 
 def generator_status_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months spent per generator and status, interval spans counted inclusively."""
     return analytics.generator_status_months(Warehouse(spark, data_dir).intervals)
 
 
 def retired_generators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generators last seen before the feed's last month."""
     wh = Warehouse(spark, data_dir)
     return analytics.retired_generators(wh.intervals, wh.inventory)
 
 
 def new_capacity_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity and generators added per state and year of first operation."""
     wh = Warehouse(spark, data_dir)
     return analytics.new_capacity_by_state_year(wh.inventory, wh.plants)
 
 
 def monthly_active_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active capacity and generator count per state at every month of the span."""
     wh = Warehouse(spark, data_dir)
     return analytics.monthly_active_capacity(wh.intervals, wh.inventory, wh.plants)
 
 
 def plant_capacity_factor(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Yearly net generation over what the active nameplate could produce."""
     wh = Warehouse(spark, data_dir)
     return analytics.plant_capacity_factor(wh.facts(year), wh.active(f"{year}-12-01"), year)
 
 
 def owner_plant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants connected through shared owners, labelled by their smallest plant id."""
     return graph.owner_plant_clusters(Warehouse(spark, data_dir).inventory)
 
 
 # generation trends ------------------------------------------------------
 def storage_net_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net consumption of storage per state and year."""
     wh = Warehouse(spark, data_dir)
     return analytics.storage_net_by_state_year(wh.facts(), wh.plants, wh.fuel_labels)
 
 
 def state_generation_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each state's net generation."""
     wh = Warehouse(spark, data_dir)
     return analytics.state_generation_yoy(wh.facts(), wh.plants)
 
 
 def state_generation_rollup(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Net generation for a year by state and subcategory, by state, and in total."""
     wh = Warehouse(spark, data_dir)
     return analytics.state_generation_rollup(wh.facts(year), wh.plants, wh.fuel_labels, year)
 
 
 def top_plants_per_state(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR,
                          k: int = 5) -> DataFrame:
+    """The k plants with the largest yearly net generation in each state."""
     wh = Warehouse(spark, data_dir)
     return analytics.top_plants_per_state(wh.facts(year), wh.plants, year, k)
 
 
 def plant_primary_fuel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants whose largest fuel changed from one year to the next."""
     return analytics.plant_primary_fuel_changes(Warehouse(spark, data_dir).facts())
 
 
 def approx_generators_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct generators per state (HyperLogLog++)."""
     wh = Warehouse(spark, data_dir)
     return analytics.approx_generators_by_state(generator_rows(wh.raw("gen_reports"), wh.responses))
 
 
 def approx_plant_generation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of monthly net per subcategory."""
     wh = Warehouse(spark, data_dir)
     return analytics.approx_plant_generation_quantiles(wh.facts(), wh.fuel_labels)
 
 
 def county_from_nearest_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County suggestions for NA plants from the nearest located plant in the state."""
     wh = Warehouse(spark, data_dir)
     plants = materialize(wh.plants, "plants")
     coords = repairs.attach_coordinates(plants, wh.atlas)
@@ -357,41 +424,51 @@ def county_from_nearest_plant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gross_generation_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross estimates for missing or saturated values from learned gross/net ratios."""
     return imputation.gross_generation_imputation(Warehouse(spark, data_dir).facts())
 
 
 # warehouse, restarts, streams ---------------------------------------------
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load in order and write the fourteen tables to a new folder."""
     return build.build_warehouse(spark, data_dir)
 
 
 def warehouse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fourteen tables, read them back with declared types, count rows."""
     return build.warehouse_roundtrip(spark, data_dir)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and count key, foreign-key and width violations per rule."""
     return build.constraint_audit_job(spark, data_dir)
 
 
 def restart_generator_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants with status history after a stopped generator load and one restart."""
     return restarts.restart_generator_load(spark, data_dir)
 
 
 def restart_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants with facts after a stopped production load and one restart."""
     return restarts.restart_production_load(spark, data_dir)
 
 
 def stream_production_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production facts maintained from streamed pages and rows."""
     return loads.stream_production_facts(spark, data_dir)
 
 
 def stream_state_month_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net generation per state and month maintained from streamed pages."""
     return loads.stream_state_month_generation(spark, data_dir)
 
 
 def stream_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status intervals maintained from streamed generator pages, any month order."""
     return loads.stream_status_intervals(spark, data_dir)
 
 
 def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page counts per feed and class from the streamed page list."""
     return health.stream_response_health(spark, data_dir)
