@@ -256,3 +256,17 @@ def test_second_restart_adds_nothing(spark, tiny_dir):
     assert intervals.isEmpty()
     prod_first = jobs.restart_production_load(spark, tiny_dir).collect()
     assert len({r.plant_id for r in prod_first}) == len(prod_first)
+
+
+def test_reloads_change_nothing(spark, odd_dir):
+    from wattlake.operators import plants as pl
+    from wattlake.operators import production as prod
+    wh = Warehouse(spark, odd_dir)
+    counties = wh.counties
+    again = pl.county_dimension(wh.county_candidates, existing=counties)
+    assert normalize(again.collect()) == normalize(counties.collect())
+    facts = wh.facts()
+    reloaded = prod.load_monthly_production(wh.prod_rows(), wh.codes, existing=facts)
+    assert normalize(reloaded.collect()) == normalize(facts.collect())
+    plants = wh.plants
+    assert normalize(pl.upsert_plants(plants, plants).collect()) == normalize(plants.collect())
