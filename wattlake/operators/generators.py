@@ -18,7 +18,7 @@ from wattlake.operators.lookups import codes, dimension
 
 GEN_KEY = ("plant_id", "generator_id")
 ORDER = ["period", "response_id", "pos"]
-FROZEN = ("state", "entity_id", "entity_name", "sector", "technology", "ba_code", "fuel",
+FROZEN = ("state", "plant_name", "county", "entity_id", "entity_name", "sector", "technology", "ba_code", "fuel",
           "nameplate_mw", "summer_mw", "winter_mw", "first_operating_month", "bad_capacity")
 HAWAII = "HI"
 HAWAII_AUTHORITY = "HECO"

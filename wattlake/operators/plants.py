@@ -28,6 +28,18 @@ def plant_first_rows(gen_rows: DataFrame) -> DataFrame:
             .withColumnRenamed("plant_name", "name"))
 
 
+def plant_first_rows_from_generators(generator_firsts: DataFrame) -> DataFrame:
+    """Each plant's earliest row, taken from its generators' earliest rows.
+
+    The earliest row of a plant is the earliest of its generators' earliest
+    rows, so this reads one row per generator instead of the whole feed.
+    """
+    return (generator_firsts.groupBy("plant_id")
+            .agg(first_row(ORDER, ["plant_name", "state", "county"]))
+            .select("plant_id", *unpack("_row", ["plant_name", "state", "county", *ORDER]))
+            .withColumnRenamed("plant_name", "name"))
+
+
 def production_only_plants(gen_rows: DataFrame, prod_rows: DataFrame, lookups: DataFrame,
                            plant_names: DataFrame) -> DataFrame:
     """Plants with production but no usable generator row.

@@ -92,6 +92,14 @@ class Warehouse:
     # plants and counties ----------------------------------------------
     @property
     def plant_firsts(self) -> DataFrame:
+        """Each plant's earliest row.
+
+        When this job has already stored the generators' first rows, they give
+        the answer from one row per generator; otherwise a scan of the feed
+        with a light per-plant aggregate is cheaper than building them.
+        """
+        if "gen_firsts" in self.__dict__:
+            return pl.plant_first_rows_from_generators(self.gen_firsts)
         return pl.plant_first_rows(self.gen_rows)
 
     @property
