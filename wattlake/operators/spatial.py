@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from wattlake.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
-# Cell sides in chord units (the unit sphere's diameter is 2): about 13 km at
-# the finest level, coarsening by four up to a level that covers the sphere.
-CELL_SIDES = (0.002, 0.008, 0.032, 0.128, 0.512, 2.048)
+# Cell sides in chord units (the unit sphere's diameter is 2): about 0.8 km at
+# the finest level, so dense clusters of plants compare only close
+# neighbours, coarsening by four up to a level that covers the sphere.
+CELL_SIDES = (0.000125, 0.0005, 0.002, 0.008, 0.032, 0.128, 0.512, 2.048)
 # The 27 cells of a 3x3x3 block around a target's own cell.
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
