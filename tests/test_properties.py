@@ -270,3 +270,14 @@ def test_reloads_change_nothing(spark, odd_dir):
     assert normalize(reloaded.collect()) == normalize(facts.collect())
     plants = wh.plants
     assert normalize(pl.upsert_plants(plants, plants).collect()) == normalize(plants.collect())
+
+
+def test_no_cross_joins_or_python_in_any_job(spark, tiny_dir):
+    import inspect
+    skip = {"build_warehouse", "warehouse_roundtrip", "constraint_audit", "fuel_hierarchy"}
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if fn.__module__ != jobs.__name__ or name in skip or name.startswith("stream_"):
+            continue
+        plan = fn(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert bad not in plan, (name, bad)
