@@ -281,3 +281,19 @@ def test_no_cross_joins_or_python_in_any_job(spark, tiny_dir):
         plan = fn(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
             assert bad not in plan, (name, bad)
+
+
+def test_intervals_give_back_each_observed_status(spark, odd_dir):
+    from wattlake.operators import generators as gens
+    from wattlake.functions.columns import join_on
+    wh = Warehouse(spark, odd_dir)
+    monthly = gens.monthly_status(wh.gen_rows)
+    intervals = wh.intervals
+    kept = join_on(monthly, intervals.select("plant_id", "generator_id").distinct(),
+                   ["plant_id", "generator_id"], "left_semi")
+    kept = kept.join(wh.codes.filter("dimension = 'status'").select(F.col("code").alias("status")), "status",
+                     "left_semi")
+    covered = join_on(kept, intervals.withColumnRenamed("status", "run_status"), ["plant_id", "generator_id"])
+    covered = covered.filter((F.col("month") >= F.col("start_month")) & (F.col("month") <= F.col("end_month")))
+    assert covered.filter(F.col("status") != F.col("run_status")).isEmpty()
+    assert covered.count() == kept.count()

@@ -131,7 +131,7 @@ def status_runs(monthly: DataFrame) -> DataFrame:
     flagged = monthly.withColumn("_new", changed.cast("int"))
     runs = flagged.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (runs.groupBy(*GEN_KEY, "_run")
-            .agg(F.first("status").alias("status"), F.min("month").alias("start_month"),
+            .agg(F.max("status").alias("status"), F.min("month").alias("start_month"),
                  F.max("month").alias("end_month"))
             .drop("_run"))
 
