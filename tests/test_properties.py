@@ -229,14 +229,13 @@ def test_stream_health_equals_batch_classes(spark, tiny_dir):
 
 def test_warehouse_round_trip_is_exact(spark, tiny_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="wh-", dir="/tmp"), "warehouse")
-    build.build_warehouse(spark, tiny_dir, out)
+    written = build.warehouse_tables(Warehouse(spark, tiny_dir))
+    store.write_warehouse(written, out)
     tables = store.read_warehouse(spark, out)
     for name, df in tables.items():
         assert df.schema == store.WAREHOUSE_SCHEMAS[name], name
-    wh = Warehouse(spark, tiny_dir)
-    written = store.conform("production", build.production_table(wh.facts(), wh.lookups))
-    assert written.exceptAll(tables["production"]).isEmpty()
-    assert tables["production"].exceptAll(written).isEmpty()
+        expected = store.conform(name, written[name])
+        assert expected.exceptAll(df).isEmpty() and df.exceptAll(expected).isEmpty(), name
     audit = {(r.table_name, r.rule): r.violations for r in build.constraint_audit(tables).collect()}
     key_rules = {k: v for k, v in audit.items() if not k[1].startswith("length:")}
     assert all(v == 0 for v in key_rules.values()), key_rules
@@ -245,6 +244,22 @@ def test_warehouse_round_trip_is_exact(spark, tiny_dir):
     assert "PartitionFilters: [isnotnull(prod_year" in plan
 
 
+def test_interval_stream_resumes(spark, tiny_dir):
+    scratch = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    pages = _split_table(tiny_dir, "responses", scratch, 2)
+    rows_all = _split_table(tiny_dir, "gen_reports", scratch, 4)
+    staged = os.path.join(scratch, "rows_staged")
+    os.makedirs(staged)
+    files = sorted(os.listdir(rows_all))
+    root = os.path.join(scratch, "state")
+    for batch in (files[:1], files[1:]):
+        for f in batch:
+            shutil.copy(os.path.join(rows_all, f), staged)
+        loads.run_interval_stream(spark, tiny_dir, root, pages, staged, max_files_per_trigger=1)
+    got = loads.interval_state(spark, tiny_dir, root).collect()
+    assert normalize(got) == normalize(jobs.generator_status_intervals(spark, tiny_dir).collect())
+
+
 def test_second_restart_adds_nothing(spark, tiny_dir):
     first = jobs.restart_generator_load(spark, tiny_dir).collect()
     loaded = spark.createDataFrame([(r.plant_id,) for r in first], "plant_id long")

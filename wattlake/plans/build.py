@@ -102,6 +102,17 @@ def plant_and_county_tables(wh: Warehouse, lookups: DataFrame) -> dict[str, Data
             "plants": plants}
 
 
+def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The fourteen tables, in load order: lookups, generators, production, fuels, plants."""
+    lookups = wh.lookups
+    tables = dict(lookup_tables(lookups))
+    tables.update(generator_tables(wh, lookups))
+    tables["production"] = production_table(wh.facts(), lookups)
+    tables.update(fuel_tables(wh, lookups))
+    tables.update(plant_and_county_tables(wh, lookups))
+    return tables
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load everything from ``data_dir`` into a new warehouse folder.
 
@@ -109,17 +120,9 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     exist yet; by default a fresh folder under the checkpoint root is used.
     """
     out = out_dir or scratch_path(spark, "warehouse")
-    wh = Warehouse(spark, data_dir)
-    for name, df in lookup_tables(wh.lookups).items():
-        store.write_table(name, df, out)
-    lookups = wh.lookups
-    for name, df in generator_tables(wh, lookups).items():
-        store.write_table(name, df, out)
-    store.write_table("production", production_table(wh.facts(), lookups), out)
-    for name, df in fuel_tables(wh, lookups).items():
-        store.write_table(name, df, out)
-    for name, df in plant_and_county_tables(wh, lookups).items():
-        store.write_table(name, df, out)
+    tables = warehouse_tables(Warehouse(spark, data_dir))
+    for name in store.TABLES:
+        store.write_table(name, tables[name], out)
     return table_counts(spark, out)
 
 
