@@ -312,3 +312,18 @@ def test_intervals_give_back_each_observed_status(spark, odd_dir):
     covered = covered.filter((F.col("month") >= F.col("start_month")) & (F.col("month") <= F.col("end_month")))
     assert covered.filter(F.col("status") != F.col("run_status")).isEmpty()
     assert covered.count() == kept.count()
+
+
+def test_build_writes_refusals_and_repair_snapshot(spark, odd_dir):
+    root = os.path.join(tempfile.mkdtemp(prefix="wh-", dir="/tmp"), "warehouse")
+    counts = {r.table_name: r.rows for r in build.build_warehouse(spark, odd_dir, root).collect()}
+    assert set(counts) == set(store.TABLES)
+    rejects = spark.read.parquet(os.path.join(root, "_refusals", "production_rejects"))
+    assert normalize(rejects.collect()) == normalize(jobs.production_load_rejects(spark, odd_dir).collect())
+    snap = os.path.join(os.path.dirname(root), "repaired")
+    build.write_repaired_production(spark, odd_dir, snap)
+    repaired = store.read_table(spark, "production", snap)
+    assert repaired.count() == counts["production"]
+    fixed = [r.gross_generation for r in jobs.repair_saturated_gross(spark, odd_dir).collect()]
+    stored = [r.gross_generation for r in repaired.collect()]
+    assert sorted(fixed, key=repr) == sorted(stored, key=repr)

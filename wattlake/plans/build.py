@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import join_on
+from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
+from wattlake.operators import production as prod
 from wattlake.operators import repairs
 from wattlake.operators.keys import assign_dense_ids
 from wattlake.plans.warehouse import Warehouse
@@ -120,12 +122,43 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     exist yet; by default a fresh folder under the checkpoint root is used.
     """
     out = out_dir or scratch_path(spark, "warehouse")
-    tables = warehouse_tables(Warehouse(spark, data_dir))
+    wh = Warehouse(spark, data_dir)
+    tables = warehouse_tables(wh)
     for name in store.TABLES:
         store.write_table(name, tables[name], out)
+    write_refusals(wh, out)
     return table_counts(spark, out)
 
 
+def refusal_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """What the load refused, each row with its reason, so nothing is lost silently."""
+    return {
+        "generator_rejects": gens.generator_rejects(wh.judged_generators),
+        "refused_owners": wh.refused_owners,
+        "production_rejects": prod.production_rejects(wh.prod_rows(), wh.codes),
+        "county_backfill_misses": repairs.county_backfill_misses(wh.plants, wh.atlas, wh.lookups),
+    }
+
+
+def write_refusals(wh: Warehouse, root: str) -> None:
+    """Write the refusal tables under ``<root>/_refusals/<name>``."""
+    for name, df in refusal_tables(wh).items():
+        df.write.parquet(f"{root.rstrip('/')}/_refusals/{name}")
+
+
+def write_repaired_production(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the production table with saturated gross values repaired as a new snapshot.
+
+    The stored table is never overwritten: the snapshot is written to
+    ``<out_dir>/production``, partitioned by year like the table it replaces,
+    and that folder is returned.
+    """
+    wh = Warehouse(spark, data_dir)
+    latest = prod.last_per_fact(wh.accepted_production())
+    repaired = repairs.repair_saturated_gross(wh.facts(), latest)
+    return store.write_table("production", production_table(repaired, wh.codes), out_dir)
+
+
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, rows) of every table under ``root``, read with declared types."""
     parts = [store.read_table(spark, name, root).groupBy().agg(F.count(F.lit(1)).alias("rows"))
