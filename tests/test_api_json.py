@@ -67,3 +67,33 @@ def test_reports_run_on_saved_json_pages(spark, tiny_dir):
     for wh in (Warehouse(spark, tiny_dir, tables=saved_page_tables(spark, out)), Warehouse(spark, tiny_dir)):
         results.append(normalize(reports.state_generation(wh.facts(2021), wh.plants).collect()))
     assert results[0] == results[1]
+
+
+def _write_facet_lists(src_dir: str, out: str) -> None:
+    """Write each run of consecutive entries of one facet as one served list file."""
+    for table in ("facets", "plant_facets"):
+        entries = sorted(pq.read_table(os.path.join(src_dir, f"{table}.parquet")).to_pylist(),
+                         key=lambda r: r["entry_id"])
+        runs = []
+        for r in entries:
+            if runs and runs[-1][-1]["facet"] == r["facet"] and runs[-1][-1]["entry_id"] + 1 == r["entry_id"]:
+                runs[-1].append(r)
+            else:
+                runs.append([r])
+        for run in runs:
+            folder = os.path.join(out, f"facet={run[0]['facet']}")
+            os.makedirs(folder, exist_ok=True)
+            body = {"response": {"totalFacets": str(len(run)),
+                                 "facets": [{"id": r["id"], "name": r["name"]} for r in run]}}
+            with open(os.path.join(folder, f"{run[0]['entry_id']}.json"), "w") as fh:
+                json.dump(body, fh)
+
+
+def test_saved_facet_lists_round_trip(spark, tiny_dir):
+    from wattlake.sources.api_json import read_saved_facet_lists
+    out = tempfile.mkdtemp(prefix="facets-", dir="/tmp")
+    _write_facet_lists(tiny_dir, out)
+    tables = read_saved_facet_lists(spark, out)
+    for name, df in tables.items():
+        stored = spark.read.parquet(os.path.join(tiny_dir, f"{name}.parquet")).select(*df.columns)
+        assert normalize(df.collect()) == normalize(stored.collect()), name

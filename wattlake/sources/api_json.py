@@ -89,3 +89,33 @@ def saved_page_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     prod_pages, prod_rows = read_saved_pages(spark, root, "production")
     return {"responses": gen_pages.unionByName(prod_pages), "gen_reports": gen_rows,
             "prod_reports": prod_rows}
+
+
+# Facets served in the plant lists rather than the lookup lists.
+PLANT_LIST_FACETS = ("plantid", "plantCode")
+FACET_ENVELOPE = StructType([
+    StructField("response", StructType([
+        StructField("totalFacets", StringType(), True),
+        StructField("facets", ArrayType(StructType([StructField("id", StringType(), True),
+                                                    StructField("name", StringType(), True)])), True),
+    ]), True),
+])
+FACET_FILE = r"^([0-9]+)\.json$"
+
+
+def read_saved_facet_lists(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Saved facet lists as the ``facets`` and ``plant_facets`` tables.
+
+    Files live at ``<root>/facet=<facet>/<first entry id>.json`` and hold the
+    API's facet envelope; an entry's ``entry_id`` is the file's first id plus
+    its position in the list.  Entries are kept exactly as served (NULL ids
+    and names included); the readers downstream apply the loader's filters.
+    """
+    lists = (spark.read.schema(FACET_ENVELOPE).option("multiLine", True).option("basePath", root)
+             .json(root.rstrip("/"))
+             .withColumn("_base", F.regexp_extract(F.col("_metadata.file_name"), FACET_FILE, 1).cast("bigint")))
+    entries = (lists.select("facet", "_base", F.posexplode("response.facets").alias("pos", "_e"))
+               .select((F.col("_base") + F.col("pos")).alias("entry_id"), "facet",
+                       F.col("_e.id").alias("id"), F.col("_e.name").alias("name")))
+    plant = F.col("facet").isin(list(PLANT_LIST_FACETS))
+    return {"facets": entries.filter(~plant), "plant_facets": entries.filter(plant)}
