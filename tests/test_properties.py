@@ -327,3 +327,13 @@ def test_build_writes_refusals_and_repair_snapshot(spark, odd_dir):
     fixed = [r.gross_generation for r in jobs.repair_saturated_gross(spark, odd_dir).collect()]
     stored = [r.gross_generation for r in repaired.collect()]
     assert sorted(fixed, key=repr) == sorted(stored, key=repr)
+
+
+def test_updating_a_warehouse_on_the_same_inputs_changes_nothing(spark, odd_dir):
+    base = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    first, second = os.path.join(base, "v1"), os.path.join(base, "v2")
+    build.build_warehouse(spark, odd_dir, first)
+    build.update_warehouse(spark, odd_dir, first, second)
+    old, new = store.read_warehouse(spark, first), store.read_warehouse(spark, second)
+    for name in store.TABLES:
+        assert old[name].exceptAll(new[name]).isEmpty() and new[name].exceptAll(old[name]).isEmpty(), name

@@ -17,10 +17,11 @@ from wattlake.functions.columns import join_on
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
+from wattlake.operators import plants as pl
 from wattlake.operators import repairs
 from wattlake.operators.keys import assign_dense_ids
 from wattlake.plans.warehouse import Warehouse
-from wattlake.session import scratch_path
+from wattlake.session import materialize, scratch_path
 from wattlake.sources import warehouse as store
 
 
@@ -90,9 +91,24 @@ def fuel_tables(wh: Warehouse, lookups: DataFrame) -> dict[str, DataFrame]:
     return {"fuel_categories": categories, "fuel_subcategories": subcategories, "fuels": fuels}
 
 
-def plant_and_county_tables(wh: Warehouse, lookups: DataFrame) -> dict[str, DataFrame]:
-    counties = wh.counties
-    fixed, new_counties, _ = repairs.backfill_counties_from_atlas(wh.plants, counties, wh.atlas, lookups)
+def plant_and_county_tables(wh: Warehouse, lookups: DataFrame,
+                            previous: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Counties and plants after the atlas repair and coordinates.
+
+    With ``previous`` warehouse tables, stored counties keep their spelling and
+    id and stored plants keep their name; a stored plant's county changes only
+    from ``NA`` to a real one.
+    """
+    if previous is None:
+        counties = wh.counties
+        plants = wh.plants
+    else:
+        old_counties = previous["counties"].select("state", F.col("county_name").alias("county"), "id")
+        counties = materialize(pl.county_dimension(wh.county_candidates, existing=old_counties), "counties")
+        old_plants = (previous["plants"].join(old_counties.withColumnRenamed("id", "county_id"), "county_id", "left")
+                      .select(F.col("id").alias("plant_id"), F.col("plant_name").alias("name"), "state", "county"))
+        plants = pl.upsert_plants(pl.plant_dimension(wh.county_candidates, counties), old_plants)
+    fixed, new_counties, _ = repairs.backfill_counties_from_atlas(plants, counties, wh.atlas, lookups)
     top = counties.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     added = assign_dense_ids(new_counties, ["state", "county"], start=int(top) + 1)
     all_counties = counties.unionByName(added.select("state", "county", "id"))
@@ -104,17 +120,35 @@ def plant_and_county_tables(wh: Warehouse, lookups: DataFrame) -> dict[str, Data
             "plants": plants}
 
 
-def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
+def warehouse_tables(wh: Warehouse, previous: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The fourteen tables, in load order: lookups, generators, production, fuels, plants."""
     lookups = wh.lookups
     tables = dict(lookup_tables(lookups))
     tables.update(generator_tables(wh, lookups))
     tables["production"] = production_table(wh.facts(), lookups)
     tables.update(fuel_tables(wh, lookups))
-    tables.update(plant_and_county_tables(wh, lookups))
+    tables.update(plant_and_county_tables(wh, lookups, previous))
     return tables
 
 
+def update_warehouse(spark: SparkSession, data_dir: str, previous_dir: str, out_dir: str) -> DataFrame:
+    """Refresh a stored warehouse from the raw tables into a new folder.
+
+    Saved pages only ever grow, and every first-wins rule picks the earliest
+    row, so facts, generators and intervals of the refresh equal an
+    incremental load.  Stored counties keep their ids and spelling and stored
+    plants their names, as the stored tables' keys require.  Running it on
+    unchanged inputs reproduces the previous tables.
+    """
+    previous = store.read_warehouse(spark, previous_dir)
+    wh = Warehouse(spark, data_dir)
+    tables = warehouse_tables(wh, previous)
+    for name in store.TABLES:
+        store.write_table(name, tables[name], out_dir)
+    write_refusals(wh, out_dir)
+    return table_counts(spark, out_dir)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load everything from ``data_dir`` into a new warehouse folder.
 
