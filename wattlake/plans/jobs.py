@@ -266,6 +266,14 @@ def capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: str = DEF
                                            as_of)
 
 
+def fuel_subcategory_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fuel subcategory with its category, both with the ids the warehouse stores."""
+    categories, subcategories = fuel_hierarchy(spark, data_dir)
+    return (subcategories.join(categories.withColumnRenamed("id", "category_id"), "category_id", "left")
+            .select(F.col("id").alias("subcategory_id"), F.col("subcategory_name").alias("subcategory"),
+                    "category_id", F.col("category_name").alias("category")))
+
+
 def balancing_authority_capacity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Active capacity and generator count per balancing authority at a point in time."""
     wh = Warehouse(spark, data_dir)
