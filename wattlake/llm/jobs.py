@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import exact_dedup, line_dedup, mixing
+from wattlake.llm import exact_dedup, line_dedup, mixing, shingle_join
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words that a mix of all sources takes from it."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"))
     return mix.select("doc.doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of shingles and the smallest document it is a near copy of."""
+    return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))

@@ -90,7 +90,7 @@ def mixing_plan(docs: DataFrame, weights: list[int], share: float, most: float)
             "source", "source_size", "target", "whole", "share",
             (F.col("budget") - F.coalesce("words", F.lit(0))).alias("budget"), grown.alias("cuts")), "mix-plan")
 
-    fits = placed(rows, plan).filter((F.col("share") > 0) & (F.col("size") <= F.col("budget")))
+    fits = placed(rows, plan).filter((F.col("share") > 0) & (F.col("size") <= F.col("budget"))).select("source", "size", "place")
     plan = add(plan, _cut(fits, plan, "mix").select(
         F.col("source").alias("_source"), "words",
         F.struct(F.lit(0.0).alias("least"), F.col("budget").alias("fits"), "cut").alias("_cut")))
