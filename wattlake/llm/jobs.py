@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import exact_dedup, line_dedup, mixing, shingle_join
+from wattlake.llm import exact_dedup, language, line_dedup, mixing, shingle_join, suffix_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of shingles and the smallest document it is a near copy of."""
     return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its predicted language, learned from labelled documents that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    found = language.identify(docs, language.learn(docs))
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another, with the first document that has them."""
+    return suffix_dedup.repeated_passages(_table(spark, data_dir, "documents"))
