@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.llm import exact_dedup, language, line_dedup, mixing, shingle_join, suffix_dedup
+from wattlake.llm import sentencepiece_codec as codec
+from wattlake.llm import token_counts as tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +48,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another, with the first document that has them."""
     return suffix_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def _tokenizer(path: str | None) -> bytes:
+    """A SentencePiece model file; by default the one in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document with its number of tokens and words."""
+    return tokens.count_tokens(_table(spark, data_dir, "documents"), _tokenizer(model))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document's token ids, with the digest of the text that they decode to."""
+    file = _tokenizer(model)
+    encoded = codec.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), file)
+    back = codec.decode(encoded.withColumn("tokens", F.col("ids")), file)
+    return back.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", F.sha2("text", 256).alias("decoded_sha256"))

@@ -12,7 +12,8 @@ BLOCK_BYTES = 2 << 20
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(1, 257, dtype=np.uint64)
+_PLAIN = np.arange(1, 257, dtype=np.uint64)
+_LOWER = _PLAIN.copy()
 _LOWER[65:91] += np.uint64(32)
 _powers: dict[int, np.ndarray] = {}
 
@@ -61,17 +62,22 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, first): a 64-bit hash of each word, A-Z in lower case, and the index of each row's first word.
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = _PLAIN) -> np.ndarray:
+    """A 64-bit hash of each byte span, wherever it stands.
 
-    Sums of byte times power are taken once for the block; a word's hash is the
-    difference of two sums, moved back to the word's start.
+    Sums of byte times power are taken once for the block; a span's hash is the
+    difference of two sums, moved back to the span's start.
     """
-    starts, ends, first = word_spans(data, bounds)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER[data] * _power(_BASE, len(data)), out=sums[1:])
+    np.cumsum(fold[data] * _power(_BASE, len(data)), out=sums[1:])
     back = _power(pow(_BASE, -1, 1 << 64), len(data))
-    return mix((sums[ends] - sums[starts]) * back[starts] if len(starts) else np.zeros(0, np.uint64)), first
+    return mix((sums[ends] - sums[starts]) * back[starts]) if len(starts) else np.zeros(0, np.uint64)
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first): a hash of each word, A-Z in lower case, and the index of each row's first word."""
+    starts, ends, first = word_spans(data, bounds)
+    return span_hashes(data, starts, ends, _LOWER), first
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
