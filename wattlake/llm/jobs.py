@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import exact_dedup, language, line_dedup, mixing, shingle_join, suffix_dedup
+from wattlake.llm import exact_dedup, language, line_dedup, mixing, nearest, page_text, shingle_join, suffix_dedup
 from wattlake.llm import sentencepiece_codec as codec
 from wattlake.llm import token_counts as tokens
 
@@ -67,3 +67,14 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = No
     encoded = codec.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), file)
     back = codec.decode(encoded.withColumn("tokens", F.col("ids")), file)
     return back.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, without what its site repeats around it."""
+    return page_text.main_text(_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
