@@ -50,7 +50,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_dedup.repeated_passages(_table(spark, data_dir, "documents"))
 
 
-def _tokenizer(path: str | None) -> bytes:
+def tokenizer_file(path: str | None = None) -> bytes:
     """A SentencePiece model file; by default the one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()
@@ -58,12 +58,12 @@ def _tokenizer(path: str | None) -> bytes:
 
 def token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every document with its number of tokens and words."""
-    return tokens.count_tokens(_table(spark, data_dir, "documents"), _tokenizer(model))
+    return tokens.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file(model))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every document's token ids, with the digest of the text that they decode to."""
-    file = _tokenizer(model)
+    file = tokenizer_file(model)
     encoded = codec.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), file)
     back = codec.decode(encoded.withColumn("tokens", F.col("ids")), file)
     return back.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", F.sha2("text", 256).alias("decoded_sha256"))

@@ -148,8 +148,8 @@ def learn(docs: DataFrame, sample: int = 400, order: int = 3) -> ContextTrees |
     return fit(texts, order) if texts else None
 
 
-def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
-    """(doc_id, lang_pred, score, bits_per_byte) for every row of ``docs(doc_id, text)``.
+def identify(docs: DataFrame, trees: ContextTrees | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """(lang_pred, score, bits_per_byte) for every row of ``docs(text, ...)``, behind the columns to ``keep``.
 
     The language whose tree codes the whole text in the fewest bits wins; ties
     go to the first in alphabetical order.  ``score`` is its probability when
@@ -170,9 +170,11 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
                 score[here] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
                 rate[here] = bits.min(axis=1) / np.maximum(np.diff(bounds), 1)
             names = np.array([*(model.languages if model else ()), "und"], object)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(names[np.where(letters, best, -1)], pa.string()),
-                                   pa.array(np.where(letters, score, 0.0)), pa.array(rate)], ["doc_id", "lang_pred", "score", "bits_per_byte"])
+            yield pa.record_batch([*batch.columns[:len(keep)], pa.array(names[np.where(letters, best, -1)], pa.string()),
+                                   pa.array(np.where(letters, score, 0.0)), pa.array(rate)], [*keep, "lang_pred", "score", "bits_per_byte"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", letters).mapInArrow(
-        read, "doc_id long, lang_pred string, score double, bits_per_byte double")
+    kept = docs.select(*keep)
+    kinds = "".join(f"`{c}` {t}, " for c, t in kept.dtypes)
+    work = [] if "text" in keep else ["text"]
+    return docs.select(*keep, *work, letters).mapInArrow(read, kinds + "lang_pred string, score double, bits_per_byte double")

@@ -57,7 +57,7 @@ def scan(query: np.ndarray, vectors: np.ndarray, norms: np.ndarray, least: float
     return left
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 1000, probe_share: float = 0.5) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 1000, probe_share: float = 0.75) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest inner products of each query, ties to smaller ids.
 
     Both tables have (vec_id, embedding); a query never finds its own id.
@@ -83,11 +83,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     rotation = np.linalg.qr(np.random.default_rng(11).standard_normal((dims, dims)))[0]
     shared = vectors.sparkSession.sparkContext.broadcast((centres, rotation))
 
-    def assign(name: str, lists: int, shift: float):
+    def assign(name: str, lists: int):
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres = shared.value[0]
             for batch in batches:
-                fit = _matrix(batch.column("embedding"), dims) @ centres.T - shift * (centres ** 2).sum(axis=1)
+                fit = _matrix(batch.column("embedding"), dims) @ centres.T - (centres ** 2).sum(axis=1) / 2
                 best = np.argpartition(-fit, lists - 1, axis=1)[:, :lists] if len(batch) else np.zeros((0, lists), np.int64)
                 rows = pa.array(np.repeat(np.arange(len(batch)), lists))
                 yield pa.record_batch([batch.column(name).take(rows), batch.column("embedding").take(rows), best.ravel().astype(np.int32)], [name, "embedding", "list"])
@@ -121,8 +121,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
 
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     members = (good.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") <= k + 1).drop("_copy")
-               .mapInArrow(assign("vec_id", 1, 0.5), "vec_id long, embedding array<float>, list int"))
-    probing = asked.mapInArrow(assign("query_id", probes, 0.0), "query_id long, embedding array<float>, list int")
+               .mapInArrow(assign("vec_id", 1), "vec_id long, embedding array<float>, list int"))
+    probing = asked.mapInArrow(assign("query_id", probes), "query_id long, embedding array<float>, list int")
     cut = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
     blocks = F.broadcast(cut(members, "parts").join(cut(probing, "turns"), "list"))
     deal = lambda df, own, other, key: (df.join(blocks, "list").withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
