@@ -14,9 +14,11 @@ from wattlake.llm.words import mix, shingle_sets
 from wattlake.session import materialize
 
 #: Longest extension of a prefix: so many shared tokens can be asked for.
-MOST_MATCHES = 4
+MOST_MATCHES = 16
 #: Cost of checking a candidate, in postings read.
 CHECK_COST = 4.0
+#: Up to so many candidates (about 40 bytes each) are sent to all texts; beyond, texts are shuffled to them.
+BROADCAST_ROWS = 500_000
 #: Postings that one task sorts at once.
 BUCKET_POSTINGS = 500_000
 
@@ -116,7 +118,7 @@ def shared_postings(docs: DataFrame, weights: np.ndarray, buckets: int, words: i
                 seen.add(node)
                 first, matches, early = prefix(found, shared.value, percent)
                 late = np.arange(len(first)) >= early
-                tokens.append(first & ~np.uint64(7) | np.uint64(matches - 1) | late.astype(np.uint64) << np.uint64(2))
+                tokens.append(first & ~np.uint64(31) | np.uint64(matches - 1) | late.astype(np.uint64) << np.uint64(4))
                 nodes.append(np.full(len(first), node))
                 held += len(first)
                 if held > 4 * BUCKET_POSTINGS:
@@ -128,15 +130,15 @@ def shared_postings(docs: DataFrame, weights: np.ndarray, buckets: int, words: i
     def match(table: pa.Table) -> pa.Table:
         token = np.frombuffer(b"".join(x.as_py() for x in table.column("tokens")), np.uint64)
         node = np.frombuffer(b"".join(x.as_py() for x in table.column("nodes")), np.int64)
-        order = np.lexsort((node, token & ~np.uint64(7)))
-        flags, token, node = token[order] & np.uint64(7), (token[order] & ~np.uint64(7)).view(np.int64), node[order]
+        order = np.lexsort((node, token & ~np.uint64(31)))
+        flags, token, node = token[order] & np.uint64(31), (token[order] & ~np.uint64(31)).view(np.int64), node[order]
         new = np.ones(len(token), bool)
         new[1:] = (token[1:] != token[:-1]) | (node[1:] != node[:-1])
         token, node, flags = token[new], node[new], flags[new]
         start = np.flatnonzero(np.diff(token, prepend=token[:1] - 1))
         count = np.diff(start, append=len(token))
         sets = np.repeat(count, count)
-        found = pa.table([token, node, (flags & np.uint64(3)).astype(np.int32) + 1, flags < 4, sets], ["token", "node", "matches", "early", "sets"])
+        found = pa.table([token, node, (flags & np.uint64(15)).astype(np.int32) + 1, flags < 16, sets], ["token", "node", "matches", "early", "sets"])
         return found.filter(pa.array(sets > 1))
 
     packed = docs.select("text").mapInArrow(read, "bucket long, tokens binary, nodes binary")
@@ -191,7 +193,8 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(batch.column("text"), words))
+            node = batch.column("node").to_pylist()
+            found = [(row, tokens) for row, tokens in shingle_sets(batch.column("text"), words) if _node(tokens) == node[row]]
             rows = pa.array([r for r, _ in found], pa.int64())
             ends = np.cumsum([0, *(len(t) for _, t in found)]).astype(np.int32)
             flat = np.concatenate([t for _, t in found]).view(np.int64) if found else np.zeros(0, np.int64)
@@ -233,9 +236,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, counters
     postings = materialize(shared_postings(docs, weights, total * (105 - percent) // 100 // BUCKET_POSTINGS + 8, words, percent), "postings")
 
     leads = leaders(postings)
-    wanted = candidates(postings).join(leads, "node", "left").join(nodes.select("node", "doc_id"), "node")
-    sets = materialize(_sets(docs, wanted, words), "shingle-sets").dropDuplicates(["node"])
-    links = materialize(_linked(sets.filter("leader is not null").select(F.col("node").alias("a"), F.col("leader").alias("b"), "tokens"), sets, percent), "links")
+    heads = leads.select(F.col("leader").alias("node")).distinct().withColumn("leads", F.lit(True))
+    wanted = materialize(candidates(postings).join(leads, "node", "left").join(heads, "node", "left")
+                         .join(nodes.select("node", "doc_id"), "node"), "shingle-wanted")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    sets = materialize(_sets(docs, wanted, words), "shingle-sets")
+    led = sets.filter("leader is not null").select(F.col("node").alias("a"), F.col("leader").alias("b"), "tokens")
+    links = materialize(_linked(led, sets.filter("leads"), percent), "links")
     labels = connected_components(links)
 
     across = pairs_across(postings, labels, nodes.select("node", "n"), percent)
