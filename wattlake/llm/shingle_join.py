@@ -90,7 +90,7 @@ def prefix(tokens: np.ndarray, weights: np.ndarray, percent: int) -> tuple[np.nd
 
 
 def shared_postings(docs: DataFrame, weights: np.ndarray, buckets: int, words: int, percent: int) -> DataFrame:
-    """(token, node, matches, early, sets): prefix shingles that several sets have, and how many have them.
+    """(token, node, matches, early, sets, least): prefix shingles of several sets, how many have them and ask for at least.
 
     Postings travel packed, by ranges of the shingle hash.  Within a task equal
     sets are sent once, so copies of one text never pile up under its shingles.
@@ -138,31 +138,32 @@ def shared_postings(docs: DataFrame, weights: np.ndarray, buckets: int, words: i
         start = np.flatnonzero(np.diff(token, prepend=token[:1] - 1))
         count = np.diff(start, append=len(token))
         sets = np.repeat(count, count)
-        found = pa.table([token, node, (flags & np.uint64(15)).astype(np.int32) + 1, flags < 16, sets], ["token", "node", "matches", "early", "sets"])
+        matches = (flags & np.uint64(15)).astype(np.int32) + 1
+        least = np.repeat(np.minimum.reduceat(matches, start), count)
+        found = pa.table([token, node, matches, flags < 16, sets, least], ["token", "node", "matches", "early", "sets", "least"])
         return found.filter(pa.array(sets > 1))
 
     packed = docs.select("text").mapInArrow(read, "bucket long, tokens binary, nodes binary")
-    return packed.groupBy("bucket").applyInArrow(match, "token long, node long, matches int, early boolean, sets long")
+    return packed.groupBy("bucket").applyInArrow(match, "token long, node long, matches int, early boolean, sets long, least int")
 
 
-def leaders(postings: DataFrame) -> DataFrame:
-    """(node, leader): the most central of the sets that a set shares prefix shingles with.
+def candidates(postings: DataFrame) -> DataFrame:
+    """The postings of sets that share enough prefix shingles with others to have a partner at all, with a ``score``.
 
-    A set is central when many other sets have its shingles; in a family of
+    A set scores high when many other sets have its shingles; in a family of
     edited copies that is the text they were made from.
     """
-    scored = postings.join(postings.groupBy("node").agg(F.sum("sets").alias("score")), "node")
-    tops = scored.groupBy("token").agg(F.max(F.struct("score", "node")).alias("top"))
-    return (scored.select("token", "node").join(tops, "token").filter("node <> top.node")
-            .groupBy("node", "top").agg(F.count(F.lit(1)).alias("common"))
-            .groupBy("node").agg(F.max_by("top", F.struct("common", "top"))["node"].alias("leader")))
+    able = (postings.groupBy("node").agg(F.count(F.lit(1)).alias("_common"), F.min("least").alias("_least"), F.sum("sets").alias("score"))
+            .filter("_common >= _least").select("node", "score"))
+    return postings.select("token", "node", "matches", "early").join(able, "node")
 
 
-def candidates(postings: DataFrame) -> DataFrame:
-    """(node) of the sets that share enough prefix shingles with others to have a partner at all."""
-    asked = postings.groupBy("token").agg(F.min("matches").alias("least"))
-    return (postings.join(asked, "token").groupBy("node").agg(F.count(F.lit(1)).alias("common"), F.min("least").alias("least"))
-            .filter("common >= least").select("node"))
+def leaders(postings: DataFrame) -> DataFrame:
+    """(node, leader): the set with the best score among those that share most prefix shingles with a set."""
+    tops = postings.groupBy("token").agg(F.max(F.struct("score", "node")).alias("top"))
+    return (postings.select("token", "node").join(tops, "token").filter("node <> top.node")
+            .groupBy("node", "top").agg(F.count(F.lit(1)).alias("common"))
+            .groupBy("node").agg(F.max_by("top", F.struct("common", "top"))["node"].alias("leader")))
 
 
 def pairs_across(postings: DataFrame, labels: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -234,10 +235,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, counters
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "shingle-nodes")
     total = nodes.agg(F.sum("n")).first()[0] or 0
     postings = materialize(shared_postings(docs, weights, total * (105 - percent) // 100 // BUCKET_POSTINGS + 8, words, percent), "postings")
+    postings = materialize(candidates(postings), "postings")
 
     leads = leaders(postings)
     heads = leads.select(F.col("leader").alias("node")).distinct().withColumn("leads", F.lit(True))
-    wanted = materialize(candidates(postings).join(leads, "node", "left").join(heads, "node", "left")
+    wanted = materialize(postings.select("node").distinct().join(leads, "node", "left").join(heads, "node", "left")
                          .join(nodes.select("node", "doc_id"), "node"), "shingle-wanted")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
@@ -247,7 +249,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, counters
     labels = connected_components(links)
 
     across = pairs_across(postings, labels, nodes.select("node", "n"), percent)
-    more = _linked(across.join(sets.select(F.col("node").alias("a"), "tokens"), "a"), sets, percent)
+    more = materialize(_linked(across.join(sets.select(F.col("node").alias("a"), "tokens"), "a"), sets, percent), "links")
     labels = connected_components(links.union(more))
 
     home = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
