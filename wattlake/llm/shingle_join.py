@@ -15,6 +15,8 @@ from wattlake.session import materialize
 
 #: Longest extension of a prefix: so many shared tokens can be asked for.
 MOST_MATCHES = 16
+#: Counters that estimate how common a shingle is: 16 or more per document, as far as this goes.
+MOST_COUNTERS = 1 << 22
 #: Cost of checking a candidate, in postings read.
 CHECK_COST = 4.0
 #: Up to so many candidates (about 40 bytes each) are sent to all texts; beyond, texts are shuffled to them.
@@ -49,8 +51,8 @@ def shingle_prints(docs: DataFrame, words: int, counters: int) -> DataFrame:
 def shingle_weights(prints: DataFrame, counters: int) -> np.ndarray:
     """One byte per counter: the binary logarithm of how many documents' shingles fall on it.
 
-    Counters of all tasks are added up in rounds of 32, so no task holds more
-    than 32 of them; what reaches the driver has ``counters`` bytes.
+    Counters of all tasks are added up in rounds of 8, so no task holds more
+    than 8 of them; what reaches the driver has ``counters`` bytes.
     """
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(counters, np.uint64)
@@ -62,8 +64,8 @@ def shingle_weights(prints: DataFrame, counters: int) -> np.ndarray:
     parts = prints.filter("counts is not null").select(F.spark_partition_id().cast("long").alias("part"), "counts")
     width = prints.rdd.getNumPartitions()
     while width:
-        width //= 32
-        parts = materialize(parts.withColumn("part", F.expr("part div 32")).groupBy("part").applyInArrow(add, "part long, counts binary"), "shingle-counts")
+        width //= 8
+        parts = materialize(parts.withColumn("part", F.expr("part div 8")).groupBy("part").applyInArrow(add, "part long, counts binary"), "shingle-counts")
     found = parts.select("counts").collect()
     total = sum((np.frombuffer(r.counts, np.uint32).astype(np.float64) for r in found), np.zeros(counters))
     return np.log2(total + 1).astype(np.uint8)
@@ -213,7 +215,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * F.col("_both") >= percent * (F.size("tokens") + F.size("_other") - F.col("_both"))).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, counters: int = 1 << 20) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs(doc_id, text)``.
 
     Two documents link when their sets of ``words``-word shingles have a
@@ -228,6 +230,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, counters
     those that share enough prefix shingles are all checked, so no link
     between components is missed.
     """
+    counters = min(MOST_COUNTERS, 1 << (16 * docs.count()).bit_length())
     prints = materialize(shingle_prints(docs, words, counters), "shingle-prints")
     weights = shingle_weights(prints, counters)
     prints = prints.filter("counts is null").drop("counts")
