@@ -11,6 +11,8 @@ from sentencepiece import sentencepiece_model_pb2
 from wattlake.llm.words import span_hashes, text_blocks
 
 MARK = "▁"
+#: Texts whose distinct words are held at once.
+BATCH_ROWS = 4096
 #: Sets the first word of a text apart from the same letters elsewhere.
 _FIRST = np.uint64(0x5851F42D4C957F2D)
 #: Model and piece types of the file format.
@@ -119,6 +121,13 @@ class Pieces:
             yield [i for part in reversed(parts) for i in self.spell(part)]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH_ROWS``."""
+    for batch in batches:
+        for i in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(i, BATCH_ROWS)
+
+
 def distinct_words(column: pa.Array) -> tuple[list[str], np.ndarray, list[tuple[int, np.ndarray]]]:
     """(words, which, blocks) of a text column: distinct marked words in order, and each text as words.
 
@@ -145,13 +154,14 @@ def distinct_words(column: pa.Array) -> tuple[list[str], np.ndarray, list[tuple[
         for name, a, b, top in zip(new.tolist(), starts[spots].tolist(), ends[spots].tolist(), head[spots].tolist()):
             if name not in found:
                 found[name] = b" " + whole[a:b] if top else whole[a:b]
-        parts.append((new, which))
+        parts.append((new, which.astype(np.int32)))
         blocks.append((row, at + np.searchsorted(starts, bounds)))
         at += len(starts)
     words = [(word.decode().replace(MARK, " "), name) for name, word in found.items()]
+    found.clear()
     words.sort()
     names = np.array([name for _, name in words], np.uint64)
-    by_name = np.argsort(names)
+    by_name = np.argsort(names).astype(np.int32)
     names = names[by_name]
     places = [by_name[np.searchsorted(names, new)][which] for new, which in parts]
-    return [word for word, _ in words], np.concatenate([np.zeros(0, np.int64), *places]), blocks
+    return [word for word, _ in words], np.concatenate([np.zeros(0, np.int32), *places]), blocks

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattlake.llm.pieces import Pieces, distinct_words
+from wattlake.llm.pieces import Pieces, distinct_words, small_batches
 
 
 def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -36,7 +36,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value["model"])
         pieces.pairs = shared.value.setdefault("pairs", pieces.pairs)  # the worker's next tasks go on with them
-        for batch in batches:
+        for batch in small_batches(batches):
             words, which, blocks = distinct_words(batch.column("text"))
             lengths, flat = np.zeros(len(words), np.int64), []
             for i, ids in enumerate(pieces.split(words)):
