@@ -17,6 +17,8 @@ from wattlake.session import materialize
 MOST_MATCHES = 16
 #: Counters that estimate how common a shingle is: 16 or more per document, as far as this goes.
 MOST_COUNTERS = 1 << 22
+#: Counters that travel in one row.
+CHUNK = 1 << 18
 #: Cost of checking a candidate, in postings read.
 CHECK_COST = 4.0
 #: Up to so many candidates (about 40 bytes each) are sent to all texts; beyond, texts are shuffled to them.
@@ -31,7 +33,7 @@ def _node(tokens: np.ndarray) -> int:
 
 
 def shingle_prints(docs: DataFrame, words: int, counters: int) -> DataFrame:
-    """(doc_id, n_shingles, node) per document, then (part, counts) per task: how often shingles fall on each counter."""
+    """(doc_id, n_shingles, node) per document, then (chunk, counts) per task: how often shingles fall on each counter."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.uint32)
         for batch in batches:
@@ -39,13 +41,14 @@ def shingle_prints(docs: DataFrame, words: int, counters: int) -> DataFrame:
             for row, tokens in shingle_sets(batch.column("text"), words):
                 sizes[row], nodes[row] = len(tokens), _node(tokens)
                 np.add.at(counts, (tokens & np.uint64(counters - 1)).astype(np.int64), 1)
-            none = pa.nulls(len(batch), pa.binary())
-            yield pa.record_batch([batch.column("doc_id"), sizes, pa.array(nodes, mask=sizes == 0), none], ["doc_id", "n_shingles", "node", "counts"])
-        if counts.any():
-            yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([counts.tobytes()])],
-                                  ["doc_id", "n_shingles", "node", "counts"])
+            yield pa.record_batch([batch.column("doc_id"), sizes, pa.array(nodes, mask=sizes == 0), pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], names)
+        for i in range(0, counters if counts.any() else 0, CHUNK):
+            none = pa.nulls(1, pa.int64())
+            yield pa.record_batch([none, none, none, pa.array([i // CHUNK], pa.int32()), pa.array([counts[i:i + CHUNK].tobytes()])], names)
+
+    names = ["doc_id", "n_shingles", "node", "chunk", "counts"]
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, counts binary")
+        read, "doc_id long, n_shingles long, node long, chunk int, counts binary")
 
 
 def shingle_weights(prints: DataFrame, counters: int) -> np.ndarray:
@@ -55,20 +58,21 @@ def shingle_weights(prints: DataFrame, counters: int) -> np.ndarray:
     than 8 of them; what reaches the driver has ``counters`` bytes.
     """
     def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(counters, np.uint64)
-        for x in table.column("counts"):
-            total += np.frombuffer(x.as_py(), np.uint32)
+        total = sum(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) for x in table.column("counts"))
         out = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32).tobytes()
-        return pa.table([table.column("part")[:1], pa.array([out])], ["part", "counts"])
+        return pa.table([table.column("part")[:1], table.column("chunk")[:1], pa.array([out])], ["part", "chunk", "counts"])
 
-    parts = prints.filter("counts is not null").select(F.spark_partition_id().cast("long").alias("part"), "counts")
+    parts = prints.filter("counts is not null").select(F.spark_partition_id().cast("long").alias("part"), "chunk", "counts")
     width = prints.rdd.getNumPartitions()
     while width:
         width //= 8
-        parts = materialize(parts.withColumn("part", F.expr("part div 8")).groupBy("part").applyInArrow(add, "part long, counts binary"), "shingle-counts")
-    found = parts.select("counts").collect()
-    total = sum((np.frombuffer(r.counts, np.uint32).astype(np.float64) for r in found), np.zeros(counters))
-    return np.log2(total + 1).astype(np.uint8)
+        parts = materialize(parts.withColumn("part", F.expr("part div 8")).groupBy("part", "chunk")
+                            .applyInArrow(add, "part long, chunk int, counts binary"), "shingle-counts")
+    weights = np.zeros(counters, np.uint8)
+    for row in parts.select("chunk", "counts").collect():
+        counts = np.frombuffer(row.counts, np.uint32)
+        weights[row.chunk * CHUNK:row.chunk * CHUNK + len(counts)] = np.log2(counts.astype(np.float64) + 1)
+    return weights
 
 
 def prefix(tokens: np.ndarray, weights: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
@@ -233,7 +237,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     counters = min(MOST_COUNTERS, 1 << (16 * docs.count()).bit_length())
     prints = materialize(shingle_prints(docs, words, counters), "shingle-prints")
     weights = shingle_weights(prints, counters)
-    prints = prints.filter("counts is null").drop("counts")
+    prints = prints.filter("counts is null").drop("chunk", "counts")
     nodes = materialize(prints.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "shingle-nodes")
     total = nodes.agg(F.sum("n")).first()[0] or 0
