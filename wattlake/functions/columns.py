@@ -19,9 +19,9 @@ GENERATION = DecimalType(14, 2)   # megawatt-hours, 12 integer digits
 COORDINATE = DecimalType(9, 6)    # degrees, 3 integer digits
 
 # A month as the API writes it: four-digit year, dash, month 01-12.
-MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A whole number written in decimal digits, optionally signed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Collation used wherever names are "the same ignoring case and accents".
 NAME_COLLATION = "UNICODE_CI_AI"

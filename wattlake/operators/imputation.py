@@ -17,7 +17,8 @@ from pyspark.sql.types import DecimalType
 from wattlake.operators.repairs import GROSS_CEILING
 
 UNIT = "megawatthours"
-MIN_SUPPORT = 5
+#: Facts that the next wider level counts for when ratios are blended.
+SUPPORT = 5
 
 
 def _ceiling():
@@ -51,27 +52,35 @@ def learn_gross_ratios(train: DataFrame, accuracy: int = 10000) -> dict[str, Dat
     }
 
 
-def estimate_gross(targets: DataFrame, ratios: dict[str, DataFrame], min_support: int = MIN_SUPPORT) -> DataFrame:
+def estimate_gross(targets: DataFrame, ratios: dict[str, DataFrame], support: int = SUPPORT) -> DataFrame:
     """Add ``estimated_gross``, ``ratio`` and ``method`` to the target facts.
 
     The ratio tables are bounded by the number of fuels times four quarters,
-    so they are broadcast; the overall ratio is a single value.
+    so they are broadcast; the overall ratio is a single value.  A narrow
+    level's ratio is blended with the wider one's, which counts like ``support``
+    facts, so one more fact moves an estimate only a little.  ``method`` names
+    the narrowest level with facts, or ``out_of_range`` where the estimate does
+    not fit the column.
     """
-    fs = ratios["fuel_season"].filter(F.col("n") >= min_support).select(
-        "fuel", "quarter", F.col("ratio").alias("_r_fs"))
-    fu = ratios["fuel"].filter(F.col("n") >= min_support).select("fuel", F.col("ratio").alias("_r_f"))
+    fs = ratios["fuel_season"].select("fuel", "quarter", F.col("ratio").alias("_r_fs"), F.col("n").alias("_n_fs"))
+    fu = ratios["fuel"].select("fuel", F.col("ratio").alias("_r_f"), F.col("n").alias("_n_f"))
     overall = ratios["overall"].first()
-    overall_ratio = None if overall is None else overall["ratio"]
+    overall_ratio = F.lit(None if overall is None else overall["ratio"]).cast("double")
     joined = (targets.withColumn("quarter", F.quarter("month"))
               .join(F.broadcast(fs), ["fuel", "quarter"], "left")
               .join(F.broadcast(fu), "fuel", "left"))
-    ratio = F.coalesce("_r_fs", "_r_f", F.lit(overall_ratio).cast("double"))
-    method = (F.when(F.col("_r_fs").isNotNull(), "fuel_season").when(F.col("_r_f").isNotNull(), "fuel")
-              .when(F.lit(overall_ratio).isNotNull(), "overall"))
-    estimate = (F.col("net_generation").cast("double") * ratio).cast(DecimalType(14, 2))
+
+    def blend(own: str, n: str, wider: F.Column) -> F.Column:
+        return F.when(F.col(own).isNull(), wider).otherwise((F.col(n) * F.col(own) + support * wider) / (F.col(n) + support))
+
+    ratio = blend("_r_fs", "_n_fs", blend("_r_f", "_n_f", overall_ratio))
+    estimate = (F.col("net_generation").cast("double") * ratio).try_cast(DecimalType(14, 2))
+    method = (F.when(estimate.isNull() & ratio.isNotNull() & F.col("net_generation").isNotNull(), "out_of_range")
+              .when(F.col("_r_fs").isNotNull(), "fuel_season").when(F.col("_r_f").isNotNull(), "fuel")
+              .when(overall_ratio.isNotNull(), "overall"))
     return (joined.withColumn("ratio", ratio).withColumn("method", method)
             .withColumn("estimated_gross", estimate)
-            .drop("_r_fs", "_r_f", "quarter"))
+            .drop("_r_fs", "_n_fs", "_r_f", "_n_f", "quarter"))
 
 
 def gross_generation_imputation(facts: DataFrame) -> DataFrame:

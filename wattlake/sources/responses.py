@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DecimalType
 
 from wattlake.functions.columns import INTEGER_TEXT
 
@@ -19,9 +19,9 @@ PAGE_CLASSES = ("ok", "error", "empty", "malformed", "truncated")
 
 
 def announced_total(total_col="total"):
-    """The announced row count as a long, NULL unless the text is an integer."""
+    """The announced row count, NULL unless the text is an integer of at most 38 digits."""
     c = F.col(total_col) if isinstance(total_col, str) else total_col
-    return F.when(c.rlike(INTEGER_TEXT), c.try_cast(LongType()))
+    return F.when(c.rlike(INTEGER_TEXT), c.try_cast(DecimalType(38, 0)))
 
 
 def usable_condition() -> F.Column:
@@ -94,5 +94,5 @@ def request_truncation(responses: DataFrame, gen_reports: DataFrame,
                         F.max(total).alias("announced"),
                         F.sum(F.coalesce("saved_rows", F.lit(0))).cast("bigint").alias("saved")))
     return (per_request.filter(F.col("all_ok") & (F.col("announced") > F.col("saved")))
-            .select("request_id", "feed", "plant_id", "announced", "saved",
-                    (F.col("announced") - F.col("saved")).alias("missing")))
+            .select("request_id", "feed", "plant_id", F.col("announced").try_cast("bigint").alias("announced"), "saved",
+                    (F.col("announced") - F.col("saved")).try_cast("bigint").alias("missing")))
