@@ -12,7 +12,9 @@ from wattlake.llm.words import span_hashes, text_blocks
 
 MARK = "▁"
 #: Texts whose distinct words are held at once.
-BATCH_ROWS = 4096
+BATCH_ROWS = 2048
+#: Pairs of pieces remembered at once, at about 250 bytes each; beyond, they are found anew.
+MOST_PAIRS = 1 << 18
 #: Sets the first word of a text apart from the same letters elsewhere.
 _FIRST = np.uint64(0x5851F42D4C957F2D)
 #: Model and piece types of the file format.
@@ -61,6 +63,8 @@ class Pieces:
         """Whether BPE leaves these two pieces as they are when they stand side by side."""
         known = self.pairs.get((before, piece))
         if known is None:
+            if len(self.pairs) >= MOST_PAIRS:
+                self.pairs.clear()
             known = self.pairs[before, piece] = self.join(before + piece) == ([before, piece] if before else [piece])
         return known
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from wattlake.llm.pieces import Pieces, distinct_words, small_batches
 
+#: Rows decoded at once.
+DECODE_ROWS = 500
+
 
 def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The slices ``flat[start:start + length]``, one after the other."""
@@ -66,15 +69,13 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         spelled = Pieces(shared.value).spelled
         lengths, flat = np.array([len(s) for s in spelled]), np.frombuffer(b"".join(spelled), np.uint8)
         starts = np.cumsum(lengths) - lengths
-        for batch in batches:
-            texts = []
-            for i in range(0, len(batch), 500):
-                ids = batch.column("ids").slice(i, 500)
-                values = ids.flatten().to_numpy()
-                sizes = np.array([0 if n is None else n for n in ids.value_lengths().to_pylist()])
-                ends = np.concatenate([[0], np.cumsum(lengths[values])])[np.cumsum([0, *sizes])]
-                data = _gather(flat, starts[values], lengths[values]).tobytes()
-                texts += [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            yield pa.record_batch([*(batch.column(c) for c in names), pa.array(texts, pa.string())], [*names, "text"])
+        for batch in (b.slice(i, DECODE_ROWS) for b in batches for i in range(0, len(b), DECODE_ROWS)):
+            ids = batch.column("ids")
+            values = ids.flatten().to_numpy()
+            sizes = np.array([0 if n is None else n for n in ids.value_lengths().to_pylist()])
+            ends = np.concatenate([[0], np.cumsum(lengths[values])])[np.cumsum([0, *sizes])]
+            data = _gather(flat, starts[values], lengths[values]).tobytes()
+            texts = pa.array([data[a + 1:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+            yield pa.record_batch([*(batch.column(c) for c in names), texts], [*names, "text"])
 
     return encoded.select(*names, "ids").mapInArrow(read, _types(rest) + "text string")
