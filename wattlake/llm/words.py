@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once, in bytes; a longer document is handled on its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
