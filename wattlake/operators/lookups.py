@@ -128,18 +128,18 @@ def categorize_fuels(taxonomy_rows: DataFrame, lookups: DataFrame) -> DataFrame:
 def fuel_hierarchy(taxonomy_rows: DataFrame, lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Category and subcategory tables with ids in order of first appearance.
 
-    Returns ``(fuel_categories, fuel_subcategories)`` as
+    Every row of a known fuel counts, also one that a later row of the same
+    fuel replaces.  A subcategory belongs to the category of the first row
+    naming it.  Returns ``(fuel_categories, fuel_subcategories)`` as
     (id, category_name) and (id, subcategory_name, category_id).
     """
     fuels = dimension(lookups, "fuel").select(F.col("code").alias("symbol"))
     rows = taxonomy_rows.join(fuels, "symbol", "left_semi")
-    labels = categorize_fuels(taxonomy_rows, lookups)
-    subcats = (labels.filter(F.col("subcategory").isNotNull())
-               .select("subcategory", "category").distinct())
-    first_seen_sub = (rows.groupBy("subcategory").agg(F.min("seq").alias("first_seq")))
-    subcats = subcats.join(first_seen_sub, "subcategory")
-    categories = (subcats.filter(F.col("category").isNotNull())
-                  .groupBy("category").agg(F.min("first_seq").alias("first_seq")))
+    subcats = (rows.filter(F.col("subcategory").isNotNull())
+               .groupBy("subcategory").agg(F.min(F.struct("seq", "category")).alias("_r"))
+               .select("subcategory", F.col("_r.category").alias("category"), F.col("_r.seq").alias("first_seq")))
+    categories = (rows.filter(F.col("category").isNotNull())
+                  .groupBy("category").agg(F.min("seq").alias("first_seq")))
     cat_w = Window.orderBy("first_seq", "category")
     categories = categories.select(F.row_number().over(cat_w).cast("bigint").alias("id"),
                                    F.col("category").alias("category_name"))

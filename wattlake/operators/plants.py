@@ -46,16 +46,17 @@ def production_only_plants(gen_rows: DataFrame, prod_rows: DataFrame, lookups: D
 
     Qualifying production rows are not ``ALL``, have a valid month and a known
     fuel.  The state comes from the earliest such row; the name from the
-    production plant list.  Columns: plant_id, name, state, county, and the
+    production plant list.  The feed is reduced to one row per plant before it
+    meets the generator plants.  Columns: plant_id, name, state, county, and the
     ordering columns of that earliest row.
     """
     known = codes(lookups, "fuel", "_known")
     rows = (prod_rows.filter(F.col("month").isNotNull() & ~F.col("fuel").eqNullSafe(TOTAL_FUEL))
             .join(known, prod_rows["fuel"] == known["code"], "left_semi")
-            .join(gen_rows.select("plant_id").distinct(), "plant_id", "left_anti")
             .withColumnRenamed("month", "period"))
     firsts = (rows.groupBy("plant_id").agg(first_row(ORDER, ["state"]))
-              .select("plant_id", *unpack("_row", ["state", *ORDER])))
+              .select("plant_id", *unpack("_row", ["state", *ORDER]))
+              .join(gen_rows.select("plant_id").distinct(), "plant_id", "left_anti"))
     return (firsts.join(plant_names.withColumnRenamed("plant_name", "name"), "plant_id", "left")
             .select("plant_id", "name", "state", F.lit(UNKNOWN_COUNTY).alias("county"), *ORDER))
 

@@ -101,22 +101,36 @@ def state_subcategory_generation(facts: DataFrame, plants: DataFrame, labels: Da
             .groupBy("state", "subcategory").agg(F.sum("net").cast(NET).alias("net")))
 
 
+def _distinct_titles(names: list[str]) -> list[str]:
+    """Column names that stay apart when case is ignored."""
+    taken, titles = {"state"}, []
+    for name in names:
+        title, n = name, 1
+        while title.lower() in taken:
+            n += 1
+            title = f"{name} ({n})"
+        taken.add(title.lower())
+        titles.append(title)
+    return titles
+
+
 def state_fuel_pivot(facts: DataFrame, plants: DataFrame, labels: DataFrame,
                      year: int = DEFAULT_YEAR) -> DataFrame:
     """One row per state, one column per non-storage subcategory of the fuel list.
 
     Columns are the trimmed subcategory names in name order, including
-    subcategories no fact uses; empty cells are 0.  Only the column names
-    (bounded by the fuel taxonomy) are collected to the driver.
+    subcategories no fact uses; empty cells are 0.  Of names that differ only
+    in case, the second and later ones get a number: ``Gas``, ``gas (2)``.
+    Only the column names (bounded by the fuel taxonomy) are collected to the
+    driver.
     """
     names = sorted({r["n"] for r in _without_storage(labels)
                     .select(F.trim("subcategory").alias("n")).distinct().collect()})
     sums = (state_subcategory_generation(facts, plants, labels, year)
             .withColumn("subcategory", F.trim("subcategory")))
-    wide = sums.groupBy("state").pivot("subcategory", names).agg(F.sum("net"))
-    return (wide.select("state", *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast(NET).alias(n)
-                                   for n in names])
-            .orderBy("state"))
+    cells = [F.coalesce(F.sum(F.when(F.col("subcategory") == n, F.col("net"))), F.lit(0)).cast(NET).alias(title)
+             for n, title in zip(names, _distinct_titles(names))]
+    return (sums.groupBy("state").agg(*cells) if cells else sums.select("state").distinct()).orderBy("state")
 
 
 def county_generation(facts: DataFrame, plants: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -176,8 +190,8 @@ def top_plants_by_capacity(active: DataFrame, inventory: DataFrame, entities: Da
     per = (gens.groupBy("plant_id", "subcategory")
            .agg(F.sum("nameplate_mw").cast(CAP).alias("capacity"),
                 F.min("entity_name").alias("entity_name")))
-    totals = per.groupBy("plant_id").agg(F.sum("capacity").cast(DecimalType(26, 2)).alias("plant_total"))
-    return (per.join(totals, "plant_id").join(plants, "plant_id", "left")
+    total = F.sum("capacity").over(Window.partitionBy("plant_id")).cast(DecimalType(26, 2))
+    return (per.withColumn("plant_total", total).join(plants, "plant_id", "left")
             .select("plant_id", "name", "subcategory", "entity_name", "state", "county",
                     "capacity", "plant_total")
             .orderBy(F.col("plant_total").desc_nulls_last(), "plant_id", "subcategory")
