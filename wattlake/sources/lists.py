@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import COORDINATE, long_from_text, measure
@@ -28,6 +28,18 @@ def read_lookup_facets(facets: DataFrame, plant_facets: DataFrame) -> DataFrame:
     return lookups.select(*cols).unionByName(plants.select(*cols))
 
 
+def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one CSV file with a header, as text, with ``row_num`` in file order.
+
+    Column names are put in lower case, so the result goes straight into
+    :func:`read_plant_atlas` or :func:`read_fuel_taxonomy`.  Quoted fields may
+    hold line breaks; the file is therefore read by one task, which suits
+    these hand-made and exported lists but not the feeds.
+    """
+    rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    return rows.toDF(*(c.strip().lower() for c in rows.columns)).withColumn("row_num", F.monotonically_increasing_id() + 1)
+
+
 def _missing_text(c):
     t = F.trim(F.col(c))
     return F.when((t == "") | (t == "NA"), None).otherwise(t)
