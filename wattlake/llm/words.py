@@ -80,6 +80,13 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return span_hashes(data, starts, ends, _LOWER), first
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of word hashes, wherever it stands."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power(_STEP, len(words)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(pow(_STEP, -1, 1 << 64), len(words) + 1)[starts])
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of every row with words; shorter texts are one shingle."""
     for row, data, bounds in text_blocks(column):
