@@ -28,6 +28,15 @@ def _matrix(column: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
 
 
+def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors with one more component that makes each as long as the ``longest``.
+
+    Among vectors of one length, the nearest have the largest inner products.
+    """
+    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
+    return np.column_stack([vectors, np.sqrt(np.maximum(longest ** 2 - squares, 0)).astype(vectors.dtype)])
+
+
 def fit_centres(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
     """k-means centres of a sample, from a fixed random start."""
     centres = sample[np.random.default_rng(7).choice(len(sample), min(lists, len(sample)), replace=False)].astype(np.float64)
@@ -66,19 +75,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     vectors as given; only which candidates are looked at is approximate.
 
     Every vector belongs to one of about rows / ``list_size`` lists, at most
-    4,096; a query reads the best ``probe_share`` of them.  Centres come from
-    ``SAMPLE`` rows.  Of equal vectors only the first ``k`` + 1 can be found, so
+    4,096; a query reads the best ``probe_share`` of them.  Lists are fitted and
+    ranked on vectors lifted to one length, so long vectors are found as well.
+    Centres come from ``SAMPLE`` rows.  Of equal vectors only the first ``k`` + 1 can be found, so
     only these are listed.  Large lists are dealt in blocks.
     """
     good = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding")).filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    common = good.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    dims, rows = (common["dims"], common["count"]) if common else (1, 0)
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    common = (good.groupBy(F.size("embedding").alias("dims")).agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.max(square)).alias("longest"))
+              .orderBy(F.desc("rows"), "dims").first())
+    dims, rows, longest = common or (1, 0, 1.0)
     good = good.filter(F.size("embedding") == dims)
     asked = queries.select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<float>").alias("embedding")) \
         .filter(usable(F.col("embedding")) & F.col("query_id").isNotNull() & (F.size("embedding") == dims))
     sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
     sample = _matrix(sample.column("embedding"), dims) if len(sample) else np.ones((1, dims), np.float32)
-    centres = fit_centres(sample, min(4096, rows // list_size + 1))
+    centres = fit_centres(lifted(sample, longest), min(4096, rows // list_size + 1))
     probes = int(np.ceil(probe_share * len(centres)))
     rotation = np.linalg.qr(np.random.default_rng(11).standard_normal((dims, dims)))[0]
     shared = vectors.sparkSession.sparkContext.broadcast((centres, rotation))
@@ -87,7 +99,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres = shared.value[0]
             for batch in batches:
-                fit = _matrix(batch.column("embedding"), dims) @ centres.T - (centres ** 2).sum(axis=1) / 2
+                found = _matrix(batch.column("embedding"), dims)
+                if name == "query_id":  # a query's length does not change the order of its inner products
+                    found = found * (longest / np.linalg.norm(found.astype(np.float64), axis=1, keepdims=True))
+                fit = lifted(found, longest) @ centres.T - (centres ** 2).sum(axis=1) / 2
                 best = np.argpartition(-fit, lists - 1, axis=1)[:, :lists] if len(batch) else np.zeros((0, lists), np.int64)
                 rows = pa.array(np.repeat(np.arange(len(batch)), lists))
                 yield pa.record_batch([batch.column(name).take(rows), batch.column("embedding").take(rows), best.ravel().astype(np.int32)], [name, "embedding", "list"])
