@@ -1,4 +1,4 @@
-"""Exact deduplication through an extendible-hash index kept on shared storage."""
+"""Exact deduplication by grouping; the groups are kept on shared storage by extendible-hash buckets."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def build_index(docs: DataFrame, repeated: DataFrame, bucket_rows: int) -> DataF
 
     Texts under one key are compared byte by byte: they are the grouping key,
     and each task folds the copies it reads before anything is shuffled.  Texts
-    that differ under the same key form a chain, numbered in ``link``.
+    that differ under the same key have an entry each.
     """
     entries = materialize(
         docs.join(repeated, "key", "left_semi")
