@@ -33,7 +33,7 @@ def _node(tokens: np.ndarray) -> int:
 
 
 def shingle_prints(docs: DataFrame, words: int, counters: int) -> DataFrame:
-    """(doc_id, n_shingles, node) per document, then (chunk, counts) per task: how often shingles fall on each counter."""
+    """(doc_id, unnamed, n_shingles, node) per document, ``unnamed`` being its text's hash if it has no ``doc_id``; then (chunk, counts) per task: how often shingles fall on each counter."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.uint32)
         for batch in batches:
@@ -41,14 +41,14 @@ def shingle_prints(docs: DataFrame, words: int, counters: int) -> DataFrame:
             for row, tokens in shingle_sets(batch.column("text"), words):
                 sizes[row], nodes[row] = len(tokens), _node(tokens)
                 np.add.at(counts, (tokens & np.uint64(counters - 1)).astype(np.int64), 1)
-            yield pa.record_batch([batch.column("doc_id"), sizes, pa.array(nodes, mask=sizes == 0), pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], names)
+            yield pa.record_batch([batch.column("doc_id"), batch.column("unnamed"), sizes, pa.array(nodes, mask=sizes == 0), pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], names)
         for i in range(0, counters if counts.any() else 0, CHUNK):
             none = pa.nulls(1, pa.int64())
-            yield pa.record_batch([none, none, none, pa.array([i // CHUNK], pa.int32()), pa.array([counts[i:i + CHUNK].tobytes()])], names)
+            yield pa.record_batch([none, none, none, none, pa.array([i // CHUNK], pa.int32()), pa.array([counts[i:i + CHUNK].tobytes()])], names)
 
-    names = ["doc_id", "n_shingles", "node", "chunk", "counts"]
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, chunk int, counts binary")
+    names = ["doc_id", "unnamed", "n_shingles", "node", "chunk", "counts"]
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed"), "text").mapInArrow(
+        read, "doc_id long, unnamed long, n_shingles long, node long, chunk int, counts binary")
 
 
 def shingle_weights(prints: DataFrame, counters: int) -> np.ndarray:
@@ -195,8 +195,8 @@ def pairs_across(postings: DataFrame, labels: DataFrame, sizes: DataFrame, perce
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``wanted(doc_id, ...)`` with the shingle set of each document."""
-    names = [c for c in wanted.columns if c != "doc_id"]
+    """``wanted(doc_id, unnamed, ...)`` with the shingle set of each document, found by its text's hash if it has no ``doc_id``."""
+    names = [c for c in wanted.columns if c not in ("doc_id", "unnamed")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,8 +207,10 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             flat = np.concatenate([t for _, t in found]).view(np.int64) if found else np.zeros(0, np.int64)
             yield pa.record_batch([*(batch.column(c).take(rows) for c in names), pa.ListArray.from_arrays(ends, flat)], [*names, "tokens"])
 
-    kinds = ", ".join(f"{c} {t}" for c, t in wanted.dtypes if c != "doc_id")
-    return docs.select("doc_id", "text").join(wanted, "doc_id").drop("doc_id").mapInArrow(read, f"{kinds}, tokens array<long>")
+    kinds = ", ".join(f"{c} {t}" for c, t in wanted.dtypes if c in names)
+    named = docs.select("doc_id", "text").join(wanted.drop("unnamed"), "doc_id").drop("doc_id")
+    others = docs.filter("doc_id is null").select(F.xxhash64("text").alias("unnamed"), "text").dropDuplicates(["unnamed"])
+    return named.unionByName(others.join(wanted.drop("doc_id"), "unnamed").drop("unnamed")).mapInArrow(read, f"{kinds}, tokens array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -239,7 +241,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     weights = shingle_weights(prints, counters)
     prints = prints.filter("counts is null").drop("chunk", "counts")
     nodes = materialize(prints.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "shingle-nodes")
+        F.min("doc_id").alias("doc_id"), F.when(F.min("doc_id").isNull(), F.min("unnamed")).alias("unnamed"), F.max("n_shingles").alias("n")), "shingle-nodes")
     total = nodes.agg(F.sum("n")).first()[0] or 0
     postings = materialize(shared_postings(docs, weights, total * (105 - percent) // 100 // BUCKET_POSTINGS + 8, words, percent), "postings")
     postings = materialize(candidates(postings), "postings")
@@ -247,7 +249,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     leads = leaders(postings)
     heads = leads.select(F.col("leader").alias("node")).distinct().withColumn("leads", F.lit(True))
     wanted = materialize(postings.select("node").distinct().join(leads, "node", "left").join(heads, "node", "left")
-                         .join(nodes.select("node", "doc_id"), "node"), "shingle-wanted")
+                         .join(nodes.select("node", "doc_id", "unnamed"), "node"), "shingle-wanted")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     sets = materialize(_sets(docs, wanted, words), "shingle-sets")
