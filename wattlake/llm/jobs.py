@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import exact_dedup, language, line_dedup, mixing, nearest, page_text, shingle_join, suffix_dedup
+from wattlake.llm import clusters, exact_dedup, language, line_dedup, mixing, nearest, page_text, shingle_join, signature_forest, suffix_dedup
 from wattlake.llm import sentencepiece_codec as codec
 from wattlake.llm import token_counts as tokens
 
@@ -78,3 +78,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, by inner product."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest.nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest document it is a near copy of, found by its signature, and whether it stays."""
+    return signature_forest.near_copies(_table(spark, data_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of 40, its distance from the centroid and the clusters' inertia."""
+    return clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
