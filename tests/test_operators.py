@@ -231,6 +231,13 @@ def test_fuel_taxonomy_first_category_last_subcategory(spark):
     assert got == {"AA": ("Coal", "Fossil"), "BB": ("Gas", "Fossil")}
 
 
+def test_taxonomy_rows_of_unknown_fuels_decide_categories(spark):
+    lookups = lookups_of(spark, [(1, "energy_source_code", "NG", "gas")])
+    tax = spark.createDataFrame([(1, 9, "XX", "Other", "Gas"), (2, 1, "NG", "Fossil", "Gas")],
+                                "seq long, fuel_id long, symbol string, category string, subcategory string")
+    assert [tuple(r) for r in lk.categorize_fuels(tax, lookups).collect()] == [("NG", "Gas", "Other")]
+
+
 def test_atlas_repair_skips_incomplete_plant(spark):
     lookups = lookups_of(spark, BASIC_FACETS)
     plants = spark.createDataFrame([(1, "One", "TX", "NA"), (2, "Two", "TX", "NA")],

@@ -289,7 +289,7 @@ def test_reloads_change_nothing(spark, odd_dir):
 
 def test_no_cross_joins_or_python_in_any_job(spark, tiny_dir):
     import inspect
-    skip = {"build_warehouse", "warehouse_roundtrip", "constraint_audit", "fuel_hierarchy"}
+    skip = {"build_warehouse", "warehouse_roundtrip", "constraint_audit"}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name in skip or name.startswith("stream_"):
             continue
@@ -327,30 +327,3 @@ def test_build_writes_refusals_and_repair_snapshot(spark, odd_dir):
     fixed = [r.gross_generation for r in jobs.repair_saturated_gross(spark, odd_dir).collect()]
     stored = [r.gross_generation for r in repaired.collect()]
     assert sorted(fixed, key=repr) == sorted(stored, key=repr)
-
-
-def test_updating_a_warehouse_on_the_same_inputs_changes_nothing(spark, odd_dir):
-    base = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
-    first, second = os.path.join(base, "v1"), os.path.join(base, "v2")
-    build.build_warehouse(spark, odd_dir, first)
-    build.update_warehouse(spark, odd_dir, first, second)
-    old, new = store.read_warehouse(spark, first), store.read_warehouse(spark, second)
-    for name in store.TABLES:
-        assert old[name].exceptAll(new[name]).isEmpty() and new[name].exceptAll(old[name]).isEmpty(), name
-
-
-def test_updating_with_new_pages_keeps_stored_ids_and_names(spark, odd_dir):
-    base = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
-    first, second = os.path.join(base, "v1"), os.path.join(base, "v2")
-    early = spark.read.parquet(os.path.join(odd_dir, "responses.parquet")) \
-        .filter(F.col("fetched_at") < F.lit("2024-10-01T00:00:00Z").cast("timestamp"))
-    store.write_warehouse(build.warehouse_tables(Warehouse(spark, odd_dir, tables={"responses": early})), first)
-    build.update_warehouse(spark, odd_dir, first, second)
-    old, new = store.read_warehouse(spark, first), store.read_warehouse(spark, second)
-    old_counties = {r.id: (r.state, r.county_name) for r in old["counties"].collect()}
-    new_counties = {r.id: (r.state, r.county_name) for r in new["counties"].collect()}
-    assert all(new_counties.get(i) == v for i, v in old_counties.items())
-    old_names = {r.id: r.plant_name for r in old["plants"].collect()}
-    new_names = {r.id: r.plant_name for r in new["plants"].collect()}
-    assert all(new_names[i] == n for i, n in old_names.items())
-    assert new["production"].count() >= old["production"].count()

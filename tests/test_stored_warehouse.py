@@ -54,13 +54,12 @@ def test_a_year_reads_its_own_partition(spark, both):
     assert spark.sql("select count(*) from production where prod_year = 2021").first()[0] == both[0].facts(2021).count()
 
 
-def test_replaced_taxonomy_rows_stay_in_the_hierarchy(spark):
-    lookups = spark.createDataFrame([("fuel", "NG", "gas", 1)], "dimension string, code string, name string, id long")
+def test_every_taxonomy_row_counts_in_the_hierarchy(spark):
     rows = spark.createDataFrame([(1, "NG", "Fossil", "Gas"), (2, "NG", "Other", "Misc"), (3, "XX", "None", "None")],
                                  "seq long, symbol string, category string, subcategory string")
-    categories, subcategories = fuel_hierarchy(rows, lookups)
-    assert sorted(map(tuple, categories.collect())) == [(1, "Fossil"), (2, "Other")]
-    assert sorted(map(tuple, subcategories.collect())) == [(1, "Gas", 1), (2, "Misc", 2)]
+    categories, subcategories = fuel_hierarchy(rows)
+    assert sorted(map(tuple, categories.collect())) == [(1, "Fossil"), (2, "Other"), (3, "None")]
+    assert sorted(map(tuple, subcategories.collect())) == [(1, "Gas", 1), (2, "Misc", 2), (3, "None", 3)]
 
 
 def test_subcategories_that_differ_only_in_case_get_columns_of_their_own(spark):

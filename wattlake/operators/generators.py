@@ -143,13 +143,41 @@ def generator_status_intervals(gen_rows: DataFrame, lookups: DataFrame,
     Runs are built on every status, then those whose status is not in the
     status list, or whose generator was refused, are dropped.
     """
-    runs = status_runs(monthly_status(gen_rows))
+    return loaded_runs(status_runs(monthly_status(gen_rows)), lookups, inventory)
+
+
+def loaded_runs(runs: DataFrame, lookups: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The runs whose status is listed and whose generator is loaded."""
     statuses = dimension(lookups, "status").select(F.col("code").alias("status"))
     return (runs.join(statuses, "status", "left_semi")
             .transform(lambda df: join_on(df, inventory.select(*GEN_KEY), GEN_KEY, "left_semi"))
             .select(*GEN_KEY, "status", "start_month", "end_month"))
 
 
+def extend_status_intervals(stored: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Stored runs with newly reported months (generator, month, status) added.
+
+    Months inside a stored run change nothing: what is stored wins.  Months
+    outside extend the run next to them if the status is the same, or start
+    runs of their own.  Stored runs are never joined or cut, so adding the
+    same months again gives the same runs.
+    """
+    rows = (stored.select(*GEN_KEY, "status", "start_month", "end_month", F.lit(True).alias("_stored"))
+            .unionByName(monthly.select(*GEN_KEY, "status", F.col("month").alias("start_month"),
+                                        F.col("month").alias("end_month"), F.lit(False).alias("_stored"))))
+    w = Window.partitionBy(*GEN_KEY).orderBy("start_month", F.desc("_stored"))
+    sofar = w.rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.max(F.when(F.col("_stored"), F.col("end_month"))).over(sofar)
+    rows = (rows.withColumn("_reached", reached)
+            .filter(F.col("_stored") | F.col("_reached").isNull() | (F.col("start_month") > F.col("_reached"))))
+    starts = (F.lag("start_month").over(w).isNull() | ~F.col("status").eqNullSafe(F.lag("status").over(w))
+              | (F.col("_stored") & F.lag("_stored").over(w)))
+    return (rows.withColumn("_new", starts.cast("int")).withColumn("_run", F.sum("_new").over(sofar))
+            .groupBy(*GEN_KEY, "_run")
+            .agg(F.max("status").alias("status"), F.min("start_month").alias("start_month"), F.max("end_month").alias("end_month"))
+            .drop("_run"))
+
+
 def active_generators(intervals: DataFrame, inventory: DataFrame, as_of,
                       statuses=ACTIVE_STATUSES) -> DataFrame:
     """Generators whose interval contains ``as_of`` (truncated to its month)."""

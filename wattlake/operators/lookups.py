@@ -106,17 +106,17 @@ def codes(lookups: DataFrame, name: str, flag: str) -> DataFrame:
 def categorize_fuels(taxonomy_rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Label each fuel code with (fuel, subcategory, category).
 
-    Taxonomy rows match fuels by exact symbol; rows of other symbols are
-    ignored.  A fuel listed several times takes its last row's subcategory;
-    a subcategory belongs to the category of the first row naming it.  Fuels
-    without a row, or whose last row has no subcategory, get NULLs.
+    Taxonomy rows match fuels by exact symbol.  A fuel listed several times
+    takes its last row's subcategory; a subcategory belongs to the category of
+    the first row naming it, whatever that row's symbol.  Fuels without a row,
+    or whose last row has no subcategory, get NULLs.
     """
     fuels = dimension(lookups, "fuel").select(F.col("code").alias("fuel"))
     rows = taxonomy_rows.join(fuels.select(F.col("fuel").alias("symbol")), "symbol", "left_semi")
     last_per_fuel = (rows.groupBy("symbol")
                      .agg(F.max(F.struct("seq", "subcategory")).alias("_r"))
                      .select(F.col("symbol").alias("fuel"), F.col("_r.subcategory").alias("subcategory")))
-    category_of = (rows.filter(F.col("subcategory").isNotNull())
+    category_of = (taxonomy_rows.filter(F.col("subcategory").isNotNull())
                    .groupBy("subcategory")
                    .agg(F.min(F.struct("seq", "category")).alias("_r"))
                    .select("subcategory", F.col("_r.category").alias("category")))
@@ -125,20 +125,18 @@ def categorize_fuels(taxonomy_rows: DataFrame, lookups: DataFrame) -> DataFrame:
             .select("fuel", "subcategory", "category"))
 
 
-def fuel_hierarchy(taxonomy_rows: DataFrame, lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fuel_hierarchy(taxonomy_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Category and subcategory tables with ids in order of first appearance.
 
-    Every row of a known fuel counts, also one that a later row of the same
-    fuel replaces.  A subcategory belongs to the category of the first row
-    naming it.  Returns ``(fuel_categories, fuel_subcategories)`` as
+    Every row counts, also one of an unknown fuel and one that a later row of
+    the same fuel replaces.  A subcategory belongs to the category of the first
+    row naming it.  Returns ``(fuel_categories, fuel_subcategories)`` as
     (id, category_name) and (id, subcategory_name, category_id).
     """
-    fuels = dimension(lookups, "fuel").select(F.col("code").alias("symbol"))
-    rows = taxonomy_rows.join(fuels, "symbol", "left_semi")
-    subcats = (rows.filter(F.col("subcategory").isNotNull())
+    subcats = (taxonomy_rows.filter(F.col("subcategory").isNotNull())
                .groupBy("subcategory").agg(F.min(F.struct("seq", "category")).alias("_r"))
                .select("subcategory", F.col("_r.category").alias("category"), F.col("_r.seq").alias("first_seq")))
-    categories = (rows.filter(F.col("category").isNotNull())
+    categories = (taxonomy_rows.filter(F.col("category").isNotNull())
                   .groupBy("category").agg(F.min("seq").alias("first_seq")))
     cat_w = Window.orderBy("first_seq", "category")
     categories = categories.select(F.row_number().over(cat_w).cast("bigint").alias("id"),

@@ -17,11 +17,10 @@ from wattlake.functions.columns import join_on
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
-from wattlake.operators import plants as pl
 from wattlake.operators import repairs
 from wattlake.operators.keys import assign_dense_ids
 from wattlake.plans.warehouse import Warehouse
-from wattlake.session import materialize, scratch_path
+from wattlake.session import scratch_path
 from wattlake.sources import warehouse as store
 
 
@@ -45,13 +44,12 @@ def _ids(lookups: DataFrame, name: str, alias: str) -> DataFrame:
                        .select(F.col("code").alias(f"_{alias}_code"), F.col("id").alias(alias)))
 
 
-def generator_tables(wh: Warehouse, lookups: DataFrame) -> dict[str, DataFrame]:
-    inv = wh.inventory
+def generator_tables(inventory: DataFrame, owners: DataFrame, intervals: DataFrame, lookups: DataFrame) -> dict[str, DataFrame]:
     tech, fuel, ba = _ids(lookups, "technology", "tech_id"), _ids(lookups, "fuel", "energy_source_id"), \
         _ids(lookups, "balancing_authority", "balance_id")
-    generators = (inv.join(tech, inv["technology"] == tech["_tech_id_code"], "left")
-                  .join(fuel, inv["fuel"] == fuel["_energy_source_id_code"], "left")
-                  .join(ba, inv["ba_code"] == ba["_balance_id_code"], "left")
+    generators = (inventory.join(tech, inventory["technology"] == tech["_tech_id_code"], "left")
+                  .join(fuel, inventory["fuel"] == fuel["_energy_source_id_code"], "left")
+                  .join(ba, inventory["ba_code"] == ba["_balance_id_code"], "left")
                   .select("plant_id", F.col("generator_id").alias("gen_id"), "entity_id", "tech_id",
                           "energy_source_id", "balance_id",
                           F.col("nameplate_mw").alias("nameplate_capacity_mw"),
@@ -59,13 +57,12 @@ def generator_tables(wh: Warehouse, lookups: DataFrame) -> dict[str, DataFrame]:
                           F.col("winter_mw").alias("winter_capacity_mw"),
                           F.col("first_operating_month").alias("op_year_month")))
     sector = _ids(lookups, "sector", "sector_id")
-    ents = wh.entities
-    entities = (ents.join(sector, ents["sector_code"] == sector["_sector_id_code"], "left")
+    entities = (owners.join(sector, owners["sector_code"] == sector["_sector_id_code"], "left")
                 .select(F.col("entity_id").alias("id"), "entity_name", "sector_id"))
-    gen_dates = wh.intervals.select("plant_id", F.col("generator_id").alias("gen_id"),
-                                    F.col("status").alias("genstatus"),
-                                    F.col("start_month").alias("start_date"),
-                                    F.col("end_month").alias("end_date"))
+    gen_dates = intervals.select("plant_id", F.col("generator_id").alias("gen_id"),
+                                 F.col("status").alias("genstatus"),
+                                 F.col("start_month").alias("start_date"),
+                                 F.col("end_month").alias("end_date"))
     return {"generators": generators, "entities": entities, "gen_dates": gen_dates}
 
 
@@ -78,9 +75,9 @@ def production_table(facts: DataFrame, lookups: DataFrame) -> DataFrame:
                     F.year("month").alias("prod_year")))
 
 
-def fuel_tables(wh: Warehouse, lookups: DataFrame) -> dict[str, DataFrame]:
-    categories, subcategories = lk.fuel_hierarchy(wh.taxonomy, lookups)
-    labels = lk.categorize_fuels(wh.taxonomy, lookups)
+def fuel_tables(taxonomy: DataFrame, lookups: DataFrame) -> dict[str, DataFrame]:
+    categories, subcategories = lk.fuel_hierarchy(taxonomy)
+    labels = lk.categorize_fuels(taxonomy, lookups)
     fuels = (lookups.filter(F.col("dimension") == "fuel")
              .select("id", F.col("code").alias("symbol"), F.col("name").alias("fuel_description"))
              .join(labels.withColumnRenamed("fuel", "symbol"), "symbol", "left")
@@ -91,28 +88,13 @@ def fuel_tables(wh: Warehouse, lookups: DataFrame) -> dict[str, DataFrame]:
     return {"fuel_categories": categories, "fuel_subcategories": subcategories, "fuels": fuels}
 
 
-def plant_and_county_tables(wh: Warehouse, lookups: DataFrame,
-                            previous: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Counties and plants after the atlas repair and coordinates.
-
-    With ``previous`` warehouse tables, stored counties keep their spelling and
-    id and stored plants keep their name; a stored plant's county changes only
-    from ``NA`` to a real one.
-    """
-    if previous is None:
-        counties = wh.counties
-        plants = wh.plants
-    else:
-        old_counties = previous["counties"].select("state", F.col("county_name").alias("county"), "id")
-        counties = materialize(pl.county_dimension(wh.county_candidates, existing=old_counties), "counties")
-        old_plants = (previous["plants"].join(old_counties.withColumnRenamed("id", "county_id"), "county_id", "left")
-                      .select(F.col("id").alias("plant_id"), F.col("plant_name").alias("name"), "state", "county"))
-        plants = pl.upsert_plants(pl.plant_dimension(wh.county_candidates, counties), old_plants)
-    fixed, new_counties, _ = repairs.backfill_counties_from_atlas(plants, counties, wh.atlas, lookups)
+def plant_and_county_tables(plants: DataFrame, counties: DataFrame, atlas: DataFrame, lookups: DataFrame) -> dict[str, DataFrame]:
+    """Counties and plants after the atlas repair and coordinates; ``counties`` keep their ids."""
+    fixed, new_counties, _ = repairs.backfill_counties_from_atlas(plants, counties, atlas, lookups)
     top = counties.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     added = assign_dense_ids(new_counties, ["state", "county"], start=int(top) + 1)
     all_counties = counties.unionByName(added.select("state", "county", "id"))
-    located = repairs.attach_coordinates(fixed, wh.atlas)
+    located = repairs.attach_coordinates(fixed, atlas)
     plants = (join_on(located, all_counties.withColumnRenamed("id", "county_id"), ["state", "county"], "left")
               .select(F.col("plant_id").alias("id"), F.col("name").alias("plant_name"), "county_id",
                       "latitude", "longitude"))
@@ -120,47 +102,31 @@ def plant_and_county_tables(wh: Warehouse, lookups: DataFrame,
             "plants": plants}
 
 
-def warehouse_tables(wh: Warehouse, previous: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
     """The fourteen tables, in load order: lookups, generators, production, fuels, plants."""
     lookups = wh.lookups
     tables = dict(lookup_tables(lookups))
-    tables.update(generator_tables(wh, lookups))
+    tables.update(generator_tables(wh.inventory, wh.entities, wh.intervals, lookups))
     tables["production"] = production_table(wh.facts(), lookups)
-    tables.update(fuel_tables(wh, lookups))
-    tables.update(plant_and_county_tables(wh, lookups, previous))
+    tables.update(fuel_tables(wh.taxonomy, lookups))
+    tables.update(plant_and_county_tables(wh.plants, wh.counties, wh.atlas, lookups))
     return tables
 
 
-def update_warehouse(spark: SparkSession, data_dir: str, previous_dir: str, out_dir: str) -> DataFrame:
-    """Refresh a stored warehouse from the raw tables into a new folder.
-
-    Saved pages only ever grow, and every first-wins rule picks the earliest
-    row, so facts, generators and intervals of the refresh equal an
-    incremental load.  Stored counties keep their ids and spelling and stored
-    plants their names, as the stored tables' keys require.  Running it on
-    unchanged inputs reproduces the previous tables.
-    """
-    previous = store.read_warehouse(spark, previous_dir)
-    wh = Warehouse(spark, data_dir)
-    tables = warehouse_tables(wh, previous)
-    for name in store.TABLES:
-        store.write_table(name, tables[name], out_dir)
-    write_refusals(wh, out_dir)
-    return table_counts(spark, out_dir)
-
-
-def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load everything from ``data_dir`` into a new warehouse folder.
 
     Returns (table_name, rows) for the written tables.  ``out_dir`` must not
     exist yet; by default a fresh folder under the checkpoint root is used.
+    ``tables`` replaces raw tables, as in :class:`Warehouse`.
     """
     out = out_dir or scratch_path(spark, "warehouse")
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, tables=tables)
     tables = warehouse_tables(wh)
     for name in store.TABLES:
         store.write_table(name, tables[name], out)
-    write_refusals(wh, out)
+    write_refusals(refusal_tables(wh), out)
     return table_counts(spark, out)
 
 
@@ -174,9 +140,9 @@ def refusal_tables(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def write_refusals(wh: Warehouse, root: str) -> None:
+def write_refusals(refused: dict[str, DataFrame], root: str) -> None:
     """Write the refusal tables under ``<root>/_refusals/<name>``."""
-    for name, df in refusal_tables(wh).items():
+    for name, df in refused.items():
         df.write.parquet(f"{root.rstrip('/')}/_refusals/{name}")
 
 

@@ -91,7 +91,7 @@ last_sub AS (
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY row_num DESC) = 1
 ),
 sub_cat AS (
-    SELECT subcategory, category FROM tax WHERE subcategory IS NOT NULL
+    SELECT subcategory, category FROM fuel_taxonomy WHERE subcategory IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY subcategory ORDER BY row_num) = 1
 ),
 labels AS (

@@ -268,7 +268,7 @@ def capacity_by_subcategory(spark: SparkSession, data_dir: str, as_of: str = DEF
 
 def fuel_subcategory_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel subcategory with its category, both with the ids the warehouse stores."""
-    categories, subcategories = fuel_hierarchy(spark, data_dir)
+    categories, subcategories = lk.fuel_hierarchy(Warehouse(spark, data_dir).taxonomy)
     return (subcategories.join(categories.withColumnRenamed("id", "category_id"), "category_id", "left")
             .select(F.col("id").alias("subcategory_id"), F.col("subcategory_name").alias("subcategory"),
                     "category_id", F.col("category_name").alias("category")))
@@ -297,12 +297,6 @@ def refetch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.refetch_conflicts(Warehouse(spark, data_dir).accepted_production())
 
 
-def fuel_hierarchy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The category and subcategory tables of the fuel taxonomy, with ids."""
-    wh = Warehouse(spark, data_dir)
-    return lk.fuel_hierarchy(wh.taxonomy, wh.codes)
-
-
 # audits -----------------------------------------------------------------
 def county_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """County spellings in the feed that are one county ignoring case and accents."""

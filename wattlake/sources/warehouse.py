@@ -61,13 +61,16 @@ def conform(name: str, df: DataFrame) -> DataFrame:
 
 
 def write_table(name: str, df: DataFrame, root: str, mode: str = "errorifexists") -> str:
-    """Write one table to ``<root>/<name>``; returns the folder."""
+    """Write one table to ``<root>/<name>``; returns the folder.
+
+    Rows of a partitioned table are brought together by partition first, so
+    the number of files follows the partitions' sizes, not the number of tasks.
+    """
     path = f"{root.rstrip('/')}/{name}"
-    writer = conform(name, df).write.mode(mode)
-    parts = PARTITION_COLUMNS.get(name)
+    rows, parts = conform(name, df), PARTITION_COLUMNS.get(name, [])
     if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(path)
+        rows = rows.hint("rebalance", *parts)
+    rows.write.mode(mode).partitionBy(*parts).parquet(path)
     return path
 
 
