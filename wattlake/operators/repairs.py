@@ -7,10 +7,11 @@ latest feed county") are ordered aggregates, combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import first_row, join_on, last_row, name_key, unpack
+from wattlake.functions.columns import GENERATION, first_row, join_on, last_row, name_key, unpack
+from wattlake.operators.lookups import dimension
 from wattlake.operators.plants import UNKNOWN_COUNTY
 
 GROSS_CEILING = "999999.99"
@@ -156,3 +157,37 @@ def attach_coordinates(plants: DataFrame, atlas: DataFrame) -> DataFrame:
             .groupBy("plant_code").agg(last_row(["seq"], ["latitude", "longitude"]))
             .select(F.col("plant_code").alias("plant_id"), *unpack("_row", ["latitude", "longitude"])))
     return plants.join(last, "plant_id", "left")
+
+
+def backfill_balancing_authorities(inventory: DataFrame, gen_rows: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The inventory with missing balancing authorities filled from later reports, and ``source``.
+
+    A generator takes the last listed code among its own rows (``generator``),
+    else the last one of any generator of its plant (``plant``); without either
+    it stays without one (``none``).  Others keep theirs (``loaded``).  Only the
+    plants with a gap are looked up, and each generator meets as one row.
+    """
+    key = ["plant_id", "generator_id"]
+    listed = dimension(lookups, "balancing_authority").select(F.col("code").alias("ba_code"))
+    gaps = inventory.filter("ba_code is null").select("plant_id").distinct()
+    known = (gen_rows.join(listed, "ba_code", "left_semi").join(gaps, "plant_id", "left_semi")
+             .groupBy(*key).agg(last_row(["period", "response_id", "pos"], ["ba_code"], "_own")))
+    per_plant = known.groupBy("plant_id").agg(F.max("_own").alias("_any"))
+    found = join_on(inventory, known, key, "left").join(per_plant, "plant_id", "left")
+    source = (F.when(F.col("ba_code").isNotNull(), "loaded").when(F.col("_own").isNotNull(), "generator")
+              .when(F.col("_any").isNotNull(), "plant").otherwise("none"))
+    return (found.withColumn("source", source).withColumn("ba_code", F.coalesce("ba_code", "_own.ba_code", "_any.ba_code"))
+            .select(*inventory.columns, "source"))
+
+
+def known_unit(unit: str) -> Column:
+    """Whether a unit can be converted; a NULL unit counts as megawatt-hours."""
+    return F.coalesce(F.lower(F.trim(unit)), F.lit("megawatthours")).isin("megawatthours", "kilowatthours")
+
+
+def normalize_units(facts: DataFrame) -> DataFrame:
+    """Facts with ``net_mwh`` and ``gross_mwh``: both measures in megawatt-hours, NULL if their unit is unknown."""
+    def converted(value, unit):
+        kilo = F.lower(F.trim(unit)) == "kilowatthours"
+        return F.when(kilo, F.round(F.col(value) / 1000, 2)).when(known_unit(unit), F.col(value)).cast(GENERATION)
+    return facts.withColumns({"net_mwh": converted("net_generation", "net_units"), "gross_mwh": converted("gross_generation", "gross_units")})

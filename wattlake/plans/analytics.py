@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from wattlake.functions.columns import join_on, year_range
+from wattlake.operators.generators import ACTIVE_STATUSES
 from wattlake.plans.reports import CAP, NET, STORAGE
 
 SPAN_START = _dt.date(2001, 1, 1)
@@ -42,6 +43,56 @@ def generator_status_months(intervals: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("intervals")))
 
 
+def generator_month_status(intervals: DataFrame, monthly: DataFrame) -> DataFrame:
+    """(plant_id, generator_id, month, status, reported): one row per month inside an interval.
+
+    ``monthly`` has the months for which a generator was reported; the others
+    are only spanned by the interval.
+    """
+    key = ["plant_id", "generator_id", "month"]
+    months = intervals.select("plant_id", "generator_id", "status", F.explode(F.expr("sequence(start_month, end_month, interval 1 month)")).alias("month"))
+    return (join_on(months, monthly.select(*key, F.lit(True).alias("_reported")), key, "left")
+            .select(*key, "status", F.coalesce("_reported", F.lit(False)).alias("reported")))
+
+
+def technology_trends(intervals: DataFrame, inventory: DataFrame, statuses=ACTIVE_STATUSES) -> DataFrame:
+    """(year, technology, generators, capacity, share_pct, mean_age) of the fleet in service each December.
+
+    An interval gives a row for every December it contains, so all years come
+    from one pass over the intervals.  ``share_pct`` is the share of the year's
+    whole capacity; ``mean_age`` counts years since the first operating month.
+    """
+    last = F.year("end_month") - F.when(F.month("end_month") < 12, 1).otherwise(0)
+    live = intervals.filter(F.col("status").isin(list(statuses)) & (F.year("start_month") <= last))
+    fleet = (join_on(live, inventory.select("plant_id", "generator_id", "technology", "nameplate_mw", "first_operating_month"), ["plant_id", "generator_id"])
+             .withColumn("year", F.explode(F.sequence(F.year("start_month"), last))))
+    age = (F.col("year") - F.year("first_operating_month")) * 12 + 12 - F.month("first_operating_month")
+    per = (fleet.groupBy("year", "technology")
+           .agg(F.count(F.lit(1)).alias("generators"), F.sum(F.coalesce("nameplate_mw", F.lit(0))).cast(CAP).alias("capacity"), (F.avg(age) / 12).alias("mean_age")))
+    whole = F.sum("capacity").over(Window.partitionBy("year")).cast("double")
+    return per.select(F.col("year").cast("int").alias("year"), "technology", "generators", "capacity",
+                      F.try_divide(F.col("capacity").cast("double") * 100, whole).alias("share_pct"), "mean_age")
+
+
+def owner_concentration(active: DataFrame, inventory: DataFrame, plants: DataFrame) -> DataFrame:
+    """(state, owners, capacity, top_entity_id, top_share_pct, hhi): how few owners hold a state's capacity.
+
+    ``hhi`` adds up the squared percentages of all owners; one sole owner gives
+    10,000.
+    """
+    owned = (join_on(active.filter("nameplate_mw > 0"), inventory.select("plant_id", "generator_id", "entity_id"), ["plant_id", "generator_id"])
+             .groupBy("plant_id", "entity_id").agg(F.sum("nameplate_mw").alias("mw")))
+    per_owner = owned.join(plants.select("plant_id", "state"), "plant_id").groupBy("state", "entity_id").agg(F.sum("mw").alias("mw"))
+    total = F.sum("mw").cast("double")
+    return (per_owner.groupBy("state")
+            .agg(F.count(F.lit(1)).alias("owners"), F.sum("mw").cast(CAP).alias("capacity"),
+                 F.max(F.struct("mw", (-F.col("entity_id")).alias("id"))).alias("_top"), total.alias("_total"),
+                 F.sum(F.pow(F.col("mw").cast("double"), 2)).alias("_squares"))
+            .select("state", "owners", "capacity", (-F.col("_top.id")).alias("top_entity_id"),
+                    (F.col("_top.mw").cast("double") * 100 / F.col("_total")).alias("top_share_pct"),
+                    (F.col("_squares") * 10_000 / F.pow("_total", F.lit(2))).alias("hhi")))
+
+
 def retired_generators(intervals: DataFrame, inventory: DataFrame) -> DataFrame:
     """Generators last seen before the feed's last month, with their last status."""
     feed_last = intervals.agg(F.max("end_month").alias("m")).first()["m"]

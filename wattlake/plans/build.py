@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import join_on
+from wattlake.functions.columns import join_on, name_key
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
 from wattlake.operators import repairs
 from wattlake.operators.keys import assign_dense_ids
 from wattlake.plans.warehouse import Warehouse
-from wattlake.session import scratch_path
+from wattlake.session import materialize, scratch_path
 from wattlake.sources import warehouse as store
 
 
@@ -102,6 +102,27 @@ def plant_and_county_tables(plants: DataFrame, counties: DataFrame, atlas: DataF
             "plants": plants}
 
 
+def write_places(plants: DataFrame, counties: DataFrame, out_dir: str) -> None:
+    """Write repaired ``plants`` and their ``counties`` as a new snapshot of both tables.
+
+    Counties keep their ids; a county that plants spell anew takes that
+    spelling, and counties of repaired plants that are not stored yet are added.
+    """
+    named = plants.select("plant_id", "name", "state", "county", *[c if c in plants.columns else F.lit(None).alias(c) for c in ("latitude", "longitude")],
+                          name_key("county").alias("_k"))
+    spelled = named.filter("county is not null").groupBy("state", "_k").agg(F.min("county").alias("_new"))
+    old = join_on(counties.withColumn("_k", name_key("county")), spelled, ["state", "_k"], "left")
+    fresh = join_on(spelled, counties.withColumn("_k", name_key("county")), ["state", "_k"], "left_anti")
+    top = counties.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    added = assign_dense_ids(fresh.select("state", F.col("_new").alias("county")), ["state", "county"], start=int(top) + 1)
+    counties = materialize(old.select("id", "state", F.coalesce("_new", "county").alias("county_name"))
+                           .unionByName(added.select("id", "state", F.col("county").alias("county_name"))), "counties")
+    ids = counties.select("state", name_key("county_name").alias("_k"), F.col("id").alias("county_id"))
+    store.write_table("counties", counties, out_dir)
+    store.write_table("plants", join_on(named, ids, ["state", "_k"], "left")
+                      .select(F.col("plant_id").alias("id"), F.col("name").alias("plant_name"), "county_id", "latitude", "longitude"), out_dir)
+
+
 def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
     """The fourteen tables, in load order: lookups, generators, production, fuels, plants."""
     lookups = wh.lookups

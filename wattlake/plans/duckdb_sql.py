@@ -821,6 +821,87 @@ SELECT plant_code, count(*) AS rows, count(DISTINCT xy) > 1 AS coords_differ,
 FROM a WHERE plant_code IS NOT NULL GROUP BY plant_code HAVING count(*) > 1
 """
 
+GENERATOR_MONTH_STATUS_SQL = _with(*FULL) + """
+SELECT i.plant_id, i.generator_id, CAST(m.month AS DATE) AS month, i.status,
+       EXISTS (SELECT 1 FROM gen_month g WHERE g.plant_id = i.plant_id AND g.generator_id IS NOT DISTINCT FROM i.generator_id
+               AND g.month = CAST(m.month AS DATE)) AS reported
+FROM intervals i, LATERAL (SELECT unnest(generate_series(i.start_month, i.end_month, INTERVAL 1 MONTH)) AS month) m
+"""
+
+TECHNOLOGY_TRENDS_SQL = _with(*FULL) + """,
+fleet AS (
+    SELECT y.year, g.technology, coalesce(g.nameplate_mw, 0) AS mw, date_diff('month', g.first_operating_month, make_date(y.year, 12, 1)) AS age
+    FROM (SELECT unnest(range(1990, 2040)) AS year) y
+    JOIN intervals i ON make_date(y.year, 12, 1) BETWEEN i.start_month AND i.end_month AND i.status IN ('OP', 'SB')
+    JOIN inventory g ON g.plant_id = i.plant_id AND g.generator_id IS NOT DISTINCT FROM i.generator_id
+),
+per AS (
+    SELECT year, technology, count(*) AS generators, CAST(sum(mw) AS DECIMAL(16,2)) AS capacity, avg(age) / 12 AS mean_age
+    FROM fleet GROUP BY year, technology
+)
+SELECT CAST(year AS INTEGER) AS year, technology, generators, capacity,
+       CAST(capacity AS DOUBLE) * 100 / nullif(CAST(sum(capacity) OVER (PARTITION BY year) AS DOUBLE), 0) AS share_pct, mean_age
+FROM per
+"""
+
+OWNER_CONCENTRATION_SQL = _with(*FULL, _active()) + """,
+owned AS (
+    SELECT p.state, g.entity_id, sum(a.nameplate_mw) AS mw
+    FROM active a JOIN inventory g ON g.plant_id = a.plant_id AND g.generator_id IS NOT DISTINCT FROM a.generator_id
+    JOIN plants p ON p.plant_id = a.plant_id
+    WHERE a.nameplate_mw > 0 GROUP BY p.state, g.entity_id
+),
+shares AS (SELECT *, CAST(mw AS DOUBLE) * 100 / CAST(sum(mw) OVER (PARTITION BY state) AS DOUBLE) AS pct FROM owned)
+SELECT state, count(*) AS owners, CAST(sum(mw) AS DECIMAL(16,2)) AS capacity, first(entity_id ORDER BY mw DESC, entity_id) AS top_entity_id,
+       max(pct) AS top_share_pct, sum(pct * pct) AS hhi
+FROM shares GROUP BY state
+"""
+
+BACKFILL_BALANCING_AUTHORITIES_SQL = _with(*FULL) + """,
+known AS (
+    SELECT plant_id, generator_id, ba_code, period, response_id, pos FROM valid_gen
+    WHERE ba_code IN (SELECT code FROM lookups WHERE dimension = 'balancing_authority')
+),
+own AS (SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY plant_id, generator_id ORDER BY period DESC, response_id DESC, pos DESC) = 1),
+near AS (SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY period DESC, response_id DESC, pos DESC) = 1)
+SELECT i.plant_id, i.generator_id, coalesce(i.ba_code, own.ba_code, near.ba_code) AS ba_code,
+       CASE WHEN i.ba_code IS NOT NULL THEN 'loaded' WHEN own.ba_code IS NOT NULL THEN 'generator'
+            WHEN near.ba_code IS NOT NULL THEN 'plant' ELSE 'none' END AS source
+FROM inventory i LEFT JOIN own ON own.plant_id = i.plant_id AND own.generator_id IS NOT DISTINCT FROM i.generator_id
+LEFT JOIN near ON near.plant_id = i.plant_id
+"""
+
+
+def _megawatthours(value: str, unit: str) -> str:
+    text = f"coalesce(lower(trim({unit})), 'megawatthours')"
+    return (f"CAST(CASE {text} WHEN 'megawatthours' THEN {value} WHEN 'kilowatthours' THEN round(CAST({value} AS DECIMAL(20,5)) / 1000, 2) END"
+            " AS DECIMAL(14,2))")
+
+
+NORMALIZE_GENERATION_UNITS_SQL = _with(*BASE, PROD_CTE) + f"""
+SELECT month, plant_id, fuel, {_megawatthours('net_generation', 'net_units')} AS net_mwh,
+       {_megawatthours('gross_generation', 'gross_units')} AS gross_mwh
+FROM facts
+"""
+
+CORRECT_COUNTY_NAMES_SQL = _with(*WAREHOUSE, ATLAS_ROWS_CTE) + r""",
+listed AS (
+    SELECT s.code AS state, regexp_replace(strip_accents(lower(a.county)), '\s+county$', '') AS k, first(a.county ORDER BY a.seq) AS county
+    FROM atlas a JOIN lookups s ON s.dimension = 'state' AND lower(s.name) = lower(a.state_name)
+    WHERE a.county IS NOT NULL GROUP BY ALL
+),
+named AS (SELECT plant_id, state, county AS stored_county, regexp_replace(strip_accents(lower(trim(county))), '\s+county$', '') AS k FROM plants),
+near AS (
+    SELECT n.state, n.k, l.county, levenshtein(n.k, l.k) AS edits FROM (SELECT DISTINCT state, k FROM named) n JOIN listed l ON l.state = n.state
+    WHERE levenshtein(n.k, l.k) <= 2
+    QUALIFY rank() OVER (PARTITION BY n.state, n.k ORDER BY levenshtein(n.k, l.k)) = 1
+),
+best AS (SELECT state, k, any_value(county) AS county, min(edits) AS edits FROM near GROUP BY state, k HAVING count(*) = 1)
+SELECT n.plant_id, n.state, n.stored_county, CASE WHEN n.stored_county = 'NA' THEN 'NA' ELSE coalesce(b.county, n.stored_county) END AS county,
+       CASE WHEN n.stored_county = 'NA' THEN 'missing' WHEN b.edits = 0 THEN 'listed' WHEN b.edits > 0 THEN 'typo' ELSE 'unknown' END AS outcome
+FROM named n LEFT JOIN best b ON b.state = n.state AND b.k = n.k
+"""
+
 STATEMENTS: dict[str, str] = {
     "classify_responses": CLASSIFY_RESPONSES_SQL,
     "request_truncation_audit": REQUEST_TRUNCATION_AUDIT_SQL,
@@ -883,4 +964,10 @@ STATEMENTS: dict[str, str] = {
     "entity_name_conflicts": ENTITY_NAME_CONFLICTS_SQL,
     "frozen_attribute_drift": FROZEN_ATTRIBUTE_DRIFT_SQL,
     "atlas_coordinate_conflicts": ATLAS_COORDINATE_CONFLICTS_SQL,
+    "generator_month_status": GENERATOR_MONTH_STATUS_SQL,
+    "technology_trends": TECHNOLOGY_TRENDS_SQL,
+    "owner_concentration": OWNER_CONCENTRATION_SQL,
+    "backfill_balancing_authorities": BACKFILL_BALANCING_AUTHORITIES_SQL,
+    "normalize_generation_units": NORMALIZE_GENERATION_UNITS_SQL,
+    "correct_county_names": CORRECT_COUNTY_NAMES_SQL,
 }

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.operators import audits, graph, imputation, repairs, spatial
+from wattlake.operators import audits, graph, imputation, repairs, spatial, spelling
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
-from wattlake.plans import analytics, build, reports, restarts
+from wattlake.plans import analytics, build, reports, restarts, stored
 from wattlake.plans.warehouse import Warehouse
-from wattlake.session import materialize
+from wattlake.session import materialize, scratch_path
 from wattlake.sources import feeds, lists, responses
+from wattlake.sources import warehouse as store
 from wattlake.sources.feeds import generator_rows
 from wattlake.streaming import health, loads
 
@@ -151,13 +152,43 @@ def backfill_counties_from_atlas(spark: SparkSession, data_dir: str) -> DataFram
     return fixed.select("plant_id", "state", "county")
 
 
-def backfill_counties_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plants after repointing NA counties to the latest county in their generator rows."""
+def backfill_counties_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plants after repointing NA counties to the latest county in their generator rows; writes them and the counties."""
     wh = Warehouse(spark, data_dir)
     fixed, _ = repairs.backfill_counties_from_feed(wh.plants, wh.county_spellings, wh.gen_rows)
+    fixed = materialize(fixed, "plants")
+    build.write_places(fixed, wh.counties, out_dir or scratch_path(spark, "repaired-places"))
     return fixed.select("plant_id", "state", "county")
 
 
+def correct_county_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plants with their county respelled or corrected as the atlas names it; writes them and the counties."""
+    wh = Warehouse(spark, data_dir)
+    states = wh.lookups.filter(F.col("dimension") == "state")
+    found = materialize(spelling.correct_county_names(wh.plants, wh.atlas, states), "corrected-plants")
+    build.write_places(found, wh.counties, out_dir or scratch_path(spark, "repaired-places"))
+    return found.select("plant_id", "state", "stored_county", "county", "outcome")
+
+
+def backfill_balancing_authorities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Generators with missing balancing authorities taken from later reports; writes them as a generators table."""
+    wh = Warehouse(spark, data_dir)
+    found = materialize(repairs.backfill_balancing_authorities(wh.inventory, wh.gen_rows, wh.codes), "repaired-generators")
+    tables = build.generator_tables(found, wh.entities, wh.intervals, wh.codes)
+    store.write_table("generators", tables["generators"], out_dir or scratch_path(spark, "repaired-generators"))
+    return found.select("plant_id", "generator_id", "ba_code", "source")
+
+
+def normalize_generation_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Facts in megawatt-hours; writes them, and those with an unknown unit to a table of their own."""
+    out = (out_dir or scratch_path(spark, "normalized-facts")).rstrip("/")
+    facts = repairs.normalize_units(Warehouse(spark, data_dir).facts())
+    facts.write.parquet(f"{out}/facts")
+    facts = spark.read.schema(facts.schema).parquet(f"{out}/facts")
+    facts.filter(~(repairs.known_unit("net_units") & repairs.known_unit("gross_units"))).write.parquet(f"{out}/unknown_units")
+    return facts.select("month", "plant_id", "fuel", "net_mwh", "gross_mwh")
+
+
 def attach_plant_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant coordinates from the last atlas row of each plant."""
     wh = Warehouse(spark, data_dir)
@@ -345,6 +376,26 @@ def generator_status_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.generator_status_months(Warehouse(spark, data_dir).intervals)
 
 
+def generator_month_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status per generator and month, with months that no report covers marked."""
+    wh = Warehouse(spark, data_dir)
+    monthly = materialize(gens.monthly_status(wh.gen_rows), "monthly-status")
+    intervals = gens.loaded_runs(gens.status_runs(monthly), wh.codes, wh.inventory)
+    return analytics.generator_month_status(intervals, monthly)
+
+
+def technology_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, capacity share and age of each technology's fleet, year by year."""
+    wh = Warehouse(spark, data_dir)
+    return analytics.technology_trends(wh.intervals, wh.inventory)
+
+
+def owner_concentration(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How concentrated the ownership of active capacity is in each state at a point in time."""
+    wh = Warehouse(spark, data_dir)
+    return analytics.owner_concentration(wh.active(as_of), wh.inventory, wh.plants)
+
+
 def retired_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generators last seen before the feed's last month."""
     wh = Warehouse(spark, data_dir)
@@ -436,6 +487,14 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_warehouse(spark, data_dir)
 
 
+def stored_warehouse_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build a warehouse, offer its tables as views, write all reports from them and sum each one up."""
+    out = (out_dir or scratch_path(spark, "warehouse")).rstrip("/")
+    build.build_warehouse(spark, data_dir, out)
+    stored.create_views(spark, out)
+    return stored.write_reports(stored.StoredWarehouse(spark, out), f"{out}/_reports")
+
+
 def warehouse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fourteen tables, read them back with declared types, count rows."""
     return build.warehouse_roundtrip(spark, data_dir)

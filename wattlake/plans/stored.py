@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators import generators as gens
+from wattlake.plans import reports
 from wattlake.sources.warehouse import TABLES, read_table
 
+#: Columns of which a report has one at most; its sum is the report's total.
+TOTALS = ("mismatches", "net", "fuel_net", "generators", "capacity")
+
 
 def create_views(spark: SparkSession, root: str) -> None:
     """A temporary view per stored table, under the table's name, for SQL."""
@@ -93,3 +97,45 @@ class StoredWarehouse:
 
     def active(self, as_of="2021-12-01", statuses=gens.ACTIVE_STATUSES) -> DataFrame:
         return gens.active_generators(self.intervals, self.inventory, as_of, statuses)
+
+
+def all_reports(wh: StoredWarehouse) -> dict[str, DataFrame]:
+    """The fourteen reports with their default parameters, from the stored tables alone."""
+    year, plants, labels = reports.DEFAULT_YEAR, wh.plants, wh.fuel_labels
+    return {
+        "unit_audit": reports.unit_audit(wh.facts()),
+        "state_generation": reports.state_generation(wh.facts(year), plants),
+        "state_primary_fuel": reports.state_primary_fuel(wh.facts(year), plants, labels),
+        "plants_using_fuel": reports.plants_using_fuel(wh.facts(), plants),
+        "monthly_plant_production": reports.monthly_plant_production(wh.facts(), plants, labels, wh.coordinates),
+        "state_subcategory_generation": reports.state_subcategory_generation(wh.facts(), plants, labels),
+        "state_fuel_pivot": reports.state_fuel_pivot(wh.facts(year), plants, labels),
+        "county_generation": reports.county_generation(wh.facts(year), plants),
+        "monthly_subcategory_generation": reports.monthly_subcategory_generation(wh.facts(), labels),
+        "yearly_subcategory_generation": reports.yearly_subcategory_generation(wh.facts(), labels),
+        "generators_started_per_year": reports.generators_started_per_year(wh.inventory),
+        "entity_capacity": reports.entity_capacity(wh.active(), wh.inventory, wh.entities, wh.codes),
+        "top_plants_by_capacity": reports.top_plants_by_capacity(wh.active(), wh.inventory, wh.entities, plants, labels),
+        "capacity_by_subcategory": reports.capacity_by_subcategory(wh.active(statuses=("OP",)), wh.inventory, labels),
+    }
+
+
+def write_reports(wh: StoredWarehouse, out_dir: str) -> DataFrame:
+    """Write every report to ``<out_dir>/<report>`` and return (report, rows, total).
+
+    ``total`` sums the report's column of ``TOTALS``, for the pivot all cells;
+    it is NULL for a report without such a column or without values.
+    """
+    summary = None
+    for name, report in all_reports(wh).items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        report.write.parquet(path)
+        rows = wh.spark.read.schema(report.schema).parquet(path)
+        summed = rows.columns[1:] if name == "state_fuel_pivot" else [c for c in TOTALS if c in rows.columns]
+        cells = F.aggregate(F.array(*(F.coalesce(f"`{c}`", F.lit(0)).cast("decimal(38,2)") for c in summed)), F.lit(0).cast("decimal(38,2)"),
+                            lambda a, x: (a + x).cast("decimal(38,2)"))
+        value = F.when(F.coalesce(*(F.col(f"`{c}`").cast("string") for c in summed)).isNotNull(), cells) if summed else F.lit(None)
+        part = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(value.cast("decimal(38,2)")).cast("decimal(38,2)").alias("total")) \
+            .select(F.lit(name).alias("report"), "rows", "total")
+        summary = part if summary is None else summary.unionByName(part)
+    return summary

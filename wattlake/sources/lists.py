@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import COORDINATE, long_from_text, measure
+from wattlake.operators.keys import assign_dense_ids
 
 # Lookup facets the API serves, and the facet of each plant list.
 LOOKUP_FACETS = ("state", "technology", "energy_source_code", "sector", "status",
@@ -29,15 +30,31 @@ def read_lookup_facets(facets: DataFrame, plant_facets: DataFrame) -> DataFrame:
 
 
 def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of one CSV file with a header, as text, with ``row_num`` in file order.
+    """The records of a CSV file, or of a folder of CSV files in name order, as text with ``row_num`` 1, 2, 3 and so on.
 
     Column names are put in lower case, so the result goes straight into
-    :func:`read_plant_atlas` or :func:`read_fuel_taxonomy`.  Quoted fields may
-    hold line breaks; the file is therefore read by one task, which suits
-    these hand-made and exported lists but not the feeds.
+    :func:`read_plant_atlas` or :func:`read_fuel_taxonomy`.  Empty fields and
+    the text ``NA`` are NULL.  Quoted fields may hold commas, quotes and line
+    breaks; each file is therefore read by one task.
     """
     rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    return rows.toDF(*(c.strip().lower() for c in rows.columns)).withColumn("row_num", F.monotonically_increasing_id() + 1)
+    known = [F.when(~F.col(f"`{c}`").isin("", "NA"), F.col(f"`{c}`")).alias(c.strip().lower()) for c in rows.columns]
+    numbered = rows.select(*known, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    return assign_dense_ids(numbered, ["_file", "_at"], "row_num").drop("_file", "_at")
+
+
+def read_list_files(spark: SparkSession, atlas_path: str, taxonomy_path: str) -> DataFrame:
+    """Both hand-made lists from their CSV files, one row per record in file order.
+
+    Columns: file (``plant_atlas`` or ``fuel_taxonomy``), seq, code (plant code
+    or fuel id), the atlas's county, state_name, latitude and longitude, and the
+    taxonomy's symbol, category and subcategory.
+    """
+    atlas = read_plant_atlas(read_csv_rows(spark, atlas_path)).withColumnRenamed("plant_code", "code")
+    taxonomy = read_fuel_taxonomy(read_csv_rows(spark, taxonomy_path)).withColumnRenamed("fuel_id", "code")
+    both = (atlas.withColumn("file", F.lit("plant_atlas"))
+            .unionByName(taxonomy.withColumn("file", F.lit("fuel_taxonomy")), allowMissingColumns=True))
+    return both.select("file", "seq", "code", "county", "state_name", "latitude", "longitude", "symbol", "category", "subcategory")
 
 
 def _missing_text(c):
