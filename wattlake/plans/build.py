@@ -209,6 +209,8 @@ UNIQUE_KEYS = {
     "gen_dates": [["plant_id", "gen_id", "genstatus", "start_date", "end_date"]],
     "production": [["month_year", "plant_id", "fuel_id"]],
 }
+# Names that are unique ignoring case and accents.
+NAME_COLUMNS = ("county_name", "entity_name")
 # (table, columns) -> (parent table, parent columns)
 FOREIGN_KEYS = [
     ("counties", ["state"], "states", ["symbol"]),
@@ -239,7 +241,7 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, violations) for keys, foreign keys and text widths.
 
     A key violation counts every row whose non-NULL key occurs more than
-    once; a foreign key counts non-NULL references without a parent; a width
+    once, names of counties and owners compared ignoring case and accents; a foreign key counts non-NULL references without a parent; a width
     rule counts longer texts.  Rules without violations are listed with 0.
     """
     parts = []
@@ -252,7 +254,7 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
     def dup_rows(table, cols, rule):
         df = tables[table].filter(present(cols))
-        dups = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+        dups = (df.groupBy(*[name_key(c) if c in NAME_COLUMNS else F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
                 .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")))
         return dups.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                            F.col("violations").cast("bigint"))

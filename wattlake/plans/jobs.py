@@ -8,6 +8,8 @@ is collected.  Optional keyword arguments carry the report parameters.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from wattlake.operators import audits, graph, imputation, repairs, spatial, spel
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
-from wattlake.plans import analytics, build, reports, restarts, stored
+from wattlake.plans import analytics, build, by_plant, reports, restarts, stored
 from wattlake.plans.warehouse import Warehouse
 from wattlake.session import materialize, scratch_path
 from wattlake.sources import feeds, lists, responses
@@ -495,6 +497,22 @@ def stored_warehouse_reports(spark: SparkSession, data_dir: str, out_dir: str |
     return stored.write_reports(stored.StoredWarehouse(spark, out), f"{out}/_reports")
 
 
+def plant_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everything about a plant in one record; generators, history and production are stored by plant on the way."""
+    wh = Warehouse(spark, data_dir)
+    out = out_dir or scratch_path(spark, "plant-records")
+    owners = wh.entities.select("entity_id", F.col("entity_name").alias("owner"))
+    inputs = {"generators": wh.inventory.join(owners, "entity_id", "left"), "history": wh.intervals, "facts": wh.facts()}
+    names = {name: f"by_plant_{name}_{uuid.uuid4().hex}" for name in inputs}
+    saved = {name: by_plant.save_by_plant(rows, names[name]) for name, rows in inputs.items()}
+    plants = materialize(wh.plants, "plants")
+    records = by_plant.plant_records(plants, repairs.attach_coordinates(plants, wh.atlas), saved["generators"], saved["history"], saved["facts"])
+    records.write.parquet(out)
+    for name in names.values():
+        spark.sql(f"DROP TABLE {name}")
+    return spark.read.schema(records.schema).parquet(out)
+
+
 def warehouse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fourteen tables, read them back with declared types, count rows."""
     return build.warehouse_roundtrip(spark, data_dir)
