@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,16 @@ class Pieces:
             yield [i for part in reversed(parts) for i in self.spell(part)]
 
 
+def find_new(last: dict[str, Any], words: list[str], find: Callable[[list[str]], Iterable[Any]]) -> list[Any]:
+    """What ``find`` gives for each of the sorted ``words``; those that ``last``, the batch before, has are not looked at again."""
+    new = [word for word in words if word not in last]
+    fresh = dict(zip(new, find(new)))
+    found = [last[word] if word in last else fresh[word] for word in words]
+    last.clear()
+    last.update(zip(words, found))
+    return found
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``BATCH_ROWS``."""
     for batch in batches:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattlake.llm.pieces import Pieces, distinct_words, small_batches
+from wattlake.llm.pieces import Pieces, distinct_words, find_new, small_batches
 
 #: Rows decoded at once.
 DECODE_ROWS = 500
@@ -29,8 +29,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     ``model`` is a SentencePiece model file's content that leaves text as it is
     (no normalisation).  The ids are those of its own encoder, without begin
-    and end marks.  Each batch's distinct words are sorted and split in one
-    walk.  NULL and empty texts have no ids; other columns pass through.
+    and end marks.  Each batch's distinct words are sorted, and those that the
+    batch before did not have are split in one walk.  NULL and empty texts have no ids; other columns pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"model": model})
     rest = docs.drop("text", "ids")
@@ -39,10 +39,11 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value["model"])
         pieces.pairs = shared.value.setdefault("pairs", pieces.pairs)  # the worker's next tasks go on with them
+        last = shared.value.setdefault("last", {})
         for batch in small_batches(batches):
             words, which, blocks = distinct_words(batch.column("text"))
             lengths, flat = np.zeros(len(words), np.int64), []
-            for i, ids in enumerate(pieces.split(words)):
+            for i, ids in enumerate(find_new(last, words, pieces.split)):
                 lengths[i] = len(ids)
                 flat += ids
             flat, starts = np.array(flat, np.int32), np.cumsum(lengths) - lengths

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.pieces import Pieces, distinct_words, small_batches
+from wattlake.llm.pieces import Pieces, distinct_words, find_new, small_batches
 
 
 def word_counts(pieces: Pieces, words: list[str]) -> np.ndarray:
@@ -39,9 +39,11 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value["model"])
         pieces.pairs = shared.value.setdefault("pairs", pieces.pairs)  # the worker's next tasks go on with them
+        last = shared.value.setdefault("last", {})
         for batch in small_batches(batches):
             words, which, blocks = distinct_words(batch.column("text"))
-            sums = np.concatenate([[0], np.cumsum(word_counts(pieces, words)[which])]) if words else np.zeros(1, np.int64)
+            counts = np.array(find_new(last, words, lambda new: word_counts(pieces, new).tolist()), np.int64)
+            sums = np.concatenate([[0], np.cumsum(counts[which])]) if words else np.zeros(1, np.int64)
             bounds = [b for _, b in blocks]
             tokens = np.concatenate([np.diff(sums[b]) for b in bounds]) if bounds else np.zeros(0, np.int64)
             lengths = np.concatenate([np.diff(b) for b in bounds]) if bounds else np.zeros(0, np.int64)
