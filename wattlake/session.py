@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Intermediate tables of this process and the folders written for them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def get_session(app_name: str = "wattlake", master: str | None = None,
@@ -72,5 +75,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     execution choose broadcast joins for small results.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders of tables that :func:`materialize` returned and that nothing will read any more."""
+    for table in tables:
+        jvm, path = table.sparkSession._jvm, _written.pop(table)
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
