@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.components import connected_components
 from wattlake.llm.words import mix, shingle_sets
-from wattlake.session import materialize
+from wattlake.session import discard, materialize
 
 #: Longest extension of a prefix: so many shared tokens can be asked for.
 MOST_MATCHES = 16
@@ -127,7 +127,7 @@ def shared_postings(docs: DataFrame, weights: np.ndarray, buckets: int, words: i
                 tokens.append(first & ~np.uint64(31) | np.uint64(matches - 1) | late.astype(np.uint64) << np.uint64(4))
                 nodes.append(np.full(len(first), node))
                 held += len(first)
-                if held > 4 * BUCKET_POSTINGS:
+                if held > BUCKET_POSTINGS // 2:
                     yield pack(tokens, nodes)
                     tokens, nodes, held = [], [], 0
         if held:
@@ -243,8 +243,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     nodes = materialize(prints.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.when(F.min("doc_id").isNull(), F.min("unnamed")).alias("unnamed"), F.max("n_shingles").alias("n")), "shingle-nodes")
     total = nodes.agg(F.sum("n")).first()[0] or 0
-    postings = materialize(shared_postings(docs, weights, total * (105 - percent) // 100 // BUCKET_POSTINGS + 8, words, percent), "postings")
-    postings = materialize(candidates(postings), "postings")
+    shared = materialize(shared_postings(docs, weights, total * (105 - percent) // 100 // BUCKET_POSTINGS + 8, words, percent), "postings")
+    postings = materialize(candidates(shared), "postings")
+    discard(shared)
 
     leads = leaders(postings)
     heads = leads.select(F.col("leader").alias("node")).distinct().withColumn("leads", F.lit(True))
