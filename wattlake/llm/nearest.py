@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.session import materialize
+
 #: Rows of the sample that the lists are fitted on.
 SAMPLE = 20_000
 #: Vectors, or queries, that one task holds against each other.
@@ -75,7 +77,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     vectors as given; only which candidates are looked at is approximate.
 
     Every vector belongs to one of about rows / ``list_size`` lists, at most
-    4,096; a query reads the best ``probe_share`` of them.  Lists are fitted and
+    4,096; a query reads the best ``probe_share`` of them.  It starts with its
+    best list and goes on with three times as many lists as it has read; the
+    ``k``-th score so far is what vectors of the next lists have to reach.  Lists are fitted and
     ranked on vectors lifted to one length, so long vectors are found as well.
     Centres come from ``SAMPLE`` rows.  Of equal vectors only the first ``k`` + 1 can be found, so
     only these are listed.  Large lists are dealt in blocks.
@@ -95,7 +99,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     rotation = np.linalg.qr(np.random.default_rng(11).standard_normal((dims, dims)))[0]
     shared = vectors.sparkSession.sparkContext.broadcast((centres, rotation))
 
-    def assign(name: str, lists: int):
+    def assign(name: str, begin: int, end: int):
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres = shared.value[0]
             for batch in batches:
@@ -103,9 +107,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
                 if name == "query_id":  # a query's length does not change the order of its inner products
                     found = found * (longest / np.linalg.norm(found.astype(np.float64), axis=1, keepdims=True))
                 fit = lifted(found, longest) @ centres.T - (centres ** 2).sum(axis=1) / 2
-                best = np.argpartition(-fit, lists - 1, axis=1)[:, :lists] if len(batch) else np.zeros((0, lists), np.int64)
-                rows = pa.array(np.repeat(np.arange(len(batch)), lists))
-                yield pa.record_batch([batch.column(name).take(rows), batch.column("embedding").take(rows), best.ravel().astype(np.int32)], [name, "embedding", "list"])
+                best = np.argsort(-fit, axis=1, kind="stable")[:, begin:end] if end > 1 else fit.argmax(axis=1)[:, None]
+                rows = pa.array(np.repeat(np.arange(len(batch)), best.shape[1]))
+                yield pa.record_batch([*(x.take(rows) for x in batch.columns), best.ravel().astype(np.int32)], [*batch.schema.names, "list"])
         return read
 
     def search(members: pa.Table, queries: pa.Table) -> pa.Table:
@@ -119,31 +123,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
         norms = (exact ** 2).sum(axis=1)
         head = max(4 * k, 1)
         found = []
-        for query_id, vector in zip(queries.column("query_id").to_numpy(), _matrix(queries.column("embedding"), dims).astype(np.float64)):
-            first = np.flatnonzero(ids[:head] != query_id)
+        for query_id, least, vector in zip(queries.column("query_id").to_numpy(), queries.column("least").to_numpy(), _matrix(queries.column("embedding"), dims).astype(np.float64)):
+            known = 0 if np.isfinite(least) else head  # without a score to reach, some vectors are read whole to get one
+            first = np.flatnonzero(ids[:known] != query_id)
             scores = exact[first] @ vector
-            least = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
-            if np.isfinite(least):
-                more = head + scan((vector @ rotation).astype(np.float32), turned[head:], norms[head:], least)
+            reach = np.partition(scores, -k)[-k] if len(scores) >= k else least
+            if np.isfinite(reach):
+                more = known + scan((vector @ rotation).astype(np.float32), turned[known:], norms[known:], reach)
             else:
-                more = np.arange(head, len(ids))
+                more = np.arange(known, len(ids))
             more = more[ids[more] != query_id]
             near = np.concatenate([first, more])
             scores = np.concatenate([scores, exact[more] @ vector])
             top = np.argsort(-scores, kind="stable")[:k]
+            top = top[scores[top] >= least]
             found.append((np.full(len(top), query_id), ids[near[top]], scores[top]))
         return pa.table([np.concatenate([f[i] for f in found]) for i in range(3)], ["query_id", "vec_id", "score"])
 
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    members = (good.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") <= k + 1).drop("_copy")
-               .mapInArrow(assign("vec_id", 1), "vec_id long, embedding array<float>, list int"))
-    probing = asked.mapInArrow(assign("query_id", probes), "query_id long, embedding array<float>, list int")
+    members = materialize(good.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") <= k + 1).drop("_copy")
+                          .mapInArrow(assign("vec_id", 0, 1), "vec_id long, embedding array<float>, list int"), "listed-vectors")
     cut = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
-    blocks = F.broadcast(cut(members, "parts").join(cut(probing, "turns"), "list"))
-    deal = lambda df, own, other, key: (df.join(blocks, "list").withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
-                                        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("parts", "turns"))
     keys = ["list", "part", "turn"]
-    pairs = deal(members, "part", "turn", "vec_id").groupBy(*keys).cogroup(deal(probing, "turn", "part", "query_id").groupBy(*keys))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.applyInArrow(search, "query_id long, vec_id long, score double")
-            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double, rank int")
+    begin, end = 0, 1
+    while begin < probes:
+        reached = best.filter(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+        probing = (asked.join(reached, "query_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+                   .mapInArrow(assign("query_id", begin, min(end, probes)), "query_id long, embedding array<float>, least double, list int"))
+        blocks = F.broadcast(cut(members, "parts").join(cut(probing, "turns"), "list"))
+        deal = lambda df, own, other, key: (df.join(blocks, "list").withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
+                                            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("parts", "turns"))
+        pairs = deal(members, "part", "turn", "vec_id").groupBy(*keys).cogroup(deal(probing, "turn", "part", "query_id").groupBy(*keys))
+        found = best.drop("rank").union(pairs.applyInArrow(search, "query_id long, vec_id long, score double"))
+        best = materialize(found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k), "nearest-so-far")
+        begin, end = end, 4 * end
+    return best.select("query_id", "rank", "vec_id", "score")
