@@ -88,3 +88,29 @@ def test_csv_folder_keeps_order_and_text(spark):
      .write.csv(path, header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
     rows = read_csv_rows(spark, path).orderBy("row_num").collect()
     assert [(r.row_num, int(r.n), r.t) for r in rows] == [(i + 1, i, None if t == "NA" else t) for i, t in enumerate(texts)]
+
+
+def test_all_repairs_in_order(spark, odd_dir):
+    out = scratch_path(spark, "repaired")
+    report = {r.repair: (r.position, r.rows, r.changed, r.remaining) for r in jobs.repair_warehouse(spark, odd_dir, out).collect()}
+    assert [p for p, *_ in sorted(report.values())] == list(range(1, 8))
+    plants = {r.plant_id: (r.state, r.county) for r in jobs.plant_dimension(spark, odd_dir).collect()}
+    first = {r.plant_id: (r.state, r.county) for r in jobs.backfill_counties_from_atlas(spark, odd_dir).collect()}
+    assert report["backfill_counties_from_atlas"][1:] == (len(plants), sum(plants[i] != first[i] for i in plants), sum(c == "NA" for _, c in first.values()))
+    codes = jobs.backfill_balancing_authorities(spark, odd_dir).collect()
+    assert report["backfill_balancing_authorities"][1:] == (len(codes), sum(r.source in ("generator", "plant") for r in codes), sum(r.source == "none" for r in codes))
+    facts = {(r.month, r.plant_id, r.fuel): r.gross_generation for r in jobs.load_monthly_production(spark, odd_dir).collect()}
+    fixed = {(r.month, r.plant_id, r.fuel): r.gross_generation for r in jobs.repair_saturated_gross(spark, odd_dir).collect()}
+    assert report["repair_saturated_gross"][1:3] == (len(facts), sum(facts[k] != fixed[k] for k in facts))
+    places = store.read_table(spark, "plants", out)
+    assert places.count() == len(plants)
+    assert places.filter("latitude is null or longitude is null").count() == report["attach_plant_coordinates"][3]
+    assert store.read_table(spark, "production", out).count() == len(facts)
+
+
+def test_recovered_generators_join_the_warehouse(spark, odd_dir):
+    out = scratch_path(spark, "recovered")
+    found = jobs.recover_refused_generators(spark, odd_dir, out)
+    got, loaded = found.filter("from_month is not null").count(), jobs.load_generator_inventory(spark, odd_dir).count()
+    assert got and store.read_table(spark, "generators", out).count() == loaded + got
+    assert spark.read.parquet(f"{out}/_refusals/generator_rejects").count() == found.count() - got

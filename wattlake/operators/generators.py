@@ -23,6 +23,7 @@ FROZEN = ("state", "plant_name", "county", "entity_id", "entity_name", "sector",
 HAWAII = "HI"
 HAWAII_AUTHORITY = "HECO"
 ACTIVE_STATUSES = ("OP", "SB")
+VERSIONED = ("entity_id", "fuel", "technology", "ba_code", "nameplate_mw")
 INVENTORY_COLUMNS = ("plant_id", "generator_id", "entity_id", "fuel", "technology", "ba_code",
                      "nameplate_mw", "summer_mw", "winter_mw", "first_operating_month")
 
@@ -136,6 +137,26 @@ def status_runs(monthly: DataFrame) -> DataFrame:
             .drop("_run"))
 
 
+def generator_versions(gen_rows: DataFrame) -> DataFrame:
+    """Dated versions of each generator's owner, fuel, technology, authority and capacity.
+
+    Of each month the first row in arrival order counts.  A NULL is no change:
+    it takes the value known before it, or else the first one known after it.
+    A version lasts as long as all attributes stay the same; missing months
+    don't end it.
+    """
+    monthly = (gen_rows.groupBy(*GEN_KEY, F.col("period").alias("month")).agg(first_row(["response_id", "pos"], VERSIONED))
+               .select(*GEN_KEY, "month", *unpack("_row", VERSIONED)))
+    w = Window.partitionBy(*GEN_KEY).orderBy("month")
+    sofar, onward = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(0, Window.unboundedFollowing)
+    known = monthly.select(*GEN_KEY, "month", *[F.coalesce(F.last(c, True).over(sofar), F.first(c, True).over(onward)).alias(c) for c in VERSIONED])
+    state = F.struct(*VERSIONED)
+    changed = F.lag("month").over(w).isNull() | ~state.eqNullSafe(F.lag(state).over(w))
+    return (known.withColumn("_new", changed.cast("int")).withColumn("version", F.sum("_new").over(sofar).cast("int"))
+            .groupBy(*GEN_KEY, "version")
+            .agg(F.min("month").alias("from_month"), F.max("month").alias("to_month"), *[F.first(c).alias(c) for c in VERSIONED]))
+
+
 def generator_status_intervals(gen_rows: DataFrame, lookups: DataFrame,
                                inventory: DataFrame) -> DataFrame:
     """Runs (plant_id, generator_id, status, start_month, end_month) of loaded generators.

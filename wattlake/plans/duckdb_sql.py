@@ -884,6 +884,48 @@ SELECT month, plant_id, fuel, {_megawatthours('net_generation', 'net_units')} AS
 FROM facts
 """
 
+GENERATOR_VERSIONS_SQL = _with(*FULL) + """,
+kept AS (
+    SELECT * FROM valid_gen QUALIFY row_number() OVER (PARTITION BY plant_id, generator_id, period ORDER BY response_id, pos) = 1
+),
+known AS (
+    SELECT plant_id, generator_id, period AS month, """ + ", ".join(
+    f"coalesce(last_value({c} IGNORE NULLS) OVER sofar, first_value({c} IGNORE NULLS) OVER onward) AS {c}"
+    for c in ("entity_id", "fuel", "technology", "ba_code", "nameplate_mw")) + """
+    FROM kept WINDOW sofar AS (PARTITION BY plant_id, generator_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                     onward AS (PARTITION BY plant_id, generator_id ORDER BY period ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+marked AS (
+    SELECT *, (lag(month) OVER w IS NULL OR entity_id IS DISTINCT FROM lag(entity_id) OVER w OR fuel IS DISTINCT FROM lag(fuel) OVER w
+               OR technology IS DISTINCT FROM lag(technology) OVER w OR ba_code IS DISTINCT FROM lag(ba_code) OVER w
+               OR nameplate_mw IS DISTINCT FROM lag(nameplate_mw) OVER w)::INT AS new
+    FROM known WINDOW w AS (PARTITION BY plant_id, generator_id ORDER BY month)
+),
+numbered AS (SELECT *, CAST(sum(new) OVER (PARTITION BY plant_id, generator_id ORDER BY month) AS INTEGER) AS version FROM marked)
+SELECT plant_id, generator_id, version, min(month) AS from_month, max(month) AS to_month, any_value(entity_id) AS entity_id, any_value(fuel) AS fuel,
+       any_value(technology) AS technology, any_value(ba_code) AS ba_code, any_value(nameplate_mw) AS nameplate_mw
+FROM numbered GROUP BY plant_id, generator_id, version
+"""
+
+RECOVER_REFUSED_GENERATORS_SQL = _with(*FULL) + """,
+refused AS (SELECT plant_id, generator_id, reason FROM gen_judged WHERE reason IS NOT NULL),
+owned AS (
+    SELECT v.* EXCLUDE (entity_id), CASE WHEN i.entity_id IS NOT NULL THEN i.entity_id ELSE n.entity_id END AS owner
+    FROM valid_gen v LEFT JOIN entities i ON i.entity_id = v.entity_id
+    LEFT JOIN entities n ON strip_accents(lower(n.entity_name)) = strip_accents(lower(v.entity_name))
+),
+sound AS (
+    SELECT * FROM owned
+    WHERE owner IS NOT NULL AND NOT bad_capacity AND fuel IN (SELECT code FROM fuel_codes)
+      AND technology IN (SELECT code FROM lookups WHERE dimension = 'technology') AND sector IN (SELECT code FROM lookups WHERE dimension = 'sector')
+    QUALIFY row_number() OVER (PARTITION BY plant_id, generator_id ORDER BY period, response_id, pos) = 1
+)
+SELECT r.plant_id, r.generator_id, r.reason, s.period AS from_month, s.owner AS entity_id, s.fuel, s.technology,
+       CASE WHEN s.ba_code IN (SELECT code FROM lookups WHERE dimension = 'balancing_authority') THEN s.ba_code WHEN s.state = 'HI' THEN 'HECO' END AS ba_code,
+       s.nameplate_mw, s.first_operating_month
+FROM refused r LEFT JOIN sound s ON s.plant_id = r.plant_id AND s.generator_id IS NOT DISTINCT FROM r.generator_id
+"""
+
 CORRECT_COUNTY_NAMES_SQL = _with(*WAREHOUSE, ATLAS_ROWS_CTE) + r""",
 listed AS (
     SELECT s.code AS state, regexp_replace(strip_accents(lower(a.county)), '\s+county$', '') AS k, first(a.county ORDER BY a.seq) AS county
@@ -970,4 +1012,6 @@ STATEMENTS: dict[str, str] = {
     "backfill_balancing_authorities": BACKFILL_BALANCING_AUTHORITIES_SQL,
     "normalize_generation_units": NORMALIZE_GENERATION_UNITS_SQL,
     "correct_county_names": CORRECT_COUNTY_NAMES_SQL,
+    "generator_versions": GENERATOR_VERSIONS_SQL,
+    "recover_refused_generators": RECOVER_REFUSED_GENERATORS_SQL,
 }

@@ -17,7 +17,7 @@ from wattlake.operators import audits, graph, imputation, repairs, spatial, spel
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
-from wattlake.plans import analytics, build, by_plant, reports, restarts, stored
+from wattlake.plans import analytics, build, by_plant, repair, reports, restarts, stored
 from wattlake.plans.warehouse import Warehouse
 from wattlake.session import materialize, scratch_path
 from wattlake.sources import feeds, lists, responses
@@ -497,6 +497,27 @@ def stored_warehouse_reports(spark: SparkSession, data_dir: str, out_dir: str |
     return stored.write_reports(stored.StoredWarehouse(spark, out), f"{out}/_reports")
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every repair in order, write the repaired tables and count what each one mended and left open."""
+    return repair.repair_warehouse(Warehouse(spark, data_dir), out_dir or scratch_path(spark, "repaired-warehouse"))
+
+
+def recover_refused_generators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refused generators with the values of their first sound month; writes the generators and history that this adds."""
+    wh = Warehouse(spark, data_dir)
+    found = materialize(repair.recovered_generators(wh), "recovered-generators")
+    repair.write_recovered(wh, found, out_dir or scratch_path(spark, "recovered-generators"))
+    return found.drop("summer_mw", "winter_mw")
+
+
+def generator_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every change of a generator's owner, fuel, technology, authority and capacity as dated versions; writes them."""
+    path = out_dir or scratch_path(spark, "generator-versions")
+    versions = gens.generator_versions(Warehouse(spark, data_dir).gen_rows)
+    versions.write.parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
 def plant_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Everything about a plant in one record; generators, history and production are stored by plant on the way."""
     wh = Warehouse(spark, data_dir)
