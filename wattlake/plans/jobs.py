@@ -23,7 +23,7 @@ from wattlake.session import materialize, scratch_path
 from wattlake.sources import feeds, lists, responses
 from wattlake.sources import warehouse as store
 from wattlake.sources.feeds import generator_rows
-from wattlake.streaming import health, loads
+from wattlake.streaming import facts, health, loads
 
 DEFAULT_AS_OF = reports.DEFAULT_AS_OF
 
@@ -184,11 +184,11 @@ def backfill_balancing_authorities(spark: SparkSession, data_dir: str, out_dir:
 def normalize_generation_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Facts in megawatt-hours; writes them, and those with an unknown unit to a table of their own."""
     out = (out_dir or scratch_path(spark, "normalized-facts")).rstrip("/")
-    facts = repairs.normalize_units(Warehouse(spark, data_dir).facts())
-    facts.write.parquet(f"{out}/facts")
-    facts = spark.read.schema(facts.schema).parquet(f"{out}/facts")
-    facts.filter(~(repairs.known_unit("net_units") & repairs.known_unit("gross_units"))).write.parquet(f"{out}/unknown_units")
-    return facts.select("month", "plant_id", "fuel", "net_mwh", "gross_mwh")
+    converted = repairs.normalize_units(Warehouse(spark, data_dir).facts())
+    converted.write.parquet(f"{out}/facts")
+    converted = spark.read.schema(converted.schema).parquet(f"{out}/facts")
+    converted.filter(~(repairs.known_unit("net_units") & repairs.known_unit("gross_units"))).write.parquet(f"{out}/unknown_units")
+    return converted.select("month", "plant_id", "fuel", "net_mwh", "gross_mwh")
 
 
 def attach_plant_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,7 +556,7 @@ def restart_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_production_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production facts maintained from streamed pages and rows."""
-    return loads.stream_production_facts(spark, data_dir)
+    return facts.stream_production_facts(spark, data_dir)
 
 
 def stream_state_month_generation(spark: SparkSession, data_dir: str) -> DataFrame:

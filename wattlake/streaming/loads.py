@@ -152,14 +152,6 @@ def state_months_state(spark: SparkSession, root: str) -> DataFrame:
     return SnapshotTable(spark, root, "state_months", STATE_MONTHS).read(last)
 
 
-def stream_production_facts(spark: SparkSession, data_dir: str, root: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Production facts maintained from streamed pages and rows (final state)."""
-    root = root or scratch_path(spark, "stream-production")
-    run_production_stream(spark, data_dir, root, max_files_per_trigger=max_files_per_trigger)
-    return production_facts_state(spark, root)
-
-
 def stream_state_month_generation(spark: SparkSession, data_dir: str, root: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Net generation per (state, month), maintained as production pages stream in."""

@@ -61,10 +61,10 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if not any(ch in path for ch in "*?[") and path.endswith(".parquet"):
-        # A single table file: stream it through a glob under its folder.
+        # A single table file: stream it through a glob that matches its name alone.
         folder, _, name = path.rpartition("/")
         reader = reader.option("basePath", folder)
-        path = f"{folder}/{name[:-len('.parquet')]}*.parquet"
+        path = f"{folder}/{name[:-1]}[{name[-1]}]"
     return reader.parquet(path)
 
 
