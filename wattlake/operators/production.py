@@ -70,6 +70,13 @@ def last_per_fact(accepted: DataFrame) -> DataFrame:
             .select(*FACT_KEY, *unpack("_row", FACT_VALUES)))
 
 
+def first_and_last_per_fact(accepted: DataFrame) -> DataFrame:
+    """Facts as :func:`first_per_fact` gives them, with ``last_gross`` of the latest accepted row, from one pass over the rows."""
+    order = ["response_id", "pos"]
+    return (accepted.groupBy(*FACT_KEY).agg(first_row(order, FACT_VALUES), last_row(order, ["gross_generation"], "_last"))
+            .select(*FACT_KEY, *unpack("_row", FACT_VALUES), F.col("_last.gross_generation").alias("last_gross")))
+
+
 def refetch_conflicts(accepted: DataFrame) -> DataFrame:
     """Keys delivered more than once with differing net or gross values."""
     v = F.struct("net_generation", "gross_generation")

@@ -151,6 +151,19 @@ def repair_saturated_gross(facts: DataFrame, latest_rows: DataFrame,
             .drop("_gross", "_hit"))
 
 
+def overwrite_saturated_gross(facts: DataFrame, ceiling: str = GROSS_CEILING) -> DataFrame:
+    """Facts with ``last_gross`` in place of gross wherever the plant has a saturated value.
+
+    ``facts`` are stored and come from
+    :func:`~wattlake.operators.production.first_and_last_per_fact`, so the feed
+    is read once and facts are only joined with the few saturated plants.
+    """
+    saturated = saturated_plants(facts, ceiling).select("plant_id", F.lit(True).alias("_saturated"))
+    return (facts.join(saturated, "plant_id", "left")
+            .withColumn("gross_generation", F.when(F.col("_saturated"), F.col("last_gross")).otherwise(F.col("gross_generation")))
+            .drop("_saturated", "last_gross"))
+
+
 def attach_coordinates(plants: DataFrame, atlas: DataFrame) -> DataFrame:
     """Plants with latitude and longitude from their last atlas row (NULLs included)."""
     last = (atlas.filter(F.col("plant_code").isNotNull())

@@ -28,10 +28,15 @@ def _accents() -> tuple[str, str]:
     return "".join(c for c, _ in letters) + marks, "".join(base for _, base in letters)
 
 
-def plain_name(name: Column) -> Column:
-    """A county name as it is compared: trimmed, without case, accents and a final word "County"."""
+def plain_text(text: Column) -> Column:
+    """Text as it is compared: trimmed, without case and accents."""
     accented, base = _accents()
-    return F.regexp_replace(F.lower(F.translate(F.trim(name), accented, base)), r"\s+county\z", "")
+    return F.lower(F.translate(F.trim(text), accented, base))
+
+
+def plain_name(name: Column) -> Column:
+    """A county name as it is compared: like :func:`plain_text`, without a final word "County"."""
+    return F.regexp_replace(plain_text(name), r"\s+county\z", "")
 
 
 def _shorter(names: Column) -> Column:

@@ -175,8 +175,8 @@ def write_repaired_production(spark: SparkSession, data_dir: str, out_dir: str)
     and that folder is returned.
     """
     wh = Warehouse(spark, data_dir)
-    latest = prod.last_per_fact(wh.accepted_production())
-    repaired = repairs.repair_saturated_gross(wh.facts(), latest)
+    both = materialize(prod.first_and_last_per_fact(wh.accepted_production()), "first-and-last-facts")
+    repaired = repairs.overwrite_saturated_gross(both)
     return store.write_table("production", production_table(repaired, wh.codes), out_dir)
 
 

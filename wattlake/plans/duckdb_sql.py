@@ -926,6 +926,26 @@ SELECT r.plant_id, r.generator_id, r.reason, s.period AS from_month, s.owner AS
 FROM refused r LEFT JOIN sound s ON s.plant_id = r.plant_id AND s.generator_id IS NOT DISTINCT FROM r.generator_id
 """
 
+RECONCILE_PLANT_ATLAS_SQL = _with(*FULL, _active()) + r""",
+listed AS (
+    SELECT TRY_CAST(trim(plant_code) AS BIGINT) AS plant_id, nullif(nullif(strip_accents(lower(trim(plant_name))), ''), 'na') AS name,
+           nullif(nullif(strip_accents(lower(trim(state))), ''), 'na') AS state, county, TRY_CAST(total_mw AS DECIMAL(16,2)) AS atlas_mw
+    FROM plant_atlas WHERE TRY_CAST(trim(plant_code) AS BIGINT) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY TRY_CAST(trim(plant_code) AS BIGINT) ORDER BY row_num) = 1
+),
+capacity AS (SELECT plant_id, CAST(sum(nameplate_mw) AS DECIMAL(16,2)) AS loaded_mw FROM active GROUP BY plant_id),
+loaded AS (
+    SELECT p.plant_id, strip_accents(lower(trim(p.name))) AS name, strip_accents(lower(trim(s.name))) AS state, p.county, c.loaded_mw
+    FROM plants p LEFT JOIN lookups s ON s.dimension = 'state' AND s.code = p.state LEFT JOIN capacity c ON c.plant_id = p.plant_id
+)
+SELECT coalesce(l.plant_id, a.plant_id) AS plant_id, CASE WHEN a.plant_id IS NULL THEN 'loaded' WHEN l.plant_id IS NULL THEN 'atlas' ELSE 'both' END AS presence,
+       l.name <> a.name AS name_differs, l.state <> a.state AS state_differs,
+       CASE WHEN trim(l.county) NOT IN ('', 'NA') AND trim(a.county) NOT IN ('', 'NA')
+            THEN regexp_replace(strip_accents(lower(trim(l.county))), '\s+county$', '') <> regexp_replace(strip_accents(lower(trim(a.county))), '\s+county$', '')
+       END AS county_differs, a.atlas_mw, l.loaded_mw
+FROM loaded l FULL JOIN listed a ON a.plant_id = l.plant_id
+"""
+
 CORRECT_COUNTY_NAMES_SQL = _with(*WAREHOUSE, ATLAS_ROWS_CTE) + r""",
 listed AS (
     SELECT s.code AS state, regexp_replace(strip_accents(lower(a.county)), '\s+county$', '') AS k, first(a.county ORDER BY a.seq) AS county
@@ -1014,4 +1034,5 @@ STATEMENTS: dict[str, str] = {
     "correct_county_names": CORRECT_COUNTY_NAMES_SQL,
     "generator_versions": GENERATOR_VERSIONS_SQL,
     "recover_refused_generators": RECOVER_REFUSED_GENERATORS_SQL,
+    "reconcile_plant_atlas": RECONCILE_PLANT_ATLAS_SQL,
 }

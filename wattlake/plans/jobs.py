@@ -17,7 +17,7 @@ from wattlake.operators import audits, graph, imputation, repairs, spatial, spel
 from wattlake.operators import generators as gens
 from wattlake.operators import lookups as lk
 from wattlake.operators import production as prod
-from wattlake.plans import analytics, build, by_plant, repair, reports, restarts, stored
+from wattlake.plans import analytics, build, by_plant, forecast, repair, reports, restarts, stored
 from wattlake.plans.warehouse import Warehouse
 from wattlake.session import materialize, scratch_path
 from wattlake.sources import feeds, lists, responses
@@ -197,6 +197,13 @@ def attach_plant_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.attach_coordinates(wh.plants, wh.atlas).select("plant_id", "latitude", "longitude")
 
 
+def reconcile_plant_atlas(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Plants that only the atlas or only the warehouse has, and where the two disagree on name, state, county or capacity."""
+    wh = Warehouse(spark, data_dir)
+    states = wh.lookups.filter(F.col("dimension") == "state")
+    return audits.reconcile_plant_atlas(wh.plants, wh.raw("plant_atlas"), states, wh.active(as_of))
+
+
 def saturated_plants(spark: SparkSession, data_dir: str,
                      ceiling: str = repairs.GROSS_CEILING) -> DataFrame:
     """Plants with facts whose gross value sits exactly at the old column ceiling."""
@@ -206,8 +213,8 @@ def saturated_plants(spark: SparkSession, data_dir: str,
 def repair_saturated_gross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts after overwriting saturated plants' gross values with the latest feed values."""
     wh = Warehouse(spark, data_dir)
-    latest = prod.last_per_fact(wh.accepted_production())
-    return (repairs.repair_saturated_gross(wh.facts(), latest)
+    both = materialize(prod.first_and_last_per_fact(wh.accepted_production()), "first-and-last-facts")
+    return (repairs.overwrite_saturated_gross(both)
             .select("month", "plant_id", "fuel", "gross_generation"))
 
 
@@ -428,6 +435,12 @@ def owner_plant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # generation trends ------------------------------------------------------
+def generation_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Monthly net generation per state and subcategory as forecast from the years before, next to what came."""
+    wh = Warehouse(spark, data_dir)
+    return forecast.generation_forecast(wh.facts(), wh.plants, wh.fuel_labels, year)
+
+
 def storage_net_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net consumption of storage per state and year."""
     wh = Warehouse(spark, data_dir)

@@ -63,8 +63,8 @@ def repair_warehouse(wh: Warehouse, out_dir: str) -> DataFrame:
     inventory = materialize(repairs.backfill_balancing_authorities(inventory, wh.gen_rows, wh.codes), "generators")
     report("backfill_balancing_authorities", inventory, _differs(ba_code="old_code"), F.col("ba_code").isNull())
 
-    facts = wh.facts().withColumn("old_gross", F.col("gross_generation"))
-    facts = materialize(repairs.repair_saturated_gross(facts, prod.last_per_fact(wh.accepted_production())), "facts")
+    facts = materialize(prod.first_and_last_per_fact(wh.accepted_production()), "first-and-last-facts")
+    facts = materialize(repairs.overwrite_saturated_gross(facts.withColumn("old_gross", F.col("gross_generation"))), "facts")
     report("repair_saturated_gross", facts, _differs(gross_generation="old_gross"), F.coalesce(F.col("gross_generation") == F.lit(repairs.GROSS_CEILING).cast("decimal(14,2)"), F.lit(False)))
     facts = repairs.normalize_units(facts)
     report("normalize_generation_units", facts, _differs(net_generation="net_mwh", gross_generation="gross_mwh"),
