@@ -12,12 +12,14 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from wattlake.operators import generators as gens
+from wattlake.operators import keys
 from wattlake.operators import lookups as lk
 from wattlake.operators import plants as pl
 from wattlake.operators import production as prod
 from wattlake.operators import repairs
 from wattlake.operators.keys import assign_dense_ids, two_key_first_wins
 from wattlake.plans.restarts import pending_plants
+from wattlake.session import materialize
 from wattlake.sources.feeds import typed_generator_rows, typed_production_rows
 from wattlake.sources.lists import read_lookup_facets
 from wattlake.sources.responses import classify_pages
@@ -101,9 +103,9 @@ def test_pending_plants(spark):
     assert [r.plant_id for r in pending_plants(listed, loaded).collect()] == [2]
 
 
-def _accepted(spark, rows):
+def _accepted(spark, rows, few_rows=1000):
     df = spark.createDataFrame(rows, "a string, b string, o int")
-    acc, _ = two_key_first_wins(df, "a", "b", ["o"])
+    acc, _ = two_key_first_wins(df, "a", "b", ["o"], few_rows)
     return sorted((r.a, r.b) for r in acc.collect())
 
 
@@ -130,7 +132,16 @@ def test_two_key_first_wins_matches_sequential_inserts(spark):
     for _ in range(3):
         rows = [(rng.choice("ABCDEFG"), rng.choice(["x", "y", "z", "w", None]), i) for i in range(40)]
         rng.shuffle(rows)
-        assert sorted(_accepted(spark, rows), key=repr) == _sequential(rows)
+        for few_rows in (0, 25, 1000):
+            assert sorted(_accepted(spark, rows, few_rows), key=repr) == _sequential(rows)
+
+
+def test_a_chain_of_clashes_takes_few_writes(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr(keys, "materialize", lambda df, name: writes.append(name) or materialize(df, name))
+    rows = [(f"a{(i + 1) // 2}", f"b{i // 2}", i) for i in range(40)]  # each row clashes with the next
+    assert sorted(_accepted(spark, rows), key=repr) == _sequential(rows)
+    assert len(writes) < 5
 
 
 def test_owner_names_ignore_case_and_accents(spark):

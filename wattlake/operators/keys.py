@@ -9,12 +9,32 @@ from pyspark.sql import functions as F
 
 from wattlake.session import materialize
 
+#: So many rows are quickly decided in order, in one task.
+FEW_ROWS = 1000
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def two_key_first_wins(candidates: DataFrame, key_a, key_b, order: Sequence[str]
+def _in_order(rows: DataFrame) -> DataFrame:
+    """The rows that are accepted when few rows are looked at one after the other."""
+    first_b = rows.filter("_kb is not null").groupBy("_kb").agg(F.min("_ord").alias("_b"))  # stands for all equal names
+    listed = (rows.select("_ord", "_ka", "_kb").join(first_b, "_kb", "left")
+              .agg(F.sort_array(F.collect_list(F.struct("_ord", "_ka", "_b"))).alias("_rows")))
+    key, order = (listed.schema["_rows"].dataType.elementType[c].dataType.simpleString() for c in ("_ka", "_ord"))
+    empty = F.struct(*(F.array().cast(f"array<{t}>").alias(c) for c, t in (("a", key), ("b", order), ("kept", order))))
+
+    def look(sofar: Column, row: Column) -> Column:
+        taken = F.array_contains(sofar["a"], row["_ka"]) | F.coalesce(F.array_contains(sofar["b"], row["_b"]), F.lit(False))
+        add = lambda name, value: F.when(taken | value.isNull(), sofar[name]).otherwise(F.concat(sofar[name], F.array(value))).alias(name)
+        return F.struct(add("a", row["_ka"]), add("b", row["_b"]), add("kept", row["_ord"]))
+
+    kept = listed.select(F.explode(F.aggregate("_rows", empty, look)["kept"]).alias("_ord"))
+    return rows.join(kept, "_ord", "left_semi")
+
+
+def two_key_first_wins(candidates: DataFrame, key_a, key_b, order: Sequence[str], few_rows: int = FEW_ROWS
                        ) -> tuple[DataFrame, DataFrame]:
     """Accept rows in ``order`` unless an accepted row already holds either key.
 
@@ -23,8 +43,10 @@ def two_key_first_wins(candidates: DataFrame, key_a, key_b, order: Sequence[str]
     clashes.  A single window pass gets it wrong, so it runs in rounds: a row
     that comes first among the undecided rows for both of its keys must be
     accepted, and every undecided row sharing a key with it must be refused.
-    Each round accepts at least the earliest undecided row.  The undecided
-    rows are written to the shared checkpoint folder after every round, which
+    Each round accepts at least the earliest undecided row; once at most
+    ``few_rows`` are undecided, they are looked at one after the other, so a
+    long chain of clashes does not take a round per link.  The undecided rows
+    are written to the shared checkpoint folder after every round, which
     bounds the lineage; each round's accepted rows are a query over that
     stored input.
 
@@ -39,7 +61,10 @@ def two_key_first_wins(candidates: DataFrame, key_a, key_b, order: Sequence[str]
                        .withColumn("_ord", F.struct(*[F.col(c) for c in order])), "two-key-input")
     remaining = base
     accepted_parts: list[DataFrame] = []
-    while not remaining.isEmpty():
+    while undecided := remaining.count():
+        if undecided <= few_rows:
+            accepted_parts.append(_in_order(remaining))
+            break
         first_a = remaining.groupBy("_ka").agg(F.min("_ord").alias("_ord"))
         first_b = (remaining.filter(F.col("_kb").isNotNull())
                    .groupBy("_kb").agg(F.min("_ord").alias("_ord")))

@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 from wattlake.functions.columns import join_on, year_range
 from wattlake.operators.generators import ACTIVE_STATUSES
 from wattlake.plans.reports import CAP, NET, STORAGE
+from wattlake.session import materialize
 
 SPAN_START = _dt.date(2001, 1, 1)
 SPAN_END = _dt.date(2024, 12, 1)
@@ -133,11 +134,10 @@ def monthly_active_capacity(intervals: DataFrame, inventory: DataFrame, plants:
     clipped = (gens.withColumn("_s", F.greatest("start_month", lo))
                .withColumn("_e", F.least("end_month", hi))
                .filter(F.col("_s") <= F.col("_e")))
-    ups = clipped.select("state", F.col("_s").alias("month"), cap.alias("d_cap"), F.lit(1).alias("d_n"))
-    downs = clipped.select("state", F.add_months("_e", 1).alias("month"), (-cap).alias("d_cap"),
-                           F.lit(-1).alias("d_n"))
-    deltas = (ups.unionByName(downs).groupBy("state", "month")
-              .agg(F.sum("d_cap").alias("d_cap"), F.sum("d_n").alias("d_n")))
+    change = lambda month, sign: F.struct(month.alias("month"), (sign * cap).alias("d_cap"), F.lit(sign).alias("d_n"))
+    both = F.explode(F.array(change(F.col("_s"), 1), change(F.add_months("_e", 1), -1)))
+    deltas = materialize(clipped.select("state", both.alias("_d")).groupBy("state", "_d.month")
+                         .agg(F.sum("_d.d_cap").alias("d_cap"), F.sum("_d.d_n").alias("d_n")), "capacity-changes")
     first = deltas.groupBy("state").agg(F.min("month").alias("_from"))
     grid = first.select("state", F.explode(F.sequence("_from", hi, F.expr("interval 1 month")))
                         .alias("month"))

@@ -408,7 +408,7 @@ def owner_concentration(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 def retired_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generators last seen before the feed's last month."""
     wh = Warehouse(spark, data_dir)
-    return analytics.retired_generators(wh.intervals, wh.inventory)
+    return analytics.retired_generators(materialize(wh.intervals, "intervals"), wh.inventory)
 
 
 def new_capacity_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,7 +493,7 @@ def county_from_nearest_plant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_generation_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross estimates for missing or saturated values from learned gross/net ratios."""
-    return imputation.gross_generation_imputation(Warehouse(spark, data_dir).facts())
+    return imputation.gross_generation_imputation(materialize(Warehouse(spark, data_dir).facts(), "facts"))
 
 
 # warehouse, restarts, streams ---------------------------------------------
