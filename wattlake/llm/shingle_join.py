@@ -172,26 +172,68 @@ def leaders(postings: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.max_by("top", F.struct("common", "top"))["node"].alias("leader")))
 
 
-def pairs_across(postings: DataFrame, labels: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of every two sets in different components that share enough prefix shingles.
+def pairs_across(postings: DataFrame, labels: DataFrame, leads: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of every two sets in different components and with different leaders that share enough prefix shingles.
 
     Most sets under a shingle belong to its main component and never meet each
     other here; only the others are paired, with sets at least as large as they
-    are or no larger.
+    are or no larger.  A set meets first the leaders under a shingle and then
+    only sets of leaders other than its own.
     """
-    named = (postings.join(labels, "node", "left").join(sizes, "node")
-             .select("token", "node", "matches", "early", F.coalesce("label", "node").alias("label"), F.struct("n", "node").alias("size")))
+    named = (postings.join(labels, "node", "left").join(leads.select("node", "leader"), "node", "left").join(sizes, "node")
+             .select("token", "node", "matches", "early", F.coalesce("label", "node").alias("label"), F.coalesce("leader", "node").alias("leader"),
+                     F.struct("n", "node").alias("size")))
     mains = (named.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("token").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("labels"))
              .filter("labels > 1").drop("labels"))
     named = materialize(named.join(mains, "token"), "mixed-postings")
-    small = named.filter("early").select("token", *(F.col(c).alias(f"_{c}") for c in ("node", "matches", "label", "size", "main")))
+    small = named.filter("early").select("token", *(F.col(c).alias(f"_{c}") for c in ("node", "matches", "label", "leader", "size", "main")))
     close = (F.col("label") != F.col("_label")) & (F.col("_size") < F.col("size")) & (100 * F.col("_size.n") >= percent * F.col("size.n"))
-    return (named.filter("label <> main").join(small, "token").filter(close)
-            .unionByName(named.filter("label = main").join(small.filter("_label <> _main"), "token").filter(close))
-            .groupBy(F.col("node").alias("a"), F.col("_node").alias("b"))
-            .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("matches", "_matches")).alias("least"))
-            .filter("common >= least").select("a", "b"))
+
+    def meet(large: DataFrame, small: DataFrame) -> DataFrame:
+        others = small.select("token", "_leader").distinct()
+        return large.join(others, "token").filter("leader <> _leader").join(small, ["token", "_leader"]).filter(close).select("node", "_node", "matches", "_matches")
+
+    pairs = materialize(meet(named.filter("label <> main"), small).union(meet(named.filter("label = main"), small.filter("_label <> _main")))
+                        .groupBy(F.col("node").alias("a"), F.col("_node").alias("b"))
+                        .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("matches", "_matches")).alias("least"))
+                        .filter("common >= least").select("a", "b"), "pairs")
+    discard(named)
+    return pairs
+
+
+def led_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, leader, n, off, far, short, changes) per set with a leader: how far it is from it, and its telling changes.
+
+    ``off`` counts the changes, shingles that only one of the two has; sets are
+    linked if ``off`` is at most ``(100 - percent) / (100 + percent)`` of both
+    sizes, otherwise ``far``.  Two sets of one leader differ in all changes
+    that they do not share, so a far set and another one can only link if they
+    share changes, the more the further they are.  As in any overlap join the
+    first changes in a common order then suffice to find them: ``short`` of
+    them for far partners, and for far sets some more, for all partners.
+    Changes that add shingles come first, as few sets share them.
+    """
+    heads = sets.filter("leads > 0").select(F.col("node").alias("leader"), F.col("tokens").alias("_lead"), F.col("leads").alias("_leads"))
+    led = sets.filter("leader is not null").join(heads, "leader").select(
+        "node", "leader", "_leads", F.size("tokens").alias("n"), F.size("_lead").alias("m"),
+        F.concat(F.array_except("tokens", "_lead"), F.array_except("_lead", "tokens")).alias("changes")).withColumn("off", F.size("changes"))
+    less, more = 100 - percent, 100 + percent
+    led = (led.withColumn("far", F.expr(f"{more} * off > {less} * (n + m)"))
+           .withColumn("short", F.expr(f"off - int(({more} * off + {less} * (m - n)) div {2 * more})")))
+    reach = F.when(F.col("_leads") < 2, 0).when(F.col("far"), F.expr(f"off - int(({more} * off - {less} * (n + m) - 1) div {2 * more})")).otherwise(F.col("short"))
+    return led.select("node", "leader", "n", "off", "far", "short", F.slice("changes", F.lit(1), reach).alias("changes"))
+
+
+def pairs_within(led: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of every two sets with one leader, one of them far from it, that share enough changes to link."""
+    mixed = led.filter("far").select("leader").distinct()
+    items = led.join(mixed, "leader").select("leader", "node", "n", "off", "far", "short", F.posexplode("changes").alias("at", "token")) \
+        .withColumn("late", F.col("at") >= F.col("short")).drop("at", "short")
+    far = items.filter("far").select("leader", "token", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "off", "late")))
+    once = ~F.col("far") | ((F.col("node") < F.col("_node")) & ~F.col("_late"))
+    near = (100 + percent) * F.abs(F.col("off") - F.col("_off")) <= (100 - percent) * (F.col("n") + F.col("_n"))
+    return items.filter("not late").join(far, ["leader", "token"]).filter(once & near).select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -232,14 +274,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
 
     Equal sets count as one node.  Nodes sharing a rare shingle are first
     checked against one leader each, which settles large groups of copies in
-    linear work.  After that only pairs from different components are left;
-    those that share enough prefix shingles are all checked, so no link
-    between components is missed.
+    linear work.  After that only pairs from different components are left.
+    Those of one leader are found by the changes from it that they share, the
+    others by their prefix shingles; all that share enough are checked, so no
+    link between components is missed.
     """
     counters = min(MOST_COUNTERS, 1 << (16 * docs.count()).bit_length())
-    prints = materialize(shingle_prints(docs, words, counters), "shingle-prints")
-    weights = shingle_weights(prints, counters)
-    prints = prints.filter("counts is null").drop("chunk", "counts")
+    stored = materialize(shingle_prints(docs, words, counters), "shingle-prints")
+    weights = shingle_weights(stored, counters)
+    prints = stored.filter("counts is null").drop("chunk", "counts")
     nodes = materialize(prints.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.when(F.min("doc_id").isNull(), F.min("unnamed")).alias("unnamed"), F.max("n_shingles").alias("n")), "shingle-nodes")
     total = nodes.agg(F.sum("n")).first()[0] or 0
@@ -248,22 +291,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     discard(shared)
 
     leads = leaders(postings)
-    heads = leads.select(F.col("leader").alias("node")).distinct().withColumn("leads", F.lit(True))
+    heads = leads.groupBy(F.col("leader").alias("node")).agg(F.count(F.lit(1)).alias("leads"))
     wanted = materialize(postings.select("node").distinct().join(leads, "node", "left").join(heads, "node", "left")
                          .join(nodes.select("node", "doc_id", "unnamed"), "node"), "shingle-wanted")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    sets = materialize(_sets(docs, wanted, words), "shingle-sets")
-    led = sets.filter("leader is not null").select(F.col("node").alias("a"), F.col("leader").alias("b"), "tokens")
-    links = materialize(_linked(led, sets.filter("leads"), percent), "links")
+    fetched = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    sets = materialize(_sets(docs, fetched, words), "shingle-sets")
+    led = materialize(led_sets(sets, percent), "led-sets")
+    links = led.filter("not far").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     labels = connected_components(links)
 
-    across = pairs_across(postings, labels, nodes.select("node", "n"), percent)
-    more = materialize(_linked(across.join(sets.select(F.col("node").alias("a"), "tokens"), "a"), sets, percent), "links")
+    across = pairs_across(postings, labels, wanted, nodes.select("node", "n"), percent)
+    pairs = across.union(pairs_within(led, percent))
+    more = materialize(_linked(pairs.join(sets.select(F.col("node").alias("a"), "tokens"), "a"), sets, percent), "links")
+    discard(postings, wanted, sets, across)
     labels = connected_components(links.union(more))
 
     home = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = home.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     home = home.join(first, "label").select("node", "component_id")
-    return (prints.join(home, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    found = materialize(stored.filter("counts is null").join(home, "node", "left")
+                        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "near-duplicates")
+    discard(stored, nodes, led, more)
+    return found
