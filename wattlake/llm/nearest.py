@@ -72,9 +72,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     """(query_id, rank, vec_id, score): the ``k`` largest inner products of each query, ties to smaller ids.
 
     Both tables have (vec_id, embedding); a query never finds its own id.
-    Vectors that are NULL, zero or not finite take no part, nor do those whose
-    length differs from the most common one.  ``score`` is exact, on the
-    vectors as given; only which candidates are looked at is approximate.
+    Vectors that are NULL, zero or not finite take no part.  Vectors with
+    different numbers of components have no inner product, so each such length
+    is searched by itself, one after the other.  Each row of a repeated
+    ``vec_id`` is a vector, but none finds another row of its own id.
+    ``score`` is exact, on the vectors as given; only which candidates are
+    looked at is approximate.
 
     Every vector belongs to one of about rows / ``list_size`` lists, at most
     4,096; a query reads the best ``probe_share`` of them.  It starts with its
@@ -86,18 +89,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     """
     good = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding")).filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    common = (good.groupBy(F.size("embedding").alias("dims")).agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.max(square)).alias("longest"))
-              .orderBy(F.desc("rows"), "dims").first())
-    dims, rows, longest = common or (1, 0, 1.0)
-    good = good.filter(F.size("embedding") == dims)
     asked = queries.select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<float>").alias("embedding")) \
-        .filter(usable(F.col("embedding")) & F.col("query_id").isNotNull() & (F.size("embedding") == dims))
+        .filter(usable(F.col("embedding")) & F.col("query_id").isNotNull())
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for dims, rows, longest in good.groupBy(F.size("embedding").alias("dims")).agg(F.count(F.lit(1)), F.sqrt(F.max(square))).orderBy("dims").collect():
+        own = F.size("embedding") == dims
+        found = found.union(_nearest_of_length(good.filter(own), asked.filter(own), dims, rows, longest, k, list_size, probe_share))
+    return found
+
+
+def _nearest_of_length(good: DataFrame, asked: DataFrame, dims: int, rows: int, longest: float, k: int, list_size: int, probe_share: float) -> DataFrame:
+    """:func:`nearest` among usable vectors of ``dims`` components, ``rows`` in number and no longer than ``longest``."""
     sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
-    sample = _matrix(sample.column("embedding"), dims) if len(sample) else np.ones((1, dims), np.float32)
+    sample = _matrix(sample.column("embedding"), dims)
     centres = fit_centres(lifted(sample, longest), min(4096, rows // list_size + 1))
     probes = int(np.ceil(probe_share * len(centres)))
     rotation = np.linalg.qr(np.random.default_rng(11).standard_normal((dims, dims)))[0]
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, rotation))
+    shared = good.sparkSession.sparkContext.broadcast((centres, rotation))
 
     def assign(name: str, begin: int, end: int):
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +154,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     cut = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
     keys = ["list", "part", "turn"]
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double, rank int")
+    best = good.sparkSession.createDataFrame([], "query_id long, vec_id long, score double, rank int")
     begin, end = 0, 1
     while begin < probes:
         reached = best.filter(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
