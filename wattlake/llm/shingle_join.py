@@ -173,7 +173,7 @@ def leaders(postings: DataFrame) -> DataFrame:
 
 
 def pairs_across(postings: DataFrame, labels: DataFrame, leads: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of every two sets in different components and with different leaders that share enough prefix shingles.
+    """(a, b) of every two sets in different components, but not kin of one leader, that share enough prefix shingles.
 
     Most sets under a shingle belong to its main component and never meet each
     other here; only the others are paired, with sets at least as large as they
@@ -203,7 +203,7 @@ def pairs_across(postings: DataFrame, labels: DataFrame, leads: DataFrame, sizes
 
 
 def led_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, leader, n, off, far, short, changes) per set with a leader: how far it is from it, and its telling changes.
+    """(node, leader, n, off, far, short, kin, changes) per set with a leader: how far it is from it, and its telling changes.
 
     ``off`` counts the changes, shingles that only one of the two has; sets are
     linked if ``off`` is at most ``(100 - percent) / (100 + percent)`` of both
@@ -212,7 +212,9 @@ def led_sets(sets: DataFrame, percent: int) -> DataFrame:
     share changes, the more the further they are.  As in any overlap join the
     first changes in a common order then suffice to find them: ``short`` of
     them for far partners, and for far sets some more, for all partners.
-    Changes that add shingles come first, as few sets share them.
+    Changes that add shingles come first, as few sets share them.  Only ``kin``,
+    sets that share at least half of all shingles with their leader, are
+    compared by changes; others have too many.
     """
     heads = sets.filter("leads > 0").select(F.col("node").alias("leader"), F.col("tokens").alias("_lead"), F.col("leads").alias("_leads"))
     led = sets.filter("leader is not null").join(heads, "leader").select(
@@ -221,14 +223,15 @@ def led_sets(sets: DataFrame, percent: int) -> DataFrame:
     less, more = 100 - percent, 100 + percent
     led = (led.withColumn("far", F.expr(f"{more} * off > {less} * (n + m)"))
            .withColumn("short", F.expr(f"off - int(({more} * off + {less} * (m - n)) div {2 * more})")))
-    reach = F.when(F.col("_leads") < 2, 0).when(F.col("far"), F.expr(f"off - int(({more} * off - {less} * (n + m) - 1) div {2 * more})")).otherwise(F.col("short"))
-    return led.select("node", "leader", "n", "off", "far", "short", F.slice("changes", F.lit(1), reach).alias("changes"))
+    led = led.withColumn("kin", F.expr("3 * off <= n + m"))
+    reach = F.when(~F.col("kin") | (F.col("_leads") < 2), 0).when(F.col("far"), F.expr(f"off - int(({more} * off - {less} * (n + m) - 1) div {2 * more})")).otherwise(F.col("short"))
+    return led.select("node", "leader", "n", "off", "far", "short", "kin", F.slice("changes", F.lit(1), reach).alias("changes"))
 
 
 def pairs_within(led: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of every two sets with one leader, one of them far from it, that share enough changes to link."""
-    mixed = led.filter("far").select("leader").distinct()
-    items = led.join(mixed, "leader").select("leader", "node", "n", "off", "far", "short", F.posexplode("changes").alias("at", "token")) \
+    """(a, b) of every two kin of one leader, one of them far from it, that share enough changes to link."""
+    mixed = materialize(led.filter("far and size(changes) > 0").select("leader").distinct(), "mixed-leaders")
+    items = led.filter("size(changes) > 0").join(mixed, "leader").select("leader", "node", "n", "off", "far", "short", F.posexplode("changes").alias("at", "token")) \
         .withColumn("late", F.col("at") >= F.col("short")).drop("at", "short")
     far = items.filter("far").select("leader", "token", *(F.col(c).alias(f"_{c}") for c in ("node", "n", "off", "late")))
     once = ~F.col("far") | ((F.col("node") < F.col("_node")) & ~F.col("_late"))
@@ -300,10 +303,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     links = led.filter("not far").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     labels = connected_components(links)
 
-    across = pairs_across(postings, labels, wanted, nodes.select("node", "n"), percent)
-    pairs = across.union(pairs_within(led, percent))
-    more = materialize(_linked(pairs.join(sets.select(F.col("node").alias("a"), "tokens"), "a"), sets, percent), "links")
-    discard(postings, wanted, sets, across)
+    across = pairs_across(postings, labels, led.filter("kin"), nodes.select("node", "n"), percent)
+    pairs = materialize(across.union(pairs_within(led, percent)), "pairs")
+    ends = materialize(pairs.select(F.col("b").alias("node")).distinct(), "pair-ends")
+    more = materialize(_linked(pairs.join(sets.select(F.col("node").alias("a"), "tokens"), "a"), sets.join(ends, "node"), percent), "links")
+    discard(postings, wanted, sets, across, pairs, ends)
     labels = connected_components(links.union(more))
 
     home = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
