@@ -260,6 +260,19 @@ def test_interval_stream_resumes(spark, tiny_dir):
     assert normalize(got) == normalize(jobs.generator_status_intervals(spark, tiny_dir).collect())
 
 
+def test_interval_stream_keeps_no_batch_in_memory(spark, tiny_dir, monkeypatch):
+    held, status_runs = [], loads.gens.status_runs
+
+    def watch(monthly):
+        held.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        return status_runs(monthly)
+
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(loads.gens, "status_runs", watch)
+    loads.run_interval_stream(spark, tiny_dir, os.path.join(tempfile.mkdtemp(prefix="stream-", dir="/tmp"), "state"))
+    assert held and max(held) <= before
+
+
 def test_second_restart_adds_nothing(spark, tiny_dir):
     first = jobs.restart_generator_load(spark, tiny_dir).collect()
     loaded = spark.createDataFrame([(r.plant_id,) for r in first], "plant_id long")

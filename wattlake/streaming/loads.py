@@ -25,7 +25,7 @@ from wattlake.functions.columns import GENERATION, first_row, join_on, unpack
 from wattlake.operators import generators as gens
 from wattlake.operators import production as prod
 from wattlake.plans.warehouse import Warehouse
-from wattlake.session import materialize, scratch_path
+from wattlake.session import discard, materialize, scratch_path
 from wattlake.sources.feeds import typed_generator_rows, typed_production_rows
 from wattlake.sources.raw import table_path
 from wattlake.sources.responses import GENERATOR_FEED, PRODUCTION_FEED, usable_condition
@@ -105,7 +105,7 @@ def run_production_stream(spark: SparkSession, data_dir: str, root: str,
     plants_static = None if plants is None else plants.select("plant_id", "state")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = materialize(batch, "stream-batch")
         prev, ready = paged.resolve(batch, batch_id)
         judged = prod.judged_rows(typed_production_rows(ready), lookups)
         rejects_tbl.write(batch_id, rejects_tbl.read(prev).unionByName(
@@ -128,7 +128,7 @@ def run_production_stream(spark: SparkSession, data_dir: str, root: str,
             kept = join_on(months_tbl.read(prev), touched, ["state", "month"], "left_anti")
             months_tbl.write(batch_id, kept.unionByName(redo))
         paged.commits.commit(batch_id)
-        batch.unpersist()
+        discard(batch)
 
     stream = _tagged_union(file_stream(spark, pages_path, page_schema, max_files_per_trigger),
                            file_stream(spark, rows_path, row_schema, max_files_per_trigger))
@@ -193,7 +193,7 @@ def run_interval_stream(spark: SparkSession, data_dir: str, root: str,
     monthly_tbl, runs_tbl, firsts_tbl = _interval_tables(spark, data_dir, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = materialize(batch, "stream-batch")
         prev, ready = paged.resolve(batch, batch_id)
         rows = typed_generator_rows(ready).filter(F.col("period").isNotNull())
         new_monthly = rows.select("plant_id", "generator_id", F.col("period").alias("month"),
@@ -217,7 +217,7 @@ def run_interval_stream(spark: SparkSession, data_dir: str, root: str,
                   .select(*gens.GEN_KEY, *unpack("_row", [*gens.ORDER, *gens.FROZEN])))
         firsts_tbl.write(batch_id, prev, merged, buckets)
         paged.commits.commit(batch_id)
-        batch.unpersist()
+        discard(batch)
 
     stream = _tagged_union(file_stream(spark, pages_path, page_schema, max_files_per_trigger),
                            file_stream(spark, rows_path, row_schema, max_files_per_trigger))
