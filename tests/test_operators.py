@@ -201,6 +201,24 @@ def test_generator_frozen_at_first_month(spark):
     assert [r.nameplate_mw for r in firsts] == [Decimal("10.00")]
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_generator_versions_deal_and_sort_the_feed_once(spark):
+    plan = _plan(gens.generator_versions(typed_generator_rows(spark.createDataFrame([gen_row(1, 0, 1, "2021-01")], GEN_RAW))))
+    assert plan.count("Exchange") == 1 and plan.count("Sort") == 1
+    assert "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_generator_versions_take_the_first_row_of_a_month(spark):
+    rows = [gen_row(2, 0, 1, "2021-01", cap="30.00"), gen_row(1, 1, 1, "2021-01", cap="20.00"), gen_row(1, 0, 1, "2021-01", cap=None),
+            gen_row(1, 2, 1, "2021-02", cap="10.00"), gen_row(1, 3, 1, "2021-05", cap="10.00"), gen_row(1, 4, 1, "2021-07", cap="40.00")]
+    found = gens.generator_versions(typed_generator_rows(spark.createDataFrame(rows, GEN_RAW))).collect()
+    assert sorted((r.version, r.from_month, r.to_month, r.nameplate_mw) for r in found) == [
+        (1, D(2021, 1, 1), D(2021, 5, 1), Decimal("10.00")), (2, D(2021, 7, 1), D(2021, 7, 1), Decimal("40.00"))]
+
+
 def _runs(spark, months_status):
     rows = [gen_row(1, i, 1, m, status=s) for i, (m, s) in enumerate(months_status)]
     monthly = gens.monthly_status(typed_generator_rows(spark.createDataFrame(rows, GEN_RAW)))
