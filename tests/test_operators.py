@@ -205,6 +205,27 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_first_rows_equal_those_of_a_plain_search(spark):
+    rng = random.Random(5)
+    rows = [gen_row(rng.randrange(4), rng.choice([None, -3, 0, 1, 2**31 - 1]), rng.randrange(3), rng.choice(["1969-12", "2021-01", "2021-02", "no month"]),
+                    gen=rng.choice(["G1", "G2", None]), cap=rng.choice(["10.00", "20.00", None])) for _ in range(300)]
+    typed = typed_generator_rows(spark.createDataFrame(rows, GEN_RAW))
+    wanted = {}
+    none_first = lambda values: tuple((v is not None, v) for v in values)
+    for r in typed.collect():
+        row = tuple(r[c] for c in [*gens.ORDER, *gens.FROZEN])
+        key = (r.plant_id, r.generator_id)
+        wanted[key] = min(wanted.get(key, row), row, key=none_first)
+    found = gens.generator_first_rows(typed)
+    assert {tuple(r[:2]): tuple(r[2:]) for r in found.collect()} == wanted
+
+
+def test_first_rows_are_folded_without_sorting_the_feed(spark):
+    plan = _plan(gens.generator_first_rows(typed_generator_rows(spark.createDataFrame([gen_row(1, 0, 1, "2021-01")], GEN_RAW))))
+    feed = plan[plan.rindex("Exchange"):]  # what runs before rows are first dealt over tasks
+    assert "HashAggregate" in feed and "Sort" not in feed
+
+
 def test_generator_versions_deal_and_sort_the_feed_once(spark):
     plan = _plan(gens.generator_versions(typed_generator_rows(spark.createDataFrame([gen_row(1, 0, 1, "2021-01")], GEN_RAW))))
     assert plan.count("Exchange") == 1 and plan.count("Sort") == 1
