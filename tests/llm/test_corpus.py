@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wattlake.llm import (exact_dedup, language, line_dedup, mixing, nearest, page_text, sentencepiece_codec,
@@ -216,6 +217,32 @@ def test_page_text_does_not_depend_on_the_size_of_a_host(spark):
     assert small == large and small[3] == (" ".join(made_up_words(403, 30)), 30)
 
 
+def test_repeats_of_a_large_host_are_found_in_parts_of_its_suffix_array(spark):
+    rng = random.Random(8)
+    texts = [[rng.choice("abc") for _ in range(rng.randint(0, 40))] for _ in range(60)]  # made up: short words, so that many runs come back
+    texts += [texts[7]]
+    column = pa.array([" ".join(t) for t in texts])
+    runs = lambda t: {tuple(t[i:i + 5]) for i in range(len(t) - 4)}
+    homes, found = {}, {i: set() for i in range(len(texts))}
+    names = {int(page_text.word_hashes(np.frombuffer(c.encode(), np.uint8), np.array([0, 1]))[0][0]): c for c in "abc"}
+    for rows, seeds, pieces in page_text.run_pieces(column, 5):
+        for row, seed, piece in zip(rows, seeds, pieces.to_pylist()):
+            for x in runs([names[w] for w in np.frombuffer(piece, np.uint64).tolist()]):
+                assert homes.setdefault(x, seed) == seed
+                found[row].add(x)
+    assert found == {i: runs(t) for i, t in enumerate(texts)}
+
+    pages = spark.createDataFrame([(i, f"http://made.up/{i}", f"<p>{' '.join(t)}</p>") for i, t in enumerate(texts)], "page_id long, url string, html string")
+    held = [runs(t) for t in texts]
+    for r in page_text.main_text(pages, run=5, slice_chars=300).collect():
+        text, gone = texts[r.page_id], set()
+        for i in range(len(text) - 4):
+            if any(tuple(text[i:i + 5]) in h for j, h in enumerate(held) if j != r.page_id):
+                gone |= {*range(i, i + 5)}
+        left = [w for i, w in enumerate(text) if i not in gone]
+        assert (r.n_other, r.text) == (len(left), " ".join(left or text))
+
+
 def test_article_sections_with_telling_names_stay():
     page = """<div id="related-links">gone</div><article><h2 id="related-work">Related work</h2><section id="comments-on-the-method" class="share-price">All
         of it</section><p id="notice">stays</p><div class="box related">gone</div><div role="navigation">gone</div></article>"""
