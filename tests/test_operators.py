@@ -226,6 +226,16 @@ def test_first_rows_are_folded_without_sorting_the_feed(spark):
     assert "HashAggregate" in feed and "Sort" not in feed
 
 
+def test_plants_are_found_without_sorting_the_feed(spark):
+    rows = [gen_row(2, 0, 1, "2021-01", county="Late"), gen_row(1, 5, 1, "2021-01", county="First"), gen_row(1, 6, 1, "2021-01", county="A"), gen_row(1, 0, 1, "2021-02", county="B"),
+            gen_row(3, None, 2, "2021-01", county=None), gen_row(3, 0, 2, "2021-01", county="C")]
+    found = pl.plant_first_rows(typed_generator_rows(spark.createDataFrame(rows, GEN_RAW)))
+    assert {(r.plant_id, r.county, r.period, r.response_id, r.pos) for r in found.collect()} == {(1, "First", D(2021, 1, 1), 1, 5), (2, None, D(2021, 1, 1), 3, None)}
+    plan = _plan(pl.plant_first_rows(typed_generator_rows(spark.createDataFrame(rows[:1], GEN_RAW))))
+    feed = plan[plan.rindex("Exchange"):]
+    assert "HashAggregate" in feed and "Sort" not in feed
+
+
 def test_generator_versions_deal_and_sort_the_feed_once(spark):
     plan = _plan(gens.generator_versions(typed_generator_rows(spark.createDataFrame([gen_row(1, 0, 1, "2021-01")], GEN_RAW))))
     assert plan.count("Exchange") == 1 and plan.count("Sort") == 1
