@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from wattlake.functions import columns
 from wattlake.operators import generators as gens
 from wattlake.operators import keys
 from wattlake.operators import lookups as lk
@@ -226,6 +227,17 @@ def test_first_rows_are_folded_without_sorting_the_feed(spark):
     assert "HashAggregate" in feed and "Sort" not in feed
 
 
+def test_later_rows_go_within_their_batch_and_ties_stay(spark):
+    month = [f"{2000 + i // 12}-{i % 12 + 1:02d}" for i in range(240)]
+    rows = [gen_row(1, i, 1, m, gen=g, cap=f"{i}.00") for g in ("G1", None) for i, m in reversed(list(enumerate(month)))]
+    rows += [gen_row(2, None, 2, "2001-01", cap=c) for c in ("2.00", "1.00")] + [gen_row(2, -1, 2, "2001-01"), gen_row(1, 0, 2, "2001-02")]
+    typed = typed_generator_rows(spark.createDataFrame(rows, GEN_RAW).coalesce(1))
+    left = columns._without_later_rows(typed, gens.GEN_KEY).collect()
+    assert sorted((r.plant_id, str(r.generator_id), r.pos, int(r.nameplate_mw)) for r in left) == [
+        (1, "G1", 0, 0), (1, "None", 0, 0), (2, "G1", None, 1), (2, "G1", None, 2)]
+    assert "MapInArrow" in _plan(gens.generator_first_rows(typed))
+
+
 def test_plants_are_found_without_sorting_the_feed(spark):
     rows = [gen_row(2, 0, 1, "2021-01", county="Late"), gen_row(1, 5, 1, "2021-01", county="First"), gen_row(1, 6, 1, "2021-01", county="A"), gen_row(1, 0, 1, "2021-02", county="B"),
             gen_row(3, None, 2, "2021-01", county=None), gen_row(3, 0, 2, "2021-01", county="C")]
